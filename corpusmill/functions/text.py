@@ -99,6 +99,9 @@ def normalize_unicode(col) -> Column:
     Only texts with a non-ASCII character are sent to the Python worker; the
     others pass as null and are taken back unchanged.
     """
+    from corpusmill.session import ship_package
+
+    ship_package()
     c = _c(col)
     needs = F.when(c.rlike("[^\\x00-\\x7F]"), c)
     return F.coalesce(_nfc_udf(needs), c)

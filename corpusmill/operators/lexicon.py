@@ -51,20 +51,38 @@ def term_pattern(term: str) -> str:
 def lexicon_signals(df: DataFrame, lexicon: dict[str, list[str]], text_col: str = "text", applies: Column | None = None) -> DataFrame:
     """Per-category hits, ``word_count``, ``total_medical_terms``, ``category_score`` and ``medical_density``.
 
-    Rows where ``applies`` is false get nulls and cost no regex work.
+    Single-word terms are matched by cutting the cleaned text once into runs
+    of [a-z0-9] (the only word characters left after cleaning, so a run equal
+    to a term is exactly a bounded occurrence) and keeping the runs found in
+    a literal term map.  Terms with a space or a hyphen are counted with their
+    own bounded regex.  Rows where ``applies`` is false get nulls and cost no
+    work.
     """
     cleaned = cleaned_text(text_col)
     if applies is not None:
         cleaned = F.when(applies, cleaned)
     out = df.withColumn("_clean", cleaned)
-    terms = sorted({t for ts in lexicon.values() for t in ts})
-    term_cols = {t: f"_t{i}" for i, t in enumerate(terms)}
-    out = out.select("*", *[F.regexp_count(F.col("_clean"), F.lit(term_pattern(t))).cast("bigint").alias(c) for t, c in term_cols.items()])
+    single = sorted({t for ts in lexicon.values() for t in ts if re.fullmatch("[a-z0-9]+", t)})
+    multi = sorted({t for ts in lexicon.values() for t in ts} - set(single))
+    term_map = F.create_map(*[x for t in single for x in (F.lit(t), F.lit(True))]) if single else None
+    if term_map is not None:
+        tokens = F.regexp_extract_all(F.col("_clean"), F.lit("[a-z0-9]+"), 0)
+        out = out.withColumn("_hits", F.filter(tokens, lambda t: F.coalesce(F.element_at(term_map, t), F.lit(False))))
+    multi_cols = {t: f"_m{i}" for i, t in enumerate(multi)}
+    for t, c in multi_cols.items():
+        out = out.withColumn(c, F.regexp_count(F.col("_clean"), F.lit(term_pattern(t))).cast("bigint"))
     cats = []
     for cat, ts in lexicon.items():
-        hits = sum((F.col(term_cols[t]) for t in ts), F.lit(0).cast("bigint"))
+        mine = [t for t in ts if t in single]
+        hits = F.lit(0).cast("bigint")
+        if mine:
+            arr = F.array(*[F.lit(t) for t in mine])
+            hits = hits + F.size(F.filter("_hits", lambda x: F.array_contains(arr, x))).cast("bigint")
+        for t in ts:
+            if t in multi_cols:
+                hits = hits + F.col(multi_cols[t])
         cats.append(F.struct(F.lit(cat).alias("category"), hits.alias("hits")))
-    out = out.withColumn("category_hits", F.array(*cats))
+    out = out.withColumn("category_hits", F.when(F.col("_clean").isNotNull(), F.array(*cats)))
     out = out.withColumn("word_count", F.regexp_count(F.col("_clean"), F.lit(f"[^{WS}]+")).cast("bigint"))
     out = out.withColumn("total_medical_terms", F.aggregate("category_hits", F.lit(0).cast("bigint"), lambda a, x: a + x["hits"]))
     out = out.withColumn("category_score", F.size(F.filter("category_hits", lambda x: x["hits"] > 0)).cast("bigint"))
@@ -72,7 +90,8 @@ def lexicon_signals(df: DataFrame, lexicon: dict[str, list[str]], text_col: str
         "medical_density",
         F.when(F.col("word_count") > 0, F.col("total_medical_terms").cast("double") / F.col("word_count").cast("double")),
     )
-    return out.drop("_clean", *term_cols.values())
+    drop = ["_clean", *multi_cols.values()] + (["_hits"] if term_map is not None else [])
+    return out.drop(*drop)
 
 
 def domain_lexicon_verdict(min_hits: int = 3, min_density: float = 0.05, min_categories: int = 2) -> Column:
