@@ -89,9 +89,11 @@ def file_table(lines: DataFrame, sources=SOURCE_NAMES) -> DataFrame:
     files = lines.groupBy("file_name").agg(F.max("written_at").alias("last_written"))
     files = files.withColumn("source", source_of("file_name", sources))
     cand = F.col("source").isNotNull() & ~is_progress_file()
-    w = Window.partitionBy("source").orderBy(F.col("last_written").desc(), F.col("file_name").desc())
-    ranked = files.withColumn("_rank", F.when(cand, F.row_number().over(w)))
-    return ranked.withColumn("is_latest", F.coalesce(cand & (F.col("_rank") == 1), F.lit(False))).drop("_rank")
+    files = files.withColumn("_cand", cand)
+    # Candidates rank first, so a progress file written last never hides the snapshot.
+    w = Window.partitionBy("source").orderBy(F.col("_cand").desc(), F.col("last_written").desc(), F.col("file_name").desc())
+    ranked = files.withColumn("_rank", F.row_number().over(w))
+    return ranked.withColumn("is_latest", F.coalesce(F.col("_cand") & (F.col("_rank") == 1), F.lit(False))).drop("_rank", "_cand")
 
 
 def latest_files(lines: DataFrame, sources=SOURCE_NAMES, require_all: bool = True) -> DataFrame:
