@@ -11,6 +11,7 @@ shard files, index files, checksums, manifest and mixture plan.
 from __future__ import annotations
 
 import json
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ from corpusmill.sources.tables import read_table
 VOCAB_SIZES = {s.name: s.vocab_size for s in DEFAULT_SOURCES}
 SOURCE_NAMES = tuple(s.name for s in DEFAULT_SOURCES)
 
+log = logging.getLogger(__name__)
+
 
 def export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "export_lines")
@@ -38,8 +41,22 @@ def scan_jsonl_tolerant(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jsonl.scan_tolerant(export_lines(spark, tables_dir))
 
 
+STRICT_SCHEMA = "line_id bigint, file_name string, text string, has_meta boolean"
+
+
 def scan_jsonl_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jsonl.scan_strict(export_lines(spark, tables_dir))
+    """Run the strict scan to completion.  A malformed line fails the scan with an error naming
+    the file and line; the job then reports that error and returns no rows."""
+    out = new_work_dir(spark, "strict_scan")
+    try:
+        jsonl.scan_strict(export_lines(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    except Exception as err:
+        if jsonl.MALFORMED not in str(err):
+            raise
+        first = next((ln for ln in str(err).splitlines() if jsonl.MALFORMED in ln), str(err))
+        log.error("strict scan failed: %s", first.strip())
+        return spark.createDataFrame([], STRICT_SCHEMA)
+    return spark.read.schema(STRICT_SCHEMA).parquet(out)
 
 
 def scan_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,9 @@ from corpusmill.functions.patterns import WS
 
 SOURCE_NAMES = ("med_abstracts", "web_crawl", "code_repos", "encyclopedia")
 
+# Start of the error raised by the strict scan on a malformed line.
+MALFORMED = "malformed JSON line"
+
 
 def trimmed(col: str = "line") -> Column:
     """The line without leading and trailing Unicode whitespace."""
@@ -53,7 +56,7 @@ def scan_strict(lines: DataFrame) -> DataFrame:
     """
     p = _parsed(lines.where(F.col("file_name").endswith(".jsonl"))).where(F.col("_t") != "")
     bad = ~_is_object()
-    message = F.concat(F.lit("malformed JSON line "), F.col("line_id").cast("string"), F.lit(" in "), F.col("file_name"))
+    message = F.concat(F.lit(MALFORMED + " "), F.col("line_id").cast("string"), F.lit(" in "), F.col("file_name"))
     p = p.withColumn("_checked", F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
     ttype = _member_type("text")
     text = (
