@@ -1,12 +1,20 @@
 """Exact deduplication and duplicate reports.
 
 Copies are rows of one scope (a source) whose raw texts have the same SHA-256.
-The first copy is the one with the lowest arrival id.  Instead of a window over
-each (scope, hash) group, which would send a hot group such as a cookie notice
-held by a third of all rows through one task, the first arrival of each group
-is found with a partial (map-side combined) aggregate and joined back.  The
-aggregated side holds one row per group, so AQE can split a skewed partition
-of the big side or broadcast the small side when it turns out small.
+The first copy is the one with the lowest arrival id.  A window over each
+(scope, hash) group would send a hot group, such as a cookie notice held by a
+third of all rows, through one task.  Instead:
+
+- the lowest arrival id of each group comes from a partial (map-side
+  combined) aggregate, one row per group;
+- identical deliveries of one record (same scope, hash and id) are numbered
+  by a window on (scope, hash, id), whose groups are only as large as the
+  number of re-deliveries of a record, so a hot text spreads by id;
+- the aggregate is left-joined on (scope, hash, id), a key the window has
+  already partitioned the rows by, so the corpus is shuffled once.
+
+Every step is deterministic, so recomputing a partition after a lost
+executor gives the same flags.
 """
 
 from __future__ import annotations
@@ -27,15 +35,17 @@ def mark_duplicates(
 ) -> DataFrame:
     """Add ``hash_col`` and ``flag_col``; exactly one row per (scope, hash) is not a duplicate.
 
-    Rows that are identical deliveries of the same record tie on ``order_col``;
-    a per-row id taken at this point breaks the tie, so one of them is first.
+    ``order_col`` must not be null.  Of identical deliveries of the first
+    record, one (arbitrary, as they are equal) is first.
     """
     scope = list(scope)
-    keyed = df.withColumn(hash_col, sha256_hex(text_col)).withColumn("_row_uid", F.monotonically_increasing_id())
-    firsts = keyed.groupBy(*scope, hash_col).agg(F.min(F.struct(F.col(order_col).alias("o"), F.col("_row_uid").alias("u"))).alias("_first"))
-    out = keyed.join(firsts, [*scope, hash_col], "inner")
-    first = (F.col(order_col) == F.col("_first.o")) & (F.col("_row_uid") == F.col("_first.u"))
-    return out.withColumn(flag_col, ~F.coalesce(first, F.lit(False))).drop("_first", "_row_uid")
+    keyed = df.withColumn(hash_col, sha256_hex(text_col))
+    copies = Window.partitionBy(*scope, hash_col, order_col).orderBy(order_col)
+    ranked = keyed.withColumn("_copy", F.row_number().over(copies))
+    firsts = keyed.groupBy(*scope, hash_col).agg(F.min(order_col).alias(order_col)).withColumn("_first", F.lit(True))
+    out = ranked.join(firsts, [*scope, hash_col, order_col], "left")
+    first = F.coalesce(F.col("_first"), F.lit(False)) & (F.col("_copy") == 1)
+    return out.withColumn(flag_col, ~first).drop("_first", "_copy")
 
 
 def duplicate_clusters(df: DataFrame, scope=("dataset",), text_col: str = "text", order_col: str = "record_id") -> DataFrame:

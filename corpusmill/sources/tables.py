@@ -111,9 +111,30 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+# Tables whose rows carry document text; per-row regex and Python work runs over them.
+CORPUS_TABLES = ("raw_docs", "export_lines", "encoded_docs", "lang_samples")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A Parquet file is split by row groups, so a small table written as one
+    row group is read by a single task and all per-row regex work on it runs
+    on one core.  Only such scans (fewer partitions than the default
+    parallelism) get a round-robin repartition; a large table already has
+    many more splits than cores and is left alone, so no shuffle is added.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, validate: bool = True) -> DataFrame:
     """Read one input table (a Parquet file or folder) and check its declared schema."""
     df = spark.read.parquet(table_path(tables_dir, name))
     if validate and name in SCHEMAS:
         df = validate_schema(df, SCHEMAS[name], name)
+    if name in CORPUS_TABLES:
+        df = spread(df)
     return df
