@@ -23,6 +23,18 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def explode_values(col) -> Column:
+    """Elements of an array as rows, for use with ``.where(<alias>.isNotNull())``.
+
+    ``explode`` makes the optimizer infer a ``size(array) > 0`` filter and push
+    it towards the scan, which evaluates the array expression (often a regex
+    over the whole text) a second time, possibly before the rows are spread
+    over cores.  ``explode_outer`` infers no filter; the empty and null arrays
+    it turns into a null element are dropped right after by the caller.
+    """
+    return F.explode_outer(_c(col))
+
+
 def sha256_hex(col) -> Column:
     """Lower-case hex SHA-256 of the UTF-8 bytes of a text; null counts as empty."""
     return F.sha2(F.coalesce(_c(col), F.lit("")), 256)

@@ -5,10 +5,9 @@ one aggregation (pivoted to one column per language), giving a table
 ``(gram, c_<lang>...)`` plus per-language totals.  The model is saved as a
 table for reuse.
 
-Score: each distinct text (keyed by its hash, so repeated texts are scored
-once) is cut into overlapping trigrams with a JVM regex, counts are combined
-per (text, gram) map-side, the model is joined, and per-language
-log-likelihoods with add-one smoothing are summed.  A softmax gives the
+Score: each text is cut into overlapping trigrams with a JVM regex, every
+trigram is looked up in the broadcast model, and per-language log-likelihoods
+with add-one smoothing are summed per text key (repeated texts share a key).  A softmax gives the
 posterior; ties go to the alphabetically first language.  Grams that occur in
 no training sample are ignored; a text with no letters or no known gram gets
 no language.
@@ -27,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.functions.text import collapse_whitespace
+from corpusmill.functions.text import collapse_whitespace, explode_values
 
 LANGUAGES = ("de", "en", "es", "fr")
 BROADCAST_MAX_GRAMS = 2_000_000
@@ -94,7 +93,8 @@ def fit_language_model(samples: DataFrame, languages=LANGUAGES) -> LanguageModel
     languages = tuple(sorted(languages))
     clean = clean_labels(samples, languages)
     grams = (
-        clean.select("lang", F.explode(trigrams(F.col("text"))).alias("gram"))
+        clean.select("lang", explode_values(trigrams(F.col("text"))).alias("gram"))
+        .where(F.col("gram").isNotNull())
         .groupBy("gram")
         .pivot("lang", list(languages))
         .count()
@@ -117,21 +117,25 @@ def fit_language_model(samples: DataFrame, languages=LANGUAGES) -> LanguageModel
 
 
 def score_texts(texts: DataFrame, model: LanguageModel, key_col=("text_sha256",), text_col: str = "text") -> DataFrame:
-    """(key..., language, probability) for each distinct key whose text has a letter and a known gram."""
+    """(key..., language, probability) for each distinct key whose text has a letter and a known gram.
+
+    Every trigram occurrence is looked up in the model by a broadcast hash
+    join (the model is size-checked) and its log-probabilities are summed per
+    key with partial aggregation, so exploding, looking up and summing run in
+    one stage and only per-key sums are shuffled.  Repeated texts share a key;
+    the sums are divided by the key's number of rows instead of shuffling
+    whole texts to drop the repeats.
+    """
     langs = model.languages
     keys = [key_col] if isinstance(key_col, str) else list(key_col)
     docs = texts.where(F.col(text_col).rlike("\\p{L}")).select(*keys, text_col)
-    # Repeated texts share a key; rather than shuffle whole texts to drop the
-    # repeats, gram counts are divided by the number of copies of the key.
     copies = docs.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
-    counts = docs.select(*keys, F.explode(trigrams(F.col(text_col))).alias("gram")).groupBy(*keys, "gram").agg(
-        F.count(F.lit(1)).alias("n")
-    )
     grams = model.grams.select("gram", *[model.log_prob(lang).alias(f"lp_{lang}") for lang in langs])
     if model.vocab <= BROADCAST_MAX_GRAMS:
         grams = F.broadcast(grams)
-    sums = counts.join(grams, "gram", "inner").groupBy(*keys).agg(
-        *[F.sum(F.col("n") * F.col(f"lp_{lang}")).alias(f"t_{lang}") for lang in langs]
+    occurrences = docs.select(*keys, explode_values(trigrams(F.col(text_col))).alias("gram")).where(F.col("gram").isNotNull())
+    sums = occurrences.join(grams, "gram", "inner").groupBy(*keys).agg(
+        *[F.sum(f"lp_{lang}").alias(f"t_{lang}") for lang in langs]
     )
     scored = sums.join(copies, keys, "inner").select(
         *keys,

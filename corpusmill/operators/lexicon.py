@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.functions.patterns import WS
+from corpusmill.functions.text import explode_values
 
 MAX_TERMS = 2000
 _EDGE = "[A-Za-z0-9_]"
@@ -108,7 +109,8 @@ def lexicon_scores(df: DataFrame, lexicon: dict[str, list[str]], id_col: str = "
     """One row per (document, category) with at least one hit."""
     sig = lexicon_signals(df, lexicon)
     return (
-        sig.select(id_col, F.explode("category_hits").alias("c"))
+        sig.select(id_col, explode_values("category_hits").alias("c"))
+        .where(F.col("c").isNotNull())
         .select(id_col, F.col("c.category").alias("category"), F.col("c.hits").alias("hits"))
         .where(F.col("hits") > 0)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusmill.functions.patterns import PII_PATTERNS
-from corpusmill.functions.text import char_length, is_blank, sha256_hex, utf8_bytes, word_count
+from corpusmill.functions.text import char_length, explode_values, is_blank, sha256_hex, utf8_bytes, word_count
 from corpusmill.operators import gates
 
 
@@ -39,7 +39,7 @@ def pii_hits_by_pattern(raw: DataFrame, threshold: float = 0.01) -> DataFrame:
     per_doc = raw.select("dataset", counts.alias("c"), word_count("text").alias("w"))
     per_doc = per_doc.withColumn("total", F.aggregate("c", F.lit(0).cast("bigint"), lambda a, x: a + x["n"]))
     per_doc = per_doc.withColumn("rejected", F.col("total").cast("double") / F.greatest(F.col("w"), F.lit(1)).cast("double") > threshold)
-    rows = per_doc.select("dataset", "rejected", F.explode("c").alias("p")).select(
+    rows = per_doc.select("dataset", "rejected", explode_values("c").alias("p")).where(F.col("p").isNotNull()).select(
         "dataset", "rejected", F.col("p.pattern").alias("pattern"), F.col("p.n").alias("n")
     )
     return rows.groupBy("dataset", "pattern").agg(
@@ -62,8 +62,9 @@ def blocked_word_hits(raw: DataFrame, words) -> DataFrame:
         "dataset",
         F.monotonically_increasing_id().alias("_doc"),
         F.regexp_extract_all(F.coalesce(F.col("text"), F.lit("")), F.lit(pat), 0).alias("m"),
-    ).where(F.size("m") > 0)
-    per_doc = hits.select("dataset", "_doc", F.explode("m").alias("word")).withColumn("word", F.lower("word"))
+    )
+    per_doc = hits.select("dataset", "_doc", explode_values("m").alias("word")).where(F.col("word").isNotNull())
+    per_doc = per_doc.withColumn("word", F.lower("word"))
     per_doc = per_doc.groupBy("dataset", "_doc", "word").agg(F.count(F.lit(1)).alias("n"))
     return per_doc.groupBy("dataset", "word").agg(F.sum("n").cast("bigint").alias("hits"), F.count(F.lit(1)).alias("docs"))
 
