@@ -6,7 +6,9 @@ pieces of durable state written next to the output, one folder per batch id:
 - ``state/seen``: (dataset, text hash) of every subset-filtered row of the
   batch, accepted or not, so copies in later batches are duplicates;
 - ``state/blocks``: bytes per (dataset, block) of accepted rows, so the size
-  cap counts bytes already numbered in earlier batches.
+  cap counts bytes already numbered in earlier batches;
+- ``state/verdicts``: the batch's verdicts, written once and read by the
+  other outputs of the batch.
 
 A batch reads only the state of lower batch ids and overwrites its own
 folders, so a batch replayed after a restart produces the same files once.
@@ -43,8 +45,12 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str, sources, inputs
     blocks_dir = os.path.join(out_dir, "state", "blocks")
     prior_seen = _prior(spark, seen_dir, batch_id, "dataset string, text_sha256 string")
     prior_blocks = _prior(spark, blocks_dir, batch_id, "dataset string, block bigint, bytes bigint, rows bigint")
-    judged = judge(batch, sources, inputs, prior_seen=prior_seen)
     batch_dir = f"batch={batch_id}"
+    # The verdicts are written once per batch and read back, so the outputs below
+    # do not each recompute the gates and the language scoring.
+    verdict_dir = os.path.join(out_dir, "state", "verdicts", batch_dir)
+    judge(batch, sources, inputs, prior_seen=prior_seen).drop("meta").write.mode("overwrite").parquet(verdict_dir)
+    judged = spark.read.parquet(verdict_dir)
     judged.select("dataset", "text_sha256").distinct().write.mode("overwrite").parquet(os.path.join(seen_dir, batch_dir))
     curated = curated_rows(judged)
     prior_rows = None
