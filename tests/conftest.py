@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -20,8 +19,6 @@ def spark():
     from corpusmill.session import local_session
 
     s = local_session(8, shuffle_partitions=8, app="corpusmill-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="corpusmill-tests-"))
     yield s
     s.stop()
 
