@@ -6,8 +6,9 @@ is reproducible and independent of how rows are partitioned.
 Packing is next fit, which is sequential within a (source, bucket): a shard
 boundary depends on the previous one, so dividing a running sum by the cap is
 not the same.  Only narrow rows (id, position, size) reach the packing step,
-grouped per (source, bucket) with ``applyInPandas``; the boundaries are found
-with prefix sums and one binary search per shard.  The payload (texts and
+sorted within partitions and streamed through ``mapInPandas`` in Arrow
+batches, so memory is bounded by one batch; the boundaries are found with
+prefix sums and one binary search per shard.  The payload (texts and
 token arrays) is joined back afterwards and shuffled once, into shards.
 """
 
@@ -48,43 +49,72 @@ PACK_SCHEMA = T.StructType([
 ])
 
 
-def next_fit(sizes: np.ndarray, cap: int) -> np.ndarray:
-    """Shard number of each row, in order: a new shard starts when a non-empty
-    shard plus the row would exceed ``cap``.  A row larger than the cap gets a
-    shard of its own."""
+def next_fit(sizes: np.ndarray, cap: int, shard: int = 0, used: int = 0, rows: int = 0):
+    """Shard number of each row, in order, continuing from a shard that already
+    holds ``rows`` rows and ``used`` bytes.
+
+    A new shard starts when a shard that holds rows plus the next row would
+    exceed ``cap``; a row larger than the cap gets a shard of its own.  Each
+    shard's rows are found with one binary search over prefix sums.  Returns
+    the shard numbers and the state after the last row.
+    """
     n = len(sizes)
-    shard = np.zeros(n, dtype=np.int32)
+    out = np.zeros(n, dtype=np.int32)
     prefix = np.zeros(n + 1, dtype=np.int64)
     np.cumsum(sizes, out=prefix[1:])
-    start, s = 0, 0
+    start = 0
     while start < n:
-        end = int(np.searchsorted(prefix, prefix[start] + cap, side="right")) - 1
-        end = max(end, start + 1)
-        shard[start:end] = s
-        start, s = end, s + 1
-    return shard
+        room = cap - used
+        end = int(np.searchsorted(prefix, prefix[start] + room, side="right")) - 1
+        if end <= start:
+            if rows > 0:
+                shard, used, rows = shard + 1, 0, 0
+                continue
+            end = start + 1
+        out[start:end] = shard
+        used += int(prefix[end] - prefix[start])
+        rows += end - start
+        start = end
+        if start < n:
+            shard, used, rows = shard + 1, 0, 0
+    return out, (shard, used, rows)
 
 
 def pack_shards(df: DataFrame, shard_bytes: int = 104_857_600, bytes_per_token: int = 4) -> DataFrame:
-    """Next-fit packing of each (source, bucket) walked in ``pos`` order; returns (source, bucket, doc_id, shard)."""
+    """Next-fit packing of each (source, bucket) walked in ``pos`` order; returns (source, bucket, doc_id, shard).
+
+    Next fit is sequential within a (source, bucket), so its narrow rows (id,
+    position, size) are hash-partitioned by (source, bucket), sorted within
+    partitions, and scanned as a stream of Arrow batches that carries the open
+    shard's state from batch to batch.  Memory stays at one batch however
+    large a bucket grows; the sort spills to disk.
+    """
     from corpusmill.session import ship_package
 
     ship_package(df.sparkSession)
     cap = int(shard_bytes)
     bpt = int(bytes_per_token)
 
-    def pack(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos", kind="stable")
-        sizes = pdf["token_count"].to_numpy(dtype=np.int64) * bpt
-        return pd.DataFrame({
-            "source": pdf["source"].to_numpy(),
-            "bucket": pdf["bucket"].to_numpy(dtype=np.int32),
-            "doc_id": pdf["doc_id"].to_numpy(dtype=np.int64),
-            "shard": next_fit(sizes, cap),
-        })
+    def pack(batches):
+        key, state = None, (0, 0, 0)
+        for pdf in batches:
+            src = pdf["source"].to_numpy()
+            bkt = pdf["bucket"].to_numpy(dtype=np.int32)
+            sizes = pdf["token_count"].to_numpy(dtype=np.int64) * bpt
+            shards = np.zeros(len(pdf), dtype=np.int32)
+            cut = np.flatnonzero((src[1:] != src[:-1]) | (bkt[1:] != bkt[:-1])) + 1
+            for a, b in zip(np.concatenate(([0], cut)), np.concatenate((cut, [len(pdf)]))):
+                if a == b:
+                    continue
+                k = (src[a], int(bkt[a]))
+                if k != key:
+                    key, state = k, (0, 0, 0)
+                shards[a:b], state = next_fit(sizes[a:b], cap, *state)
+            yield pd.DataFrame({"source": src, "bucket": bkt, "doc_id": pdf["doc_id"].to_numpy(dtype=np.int64), "shard": shards})
 
     narrow = df.select("source", F.col("bucket").cast("int").alias("bucket"), "doc_id", "pos", "token_count")
-    return narrow.groupBy("source", "bucket").applyInPandas(pack, PACK_SCHEMA)
+    ordered = narrow.repartition("source", "bucket").sortWithinPartitions("source", "bucket", "pos")
+    return ordered.mapInPandas(pack, PACK_SCHEMA)
 
 
 def merge_tail_shard(packed: DataFrame) -> DataFrame:

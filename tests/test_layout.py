@@ -50,7 +50,11 @@ def test_next_fit_reference():
             used += s
             rows += 1
             want.append(shard)
-        assert list(lay.next_fit(sizes, cap)) == want
+        assert list(lay.next_fit(sizes, cap)[0]) == want
+        half = len(sizes) // 2
+        first, state = lay.next_fit(sizes[:half], cap)
+        rest, _ = lay.next_fit(sizes[half:], cap, *state)
+        assert list(first) + list(rest) == want
 
 
 def test_bucket_edges(spark):
@@ -97,3 +101,24 @@ def test_limit_by_size_blocks(spark):
             written += sum(r[2] for r in block)
     got = {(r.dataset, r.record_id, r.block) for r in limit_by_size(df, caps, block_rows=1000).collect()}
     assert got == want
+
+
+def test_packing_across_batches_and_partitions(spark):
+    rnd = random.Random(11)
+    rows = []
+    for b in range(3):
+        for i in range(5000):
+            rows.append(("s", b, b * 10_000 + i, i, rnd.randint(0, 40)))
+    df = spark.createDataFrame(rows, "source string, bucket int, doc_id long, pos long, token_count long").repartition(5)
+    cap = 700
+    want = {}
+    for b in range(3):
+        shard, used, n = 0, 0, 0
+        for _, _, doc, _, t in sorted((r for r in rows if r[1] == b), key=lambda r: r[3]):
+            if n > 0 and used + 4 * t > cap:
+                shard, used, n = shard + 1, 0, 0
+            used += 4 * t
+            n += 1
+            want[doc] = shard
+    got = {r.doc_id: r.shard for r in lay.pack_shards(df, cap, 4).collect()}
+    assert got == want
