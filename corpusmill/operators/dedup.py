@@ -74,7 +74,7 @@ def hot_texts(df: DataFrame, top: int = 10, text_col: str = "text", scope_col: s
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct(scope_col).alias("datasets"),
-            F.substring(F.first(text_col), 1, 80).alias("prefix"),
+            F.first(F.substring(F.col(text_col), 1, 80)).alias("prefix"),
         )
     )
     # The ordering of a global top-k is done by Spark's TakeOrderedAndProject:

@@ -24,6 +24,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Long documents: keep Arrow batches small so a batch fits a worker.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    # Stream dedup keeps every text hash it has seen; RocksDB keeps that state off the heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
