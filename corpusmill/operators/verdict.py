@@ -97,6 +97,10 @@ def judge(raw: DataFrame, sources, inputs: GateInputs, prior_seen: DataFrame | N
             meta_reason = F.when(F.col("dataset") == s.name, r).otherwise(meta_reason)
     rows = rows.withColumn("_meta_reason", meta_reason)
 
+    # Language candidates are taken before the content gate: their predicate is
+    # cheap, so this branch of the plan needs none of the content regexes.  Rows
+    # the content gate rejects get a score that the verdict never reads.
+    before_content = rows
     rows = gates.content_signals(rows, inputs.blocklist, check_copyright=gates.per_source(sources, "check_copyright"))
     reaches_domain = (
         ~F.col("is_duplicate") & F.col("_field_reason").isNull() & F.col("_len_ok") & F.col("_meta_reason").isNull() & F.col("content_reason").isNull()
@@ -108,7 +112,8 @@ def judge(raw: DataFrame, sources, inputs: GateInputs, prior_seen: DataFrame | N
     rows = code_ops.code_features(rows, applies=is_code & reaches_domain)
 
     if inputs.language is not None and any(s.is_language_domain for s in sources):
-        candidates = rows.where(is_lang & reaches_domain)
+        passes_schema = ~F.col("is_duplicate") & F.col("_field_reason").isNull() & F.col("_len_ok") & F.col("_meta_reason").isNull()
+        candidates = before_content.where(is_lang & passes_schema)
         langs = score_texts(candidates, inputs.language, key_col=["dataset", "text_sha256"])
         rows = rows.join(langs, ["dataset", "text_sha256"], "left")
     else:

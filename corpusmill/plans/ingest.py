@@ -319,6 +319,14 @@ def curated_rows(judged: DataFrame) -> DataFrame:
     return acc.withColumn("size_bytes", utf8_bytes("text"))
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet under ``path`` and read it back, so later steps that
+    read it several times (quantiles, counts, numbering) do not recompute it, and a
+    lost executor recomputes from the written table instead of the whole lineage."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def caps(sources) -> dict[str, float]:
     return {s.name: s.cap_mib for s in sources}
 
@@ -326,7 +334,8 @@ def caps(sources) -> dict[str, float]:
 def limit_by_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = gate_inputs(spark, tables_dir)
     judged = judge(raw_docs(spark, tables_dir), DEFAULT_SOURCES, inputs)
-    kept = _limit(curated_rows(judged), caps(DEFAULT_SOURCES), block_rows=DEFAULT_EXPORT.block_rows)
+    curated = materialize(curated_rows(judged).drop("meta"), new_work_dir(spark, "curated"))
+    kept = _limit(curated, caps(DEFAULT_SOURCES), block_rows=DEFAULT_EXPORT.block_rows)
     return kept.select("record_id", "dataset", "block")
 
 
@@ -350,7 +359,8 @@ def run_curation(spark: SparkSession, raw: DataFrame, sources, inputs: GateInput
     verdict_dir = os.path.join(out_dir, "verdicts")
     judged.drop("meta").write.mode("overwrite").parquet(verdict_dir)
     judged = spark.read.parquet(verdict_dir)
-    kept = _limit(curated_rows(judged), caps(sources), block_rows=DEFAULT_EXPORT.block_rows)
+    curated = materialize(curated_rows(judged), os.path.join(out_dir, "curated"))
+    kept = _limit(curated, caps(sources), block_rows=DEFAULT_EXPORT.block_rows)
     corpus_dir = os.path.join(out_dir, "corpus")
     write_jsonl(kept.select("dataset", "record_id", "text", _meta_struct().alias("meta"), "metadata"), corpus_dir, run_id)
     judged.where(F.col("failed_check") != "accepted").select("record_id", "dataset", "failed_check", "reason").write.mode(

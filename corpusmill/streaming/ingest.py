@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from corpusmill.config import DEFAULT_EXPORT, validate_sources
 from corpusmill.operators.ordering import limit_by_size
 from corpusmill.operators.verdict import GateInputs, judge
-from corpusmill.plans.ingest import CURATED_SCHEMA, _meta_struct, caps, curated_rows
+from corpusmill.plans.ingest import CURATED_SCHEMA, _meta_struct, caps, curated_rows, materialize
 from corpusmill.sources.tables import RAW_DOCS
 
 
@@ -52,7 +52,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str, sources, inputs
     judge(batch, sources, inputs, prior_seen=prior_seen).drop("meta").write.mode("overwrite").parquet(verdict_dir)
     judged = spark.read.parquet(verdict_dir)
     judged.select("dataset", "text_sha256").distinct().write.mode("overwrite").parquet(os.path.join(seen_dir, batch_dir))
-    curated = curated_rows(judged)
+    curated = materialize(curated_rows(judged), os.path.join(out_dir, "state", "curated", batch_dir))
     prior_rows = None
     if prior_blocks is not None:
         prior_rows = prior_blocks.groupBy("dataset").agg(F.sum("rows").alias("rows"))

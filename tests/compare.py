@@ -7,9 +7,18 @@ import math
 import os
 
 import duckdb
+import pytest
 import numpy as np
 import pandas as pd
 
+def data_dir(scale: str) -> str:
+    """Folder of input tables at one scale, under the folder named by TEST_DATA_DIR."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(root, scale)
+
+
 TABLES = (
     "raw_docs", "lang_samples", "export_lines", "encoded_docs", "shard_manifest", "shard_index",
     "blocked_words", "domain_terms", "mix_schedule",

@@ -4,14 +4,7 @@ import sys
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-
-def data_dir(scale: str) -> str:
-    """Folder of input tables at one scale, under the folder named by TEST_DATA_DIR."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return os.path.join(root, scale)
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
 @pytest.fixture(scope="session")
@@ -25,9 +18,13 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf001():
+    from compare import data_dir
+
     return data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def sf0001():
+    from compare import data_dir
+
     return data_dir("sf0.001")

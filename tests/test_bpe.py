@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from conftest import data_dir
+from compare import data_dir
 from corpusmill.operators import bpe
 from corpusmill.plans import export as ex
 from corpusmill.session import new_work_dir

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from conftest import data_dir
+from compare import data_dir
 from corpusmill.operators import gates
 from corpusmill.plans import ingest as ig
 

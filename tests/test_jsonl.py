@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 import brute
-from conftest import data_dir
+from compare import data_dir
 from corpusmill.plans import export as ex
 from corpusmill.sources import jsonl
 

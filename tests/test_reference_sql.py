@@ -7,7 +7,7 @@ from corpusmill.plans import ingest as ig
 from corpusmill.plans import reference_sql
 
 from compare import assert_same, duck
-from conftest import data_dir
+from compare import data_dir
 
 SQL = reference_sql()
 
