@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpusmill.config import ExportSpec
-from corpusmill.operators.ordering import hash_prefix_range, order_key, ordered_row_number
+from corpusmill.operators.ordering import hash_prefix_range, order_key, ordered_row_number, range_count
 
 
 def bucket_by_length(df: DataFrame, buckets=ExportSpec().buckets, tokens_col: str = "tokens") -> DataFrame:
@@ -37,7 +37,8 @@ def bucket_by_length(df: DataFrame, buckets=ExportSpec().buckets, tokens_col: st
 def shuffle_in_bucket(df: DataFrame, seed: int = 42, id_col: str = "doc_id") -> DataFrame:
     """``pos``: 0-based position in the order of sha256('seed:bucket:<bucket>:<id>'), ties by id."""
     keyed = df.withColumn("_k", order_key(seed, "bucket", "bucket", id_col))
-    out = ordered_row_number(keyed, ["source", "bucket"], ["_k", id_col], out_col="pos", range_col=hash_prefix_range("_k"))
+    ranges = range_count(df.sparkSession)
+    out = ordered_row_number(keyed, ["source", "bucket"], ["_k", id_col], out_col="pos", range_col=hash_prefix_range("_k", ranges), ranges=ranges)
     return out.drop("_k")
 
 

@@ -19,19 +19,26 @@ from pyspark.sql import functions as F
 
 from corpusmill.config import ExportSpec
 
-DEFAULT_RANGES = 64
+MIN_RANGES = 64
 
 
-def hash_prefix_range(hex_col, ranges: int = DEFAULT_RANGES) -> Column:
-    """Range id from the first 6 hex digits of a hash: monotone in the hash's order."""
+def range_count(spark) -> int:
+    """Ranges per group: four per shuffle partition (at least 64), so each range's
+    window stays a small slice of a group however large the cluster's data is."""
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(MIN_RANGES, 4 * parts)
+
+
+def hash_prefix_range(hex_col, ranges: int = MIN_RANGES) -> Column:
+    """Range id from the first 12 hex digits of a hash: monotone in the hash's order."""
     h = F.col(hex_col) if isinstance(hex_col, str) else hex_col
-    return F.floor(F.conv(F.substring(h, 1, 6), 16, 10).cast("double") * ranges / float(1 << 24)).cast("int")
+    return F.floor(F.conv(F.substring(h, 1, 12), 16, 10).cast("double") * ranges / float(1 << 48)).cast("int")
 
 
-def quantile_ranges(df: DataFrame, group_cols, key: str, ranges: int = DEFAULT_RANGES) -> DataFrame:
+def quantile_ranges(df: DataFrame, group_cols, key: str, ranges: int = MIN_RANGES) -> DataFrame:
     """Cut points per group: approximate quantiles of ``key`` (a small table, ``ranges`` values per group)."""
     qs = [i / ranges for i in range(1, ranges)]
-    return df.groupBy(*group_cols).agg(F.percentile_approx(key, qs, 10000).alias("_cuts"))
+    return df.groupBy(*group_cols).agg(F.percentile_approx(key, qs, max(10000, 10 * ranges)).alias("_cuts"))
 
 
 def ordered_row_number(
@@ -40,14 +47,16 @@ def ordered_row_number(
     order_cols,
     out_col: str = "rn",
     range_col: Column | None = None,
-    ranges: int = DEFAULT_RANGES,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add ``out_col``: 0-based position of each row within its group, in ``order_cols`` order.
 
     ``range_col`` must be non-decreasing along the order; when absent, cut
-    points come from approximate quantiles of the first order column.
+    points come from approximate quantiles of the first order column.  The
+    offsets table has one row per (group, range), which bounds its broadcast.
     """
     group_cols = list(group_cols)
+    ranges = ranges or range_count(df.sparkSession)
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     if range_col is None:
         key = order_cols[0]
@@ -80,7 +89,8 @@ def split_train_validation(df: DataFrame, group_col: str = "source", id_col: str
     reproducible and independent of partitioning.
     """
     keyed = df.withColumn("_h", order_key(spec.seed, "split", id_col))
-    ranked = ordered_row_number(keyed, [group_col], ["_h", id_col], out_col="_pos", range_col=hash_prefix_range("_h"))
+    ranges = range_count(df.sparkSession)
+    ranked = ordered_row_number(keyed, [group_col], ["_h", id_col], out_col="_pos", range_col=hash_prefix_range("_h", ranges), ranges=ranges)
     totals = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_total"))
     # One row per group (source): bounded by the configured sources.
     ranked = ranked.join(F.broadcast(totals), [group_col], "inner")
