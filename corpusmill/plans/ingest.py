@@ -363,9 +363,14 @@ def run_curation(spark: SparkSession, raw: DataFrame, sources, inputs: GateInput
     kept = _limit(curated, caps(sources), block_rows=DEFAULT_EXPORT.block_rows)
     corpus_dir = os.path.join(out_dir, "corpus")
     write_jsonl(kept.select("dataset", "record_id", "text", _meta_struct().alias("meta"), "metadata"), corpus_dir, run_id)
-    judged.where(F.col("failed_check") != "accepted").select("record_id", "dataset", "failed_check", "reason").write.mode(
-        "overwrite"
-    ).parquet(os.path.join(out_dir, "rejected"))
+    # Every row of a configured source that is not written is kept with its reason,
+    # including rows the subset filter drops before the verdict.
+    named = raw.where(F.col("dataset").isin([s.name for s in sources]))
+    subset_dropped = named.where(~gates.subset_condition(sources)).select(
+        "record_id", "dataset", F.lit("subset").alias("failed_check"), F.lit("subset").alias("reason")
+    )
+    rejected = judged.where(F.col("failed_check") != "accepted").select("record_id", "dataset", "failed_check", "reason")
+    rejected.unionByName(subset_dropped).write.mode("overwrite").parquet(os.path.join(out_dir, "rejected"))
     curated = curated_output(spark, corpus_dir)
     summary = [r.asDict() for r in reports.ingest_summary(curated).orderBy("dataset").collect()]
     with open(os.path.join(out_dir, "summary.json").replace("file:", "", 1), "w", encoding="utf8") as fh:
@@ -385,6 +390,8 @@ def curated_output(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def curate_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ingest job over the four standard sources; settings are validated before any table is read."""
+    validate_sources(DEFAULT_SOURCES)
     inputs = gate_inputs(spark, tables_dir)
     out = new_work_dir(spark, "curate")
     res = run_curation(spark, raw_docs(spark, tables_dir), DEFAULT_SOURCES, inputs, out)
@@ -392,6 +399,7 @@ def curate_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    validate_sources(DEFAULT_SOURCES)
     inputs = gate_inputs(spark, tables_dir)
     out = new_work_dir(spark, "curate")
     res = run_curation(spark, raw_docs(spark, tables_dir), DEFAULT_SOURCES, inputs, out)
