@@ -30,11 +30,15 @@ COPYRIGHT = r"(?i)copyright|©|all rights reserved"
 WORD_CHAR = r"[\p{L}\p{N}_]"
 BOUNDARY = r"(?:(?<=" + WORD_CHAR + r")(?!" + WORD_CHAR + r")|(?<!" + WORD_CHAR + r")(?=" + WORD_CHAR + r"))"
 _D = r"\p{Nd}"
+# Where a pattern starts or ends with a digit (a word character), the boundary
+# there is just "no word character on the other side".
+_NOT_AFTER_WORD = "(?<!" + WORD_CHAR + ")"
+_NOT_BEFORE_WORD = "(?!" + WORD_CHAR + ")"
 PII_PATTERNS = {
-    "ssn_dash": BOUNDARY + _D + "{3}-" + _D + "{2}-" + _D + "{4}" + BOUNDARY,
-    "ssn_space": BOUNDARY + _D + "{3}[" + WS + "]" + _D + "{2}[" + WS + "]" + _D + "{4}" + BOUNDARY,
-    "email": BOUNDARY + r"(?i)[A-Z0-9._%+-]+@[A-Z0-9.-]+\.[A-Z]{2,}" + BOUNDARY,
-    "phone": BOUNDARY + _D + "{3}[-.]?" + _D + "{3}[-.]?" + _D + "{4}" + BOUNDARY,
+    "ssn_dash": _NOT_AFTER_WORD + _D + "{3}-" + _D + "{2}-" + _D + "{4}" + _NOT_BEFORE_WORD,
+    "ssn_space": _NOT_AFTER_WORD + _D + "{3}[" + WS + "]" + _D + "{2}[" + WS + "]" + _D + "{4}" + _NOT_BEFORE_WORD,
+    "email": BOUNDARY + r"(?i)[A-Z0-9._%+-]+@[A-Z0-9.-]+\.[A-Z]{2,}" + _NOT_BEFORE_WORD,
+    "phone": _NOT_AFTER_WORD + _D + "{3}[-.]?" + _D + "{3}[-.]?" + _D + "{4}" + _NOT_BEFORE_WORD,
 }
 
 # Keywords that mark a token as source code (34 entries).
