@@ -121,3 +121,23 @@ def test_encoding_equals_library_with_saved_files(spark):
     for line_id, (src, tokens) in enc.items():
         collapsed = " ".join((texts[line_id] or "").split())
         assert tokens == libs[src].encode(collapsed).ids, line_id
+
+
+def test_offsets_equal_library(spark):
+    d = data_dir("sf0.01")
+    lines = ex.export_lines(spark, d)
+    out = new_work_dir(spark, "bpe-offsets")
+    merges = ex.fit_tokenizers(spark, lines, out)
+    rows = ex.snapshot_rows(lines)
+    enc = ex.encode_rows(rows, merges, with_offsets=True).collect()
+    texts = {r.line_id: r.text for r in rows.select("line_id", "text").collect()}
+    libs = {}
+    for r in enc:
+        if r.source not in libs:
+            folder = os.path.join(out, "tokenizers", r.source).replace("file:", "", 1)
+            tok = Tokenizer(models.BPE.from_file(os.path.join(folder, "vocab.json"), os.path.join(folder, "merges.txt")))
+            tok.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
+            libs[r.source] = tok
+        collapsed = " ".join((texts[r.line_id] or "").split())
+        want = libs[r.source].encode(collapsed).offsets
+        assert [(o.start, o.end) for o in r.offsets] == [tuple(o) for o in want], r.line_id
