@@ -149,8 +149,16 @@ def score_texts(texts: DataFrame, model: LanguageModel, key_col=("text_sha256",)
     return scored.select(*keys, F.col("_best.lang").alias("language"), (F.lit(1.0) / denom).alias("probability"))
 
 
-def detect_language(df: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``language`` and ``probability`` to every row (null when undetectable)."""
+def detect_language(df: DataFrame, model: LanguageModel, text_col: str = "text", key_cols=None) -> DataFrame:
+    """Add ``language`` and ``probability`` to every row (null when undetectable).
+
+    ``key_cols`` names columns that identify a row's text (such as a record id);
+    rows sharing a key must share the text.  Without it the text's hash is the
+    key, which joins every copy of a hot text in one task.
+    """
+    if key_cols:
+        keys = list(key_cols)
+        return df.join(score_texts(df, model, key_col=keys, text_col=text_col), keys, "left")
     keyed = df.withColumn("_lang_key", F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
     scores = score_texts(keyed, model, key_col="_lang_key", text_col=text_col)
     return keyed.join(scores, "_lang_key", "left").drop("_lang_key")

@@ -114,8 +114,12 @@ def judge(raw: DataFrame, sources, inputs: GateInputs, prior_seen: DataFrame | N
     if inputs.language is not None and any(s.is_language_domain for s in sources):
         passes_schema = ~F.col("is_duplicate") & F.col("_field_reason").isNull() & F.col("_len_ok") & F.col("_meta_reason").isNull()
         candidates = before_content.where(is_lang & passes_schema)
-        langs = score_texts(candidates, inputs.language, key_col=["dataset", "text_sha256"])
-        rows = rows.join(langs, ["dataset", "text_sha256"], "left")
+        # Candidates are first copies, one per (dataset, hash); keying the scores by
+        # (dataset, hash, record_id) matches how dedup already partitioned the rows, so
+        # only the score table is shuffled and a hot text does not gather in one task.
+        keys = ["dataset", "text_sha256", "record_id"]
+        langs = score_texts(candidates, inputs.language, key_col=keys)
+        rows = rows.join(langs, keys, "left")
     else:
         rows = rows.withColumn("language", F.lit(None).cast("string")).withColumn("probability", F.lit(None).cast("double"))
     rows = rows.withColumn("language", F.when(is_lang, F.col("language"))).withColumn("probability", F.when(is_lang, F.col("probability")))
@@ -156,9 +160,11 @@ def domain_gate(rows: DataFrame, sources, inputs: GateInputs) -> DataFrame:
     rows = rows.where(_in(sources, lambda s: True))
     rows = lex_ops.lexicon_signals(rows, inputs.lexicon, applies=is_med)
     rows = code_ops.code_features(rows, applies=is_code)
-    rows = rows.withColumn("text_sha256", F.sha2(F.coalesce(F.col("text"), F.lit("")), 256))
-    langs = score_texts(rows.where(is_lang), inputs.language, key_col=["text_sha256"])
-    rows = rows.join(langs, ["text_sha256"], "left")
+    # Scores are keyed per record (repeated deliveries share a key), so the join
+    # back spreads by record and a hot text does not gather in one task.
+    keys = ["dataset", "record_id"]
+    langs = score_texts(rows.where(is_lang), inputs.language, key_col=keys)
+    rows = rows.join(langs, keys, "left")
     lang_reason = F.lit(None).cast("string")
     for s in sources:
         if s.is_language_domain:

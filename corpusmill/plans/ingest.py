@@ -33,6 +33,9 @@ from corpusmill.operators.verdict import METADATA_COLUMNS, GateInputs, domain_ga
 from corpusmill.session import new_work_dir
 from corpusmill.sources.tables import read_table
 
+# Columns that identify a raw record; repeated deliveries of a record are identical.
+RECORD = ("dataset", "record_id")
+
 OUTPUT_COLUMNS = ("record_id", "dataset", "text", "domain", "length", "pii_density", "profanity_density", "language")
 
 
@@ -181,13 +184,13 @@ def gate_license(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detect_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_language(spark, tables_dir)
-    return _detect(raw_docs(spark, tables_dir), model).select("record_id", "dataset", "language", "probability")
+    return _detect(raw_docs(spark, tables_dir), model, key_cols=RECORD).select("record_id", "dataset", "language", "probability")
 
 
 def gate_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_language(spark, tables_dir)
     rows = raw_docs(spark, tables_dir).where(F.col("dataset").isin("web_crawl", "encyclopedia"))
-    det = _detect(rows, model).cache()
+    det = _detect(rows, model, key_cols=RECORD).cache()
     out = None
     for policy in ("lenient", "strict"):
         reason = gates.language_verdict(F.col("language"), F.col("probability"), "en", policy)
@@ -432,4 +435,4 @@ def approx_distinct_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_mix_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_language(spark, tables_dir)
     firsts = mark_duplicates(raw_docs(spark, tables_dir), scope=["dataset"]).where(~F.col("is_duplicate"))
-    return reports.language_mix(_detect(firsts, model))
+    return reports.language_mix(_detect(firsts, model, key_cols=RECORD))
