@@ -136,6 +136,7 @@ def main(argv=None, spark: SparkSession | None = None) -> DataFrame:
     ap = argparse.ArgumentParser(prog="corpusmill", description="Curate and export text corpora with Spark.")
     ap.add_argument("--config", required=True, help="JSON run configuration")
     ap.add_argument("--out", default=None, help="output folder (default: a new folder under spark.checkpoint.dir)")
+    standalone = spark is None
     args = ap.parse_args(argv)
     with open(args.config, encoding="utf-8") as fh:
         tables, sources, spec = parse_config(json.load(fh))
@@ -143,7 +144,8 @@ def main(argv=None, spark: SparkSession | None = None) -> DataFrame:
         spark = SparkSession.builder.appName("corpusmill").getOrCreate()
     out = args.out or new_work_dir(spark, "run")
     report = run_all(spark, tables, out, sources, spec)
-    if argv is None:
+    if standalone:
+        # The report has one row per configured source.
         for row in report.orderBy("source").collect():
             print(json.dumps(row.asDict(), sort_keys=True))
     return report
