@@ -80,9 +80,9 @@ def ship_package(spark: SparkSession | None = None) -> None:
     """Make ``corpusmill`` importable in Python workers, once per application.
 
     Pandas UDFs and ``mapInPandas`` functions defined in this package are
-    pickled by reference, so executors must be able to import it.  When the
-    package is not installed on the cluster, a zip of it is added with
-    ``addPyFile`` (the programmatic form of ``--py-files``).
+    pickled by reference, so executors must be able to import it.  In local
+    mode a zip of the package is added with ``addPyFile`` (the programmatic
+    form of ``--py-files``); a cluster gets it from ``--py-files``.
     """
     import shutil
 
@@ -90,6 +90,10 @@ def ship_package(spark: SparkSession | None = None) -> None:
     if spark is None:
         return
     sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        # On a cluster the package is deployed with --py-files (or installed on the
+        # executors); nothing is built in a machine-local folder there.
+        return
     app = sc.applicationId
     if app in _SHIPPED:
         return
