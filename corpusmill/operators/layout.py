@@ -81,7 +81,7 @@ def next_fit(sizes: np.ndarray, cap: int, shard: int = 0, used: int = 0, rows: i
     return out, (shard, used, rows)
 
 
-def pack_shards(df: DataFrame, shard_bytes: int = 104_857_600, bytes_per_token: int = 4) -> DataFrame:
+def pack_shards(df: DataFrame, shard_bytes: int = 104_857_600, bytes_per_token: int = 4, lane_rows: int | None = None) -> DataFrame:
     """Next-fit packing of each (source, bucket) walked in ``pos`` order; returns (source, bucket, doc_id, shard).
 
     Next fit is sequential within a (source, bucket), so its narrow rows (id,
@@ -89,7 +89,15 @@ def pack_shards(df: DataFrame, shard_bytes: int = 104_857_600, bytes_per_token:
     partitions, and scanned as a stream of Arrow batches that carries the open
     shard's state from batch to batch.  Memory stays at one batch however
     large a bucket grows; the sort spills to disk.
+
+    ``lane_rows`` (off by default, which gives the exact rule) cuts each
+    bucket's order into lanes of that many positions, packs the lanes in
+    parallel and numbers shards on by a running count over the small
+    per-lane table.  Each lane boundary closes the shard open there, so it
+    adds at most one underfilled shard; choose lanes many shards long.
     """
+    if lane_rows:
+        return _pack_in_lanes(df, shard_bytes, bytes_per_token, int(lane_rows))
     from corpusmill.session import ship_package
 
     ship_package(df.sparkSession)
@@ -118,6 +126,23 @@ def pack_shards(df: DataFrame, shard_bytes: int = 104_857_600, bytes_per_token:
     return ordered.mapInPandas(pack, PACK_SCHEMA)
 
 
+def _pack_in_lanes(df: DataFrame, shard_bytes: int, bytes_per_token: int, lane_rows: int) -> DataFrame:
+    lanes = df.withColumn("_lane", F.floor(F.col("pos") / lane_rows).cast("bigint"))
+    keys = ["source", "bucket", "_lane"]
+    # Pack each (source, bucket, lane) on its own: the lane id joins the group key.
+    as_groups = lanes.withColumn("_group", F.concat_ws("\u0000", "source", F.col("_lane").cast("string")))
+    local = pack_shards(
+        as_groups.select(F.col("_group").alias("source"), "bucket", "doc_id", "pos", "token_count"), shard_bytes, bytes_per_token
+    ).withColumnRenamed("source", "_group")
+    local = local.join(as_groups.select("doc_id", "source", "_lane"), "doc_id")
+    counts = local.groupBy(*keys).agg((F.max("shard") + 1).alias("_n"))
+    before = Window.partitionBy("source", "bucket").orderBy("_lane").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    # One row per (source, bucket, lane): bounded by rows / lane_rows.
+    placed = local.join(F.broadcast(offsets), keys)
+    return placed.select("source", "bucket", "doc_id", (F.col("shard") + F.col("_offset")).cast("int").alias("shard"))
+
+
 def merge_tail_shard(packed: DataFrame) -> DataFrame:
     """With two or more shards, fold the last into the one before when it holds
     fewer rows than half (integer division) of the first shard."""
@@ -151,6 +176,6 @@ def layout(encoded: DataFrame, spec: ExportSpec = ExportSpec(), id_col: str = "d
     """Bucket, shuffle, pack, fold the tail and order within shards: (source, bucket, doc_id, token_count, shard, idx)."""
     b = bucket_by_length(encoded, spec.buckets).select("source", id_col, "token_count", "bucket")
     pos = shuffle_in_bucket(b, spec.seed, id_col)
-    packed = merge_tail_shard(pack_shards(pos, spec.shard_bytes, spec.bytes_per_token))
+    packed = merge_tail_shard(pack_shards(pos, spec.shard_bytes, spec.bytes_per_token, spec.pack_lane_rows))
     placed = packed.join(b.select(id_col, "token_count"), id_col, "inner")
     return shuffle_in_shard(placed, spec.seed, id_col)

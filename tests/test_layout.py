@@ -122,3 +122,20 @@ def test_packing_across_batches_and_partitions(spark):
             want[doc] = shard
     got = {r.doc_id: r.shard for r in lay.pack_shards(df, cap, 4).collect()}
     assert got == want
+
+
+def test_lanes_add_at_most_one_shard_per_boundary(spark):
+    rnd = random.Random(13)
+    rows = [("s", 0, i, i, rnd.randint(1, 40)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "source string, bucket int, doc_id long, pos long, token_count long")
+    exact = {r.doc_id: r.shard for r in lay.pack_shards(df, 2000, 4).collect()}
+    laned = {r.doc_id: r.shard for r in lay.pack_shards(df, 2000, 4, lane_rows=1000).collect()}
+    assert set(laned) == set(exact)
+    assert max(laned.values()) <= max(exact.values()) + 3
+    # Shards are numbered on in walk order and never hold rows of two lanes.
+    order = sorted(rows, key=lambda r: r[3])
+    shards = [laned[r[2]] for r in order]
+    assert shards == sorted(shards)
+    for a, b in zip(order, order[1:]):
+        if a[3] // 1000 != b[3] // 1000:
+            assert laned[a[2]] != laned[b[2]]
