@@ -49,7 +49,11 @@ def fit_language(spark: SparkSession, tables_dir: str, save: bool = True) -> Lan
     """Fit the language model on ``lang_samples`` and save it as a table for reuse."""
     model = fit_language_model(read_table(spark, tables_dir, "lang_samples"))
     if save:
-        model.save(new_work_dir(spark, "language_model"))
+        # Later jobs read the saved table, so a lost executor recomputes from it rather than from the fit.
+        path = new_work_dir(spark, "language_model")
+        model.save(path)
+        model.grams.unpersist()
+        model = LanguageModel.load(spark, path)
     return model
 
 
