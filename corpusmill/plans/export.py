@@ -32,12 +32,14 @@ log = logging.getLogger(__name__)
 
 
 def export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the curated JSONL files with their declared schema checked."""
     return read_table(spark, tables_dir, "export_lines")
 
 
 # ---------------------------------------------------------------- JSONL reading
 
 def scan_jsonl_tolerant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated lines holding a JSON object with a string text; everything else is skipped."""
     return jsonl.scan_tolerant(export_lines(spark, tables_dir))
 
 
@@ -60,10 +62,12 @@ def scan_jsonl_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of each source's newest curated file."""
     return jsonl.scan_latest_snapshot(export_lines(spark, tables_dir), SOURCE_NAMES)
 
 
 def snapshot_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable, blank and malformed lines per curated file, and which file is each source's latest."""
     return jsonl.snapshot_inventory(export_lines(spark, tables_dir), SOURCE_NAMES)
 
 
@@ -74,6 +78,7 @@ def snapshot_rows(lines: DataFrame, sources=SOURCE_NAMES) -> DataFrame:
 
 
 def split_rows(lines: DataFrame, spec: ExportSpec = DEFAULT_EXPORT, sources=SOURCE_NAMES) -> DataFrame:
+    """Rows of each source's latest snapshot with their exact train or validation split."""
     return _split(snapshot_rows(lines, sources), "source", "line_id", spec)
 
 
@@ -88,14 +93,17 @@ def split_train_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- tokenizer
 
 def train_texts(lines: DataFrame, spec: ExportSpec = DEFAULT_EXPORT) -> DataFrame:
+    """Texts of each source's training split."""
     return split_rows(lines, spec).where(F.col("split") == "train").select("source", "text")
 
 
 def pretoken_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequency of each pre-token in each source's training split."""
     return bpe.pretoken_counts(train_texts(export_lines(spark, tables_dir)))
 
 
 def bpe_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted adjacent byte-pair counts over the pre-tokens, from which the first merge is chosen."""
     return bpe.pair_counts(bpe.pretoken_counts(train_texts(export_lines(spark, tables_dir))))
 
 
@@ -125,6 +133,7 @@ def fit_tokenizers(spark: SparkSession, lines: DataFrame, out_dir: str, spec: Ex
 
 
 def train_bpe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ordered merges learned per source; the models are saved in the two-file form with fingerprints."""
     out = new_work_dir(spark, "tokenizers")
     merges = fit_tokenizers(spark, export_lines(spark, tables_dir), out)
     return merges.select("source", "rank", "left", "right")
@@ -139,6 +148,7 @@ def encode_rows(rows: DataFrame, merges: DataFrame, with_offsets: bool = False)
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids and counts of every row of each source's latest snapshot, with that source's trained model."""
     lines = export_lines(spark, tables_dir)
     out = new_work_dir(spark, "tokenize")
     merges = fit_tokenizers(spark, lines, out)
@@ -200,10 +210,12 @@ def tokenizer_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- layout over encoded documents
 
 def encoded_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encoded documents with their declared schema checked."""
     return read_table(spark, tables_dir, "encoded_docs")
 
 
 def bucket_by_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each encoded document's token count and length bucket."""
     return lay.bucket_by_length(encoded_docs(spark, tables_dir)).select("doc_id", "source", "token_count", "bucket")
 
 
@@ -212,20 +224,24 @@ def _bucketed(spark, tables_dir):
 
 
 def shuffle_in_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each bucketed document's position in its bucket's seeded order."""
     return lay.shuffle_in_bucket(_bucketed(spark, tables_dir)).select("source", "bucket", "doc_id", "pos")
 
 
 def pack_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each bucketed document's shard under next-fit packing, before the tail fold."""
     pos = lay.shuffle_in_bucket(_bucketed(spark, tables_dir))
     return lay.pack_shards(pos, DEFAULT_EXPORT.shard_bytes, DEFAULT_EXPORT.bytes_per_token)
 
 
 def merge_tail_shard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's shard after a too-small last shard is folded into the one before it."""
     pos = lay.shuffle_in_bucket(_bucketed(spark, tables_dir))
     return lay.merge_tail_shard(lay.pack_shards(pos, DEFAULT_EXPORT.shard_bytes, DEFAULT_EXPORT.bytes_per_token))
 
 
 def shuffle_in_shard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's position idx within its shard."""
     return lay.layout(encoded_docs(spark, tables_dir)).select("source", "bucket", "shard", "doc_id", "idx")
 
 
@@ -248,18 +264,21 @@ def write_export_files(spark: SparkSession, rows: DataFrame, out_dir: str, seed:
 
 
 def sink_parquet_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard rows read back from the written Parquet files, one file per shard in idx order."""
     out = new_work_dir(spark, "shards")
     sinks.write_shards(_shard_rows(spark, tables_dir), out)
     return sinks.read_shards(spark, out).select("source", "bucket", "shard", "idx", "text", "token_count")
 
 
 def sink_shard_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index rows read back from the written tab-separated files, one per shard."""
     out = new_work_dir(spark, "index")
     sinks.write_index(_shard_rows(spark, tables_dir), out)
     return sinks.read_index(spark, out)
 
 
 def shard_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SHA-256 of each written shard file's bytes."""
     out = new_work_dir(spark, "shards")
     sinks.write_shards(_shard_rows(spark, tables_dir), out)
     return sinks.shard_checksums(spark, out)
@@ -269,12 +288,14 @@ MANIFEST_SCHEMA = "shard_id string, file string, num_records bigint, bucket int,
 
 
 def shard_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The manifest written after all shards: one entry per shard with its file, count and checksum."""
     out = new_work_dir(spark, "export")
     paths = write_export_files(spark, _shard_rows(spark, tables_dir), out, DEFAULT_EXPORT.seed)
     return spark.read.schema(MANIFEST_SCHEMA).json(paths["manifest"])
 
 
 def export_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens before bucketing, records after, configured buckets and shards per source."""
     enc = encoded_docs(spark, tables_dir)
     bucketed = lay.bucket_by_length(enc)
     placed = lay.layout(enc)
@@ -282,16 +303,19 @@ def export_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def token_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and tokens per source and length bucket, to plan bucket ranges."""
     return reports.token_length_histogram(_bucketed(spark, tables_dir))
 
 
 def approx_token_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile token counts per source."""
     return reports.approx_token_quantiles(encoded_docs(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- manifests, mixtures and audits
 
 def curriculum_mixtures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each schedule row with its source's shard files and records; the plan is written as JSON."""
     mix = reports.curriculum_mixtures(read_table(spark, tables_dir, "mix_schedule"), read_table(spark, tables_dir, "shard_manifest"))
     out = new_work_dir(spark, "mixtures")
     sinks.write_json_document(mix.orderBy("phase", "source"), out)
@@ -299,16 +323,19 @@ def curriculum_mixtures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def verify_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded manifests audited against the index rows found: missing, short, extra and unlisted files."""
     return reports.verify_outputs(read_table(spark, tables_dir, "shard_manifest"), read_table(spark, tables_dir, "shard_index"))
 
 
 def mixture_token_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens available per source and the largest phase size each source can supply at its weight."""
     return reports.mixture_token_budget(
         read_table(spark, tables_dir, "mix_schedule"), read_table(spark, tables_dir, "shard_manifest"), read_table(spark, tables_dir, "shard_index")
     )
 
 
 def shard_fill_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How full recorded shards are relative to the cap, per source and bucket."""
     return reports.shard_fill_report(read_table(spark, tables_dir, "shard_manifest"), read_table(spark, tables_dir, "shard_index"))
 
 

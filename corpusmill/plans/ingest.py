@@ -42,6 +42,7 @@ OUTPUT_COLUMNS = ("record_id", "dataset", "text", "domain", "length", "pii_densi
 # ---------------------------------------------------------------- inputs
 
 def raw_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw source records with their declared schema checked."""
     return read_table(spark, tables_dir, "raw_docs")
 
 
@@ -58,6 +59,7 @@ def fit_language(spark: SparkSession, tables_dir: str, save: bool = True) -> Lan
 
 
 def gate_inputs(spark: SparkSession, tables_dir: str, with_language: bool = True) -> GateInputs:
+    """The fixed lists and fitted model the gates need: blocklist, lexicon and language model."""
     return GateInputs(
         blocklist=gates.load_blocklist(read_table(spark, tables_dir, "blocked_words")),
         lexicon=lex_ops.load_lexicon(read_table(spark, tables_dir, "domain_terms")),
@@ -103,6 +105,7 @@ CURATED_SCHEMA = T.StructType([
 
 
 def run_id_now() -> str:
+    """A run id from the current UTC time, as used in snapshot file names."""
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
 
 
@@ -118,6 +121,7 @@ def write_jsonl(df: DataFrame, out_dir: str, run_id: str, partition_col: str = "
 
 
 def read_jsonl(spark: SparkSession, out_dir: str, schema: T.StructType = CURATED_SCHEMA) -> DataFrame:
+    """Curated JSONL files read back with the curated-record schema."""
     return spark.read.schema(schema).json(out_dir)
 
 
@@ -137,30 +141,36 @@ def sink_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- gates
 
 def filter_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose upstream subset label matches their source's configured subset."""
     return gates.filter_subset(raw_docs(spark, tables_dir), DEFAULT_SOURCES).select(
         "record_id", "dataset", F.col("meta.pile_set_name").alias("subset")
     )
 
 
 def gate_required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether text and metadata are present and non-empty, naming the first missing field."""
     return gates.required_fields(raw_docs(spark, tables_dir), ("text", "metadata")).select("record_id", "dataset", "passed", "missing")
 
 
 def gate_min_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text's length in code points against its source's minimum."""
     return gates.min_length(raw_docs(spark, tables_dir), DEFAULT_SOURCES).select("record_id", "dataset", "length", "passed")
 
 
 def gate_copyright(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each text is free of copyright markers."""
     return raw_docs(spark, tables_dir).select("record_id", "dataset", (~gates.has_copyright()).alias("passed"))
 
 
 def gate_pii_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal-data hits per text and their density per word, against one hit per hundred words."""
     df = raw_docs(spark, tables_dir).select("record_id", "dataset", "text")
     df = df.withColumn("pii_hits", gates.pii_hits()).withColumn("pii_density", gates.density(F.col("pii_hits")))
     return df.select("record_id", "dataset", "pii_hits", "pii_density", (F.col("pii_density") <= 0.01).alias("passed"))
 
 
 def gate_profanity_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-word blocklist hits per text and their density per word, against one per hundred words."""
     words = gates.load_blocklist(read_table(spark, tables_dir, "blocked_words"))
     df = raw_docs(spark, tables_dir).select("record_id", "dataset", "text")
     df = df.withColumn("prof_hits", gates.profanity_hits(words)).withColumn("prof_density", gates.density(F.col("prof_hits")))
@@ -168,6 +178,7 @@ def gate_profanity_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gate_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first failing content check (copyright, personal data, profanity), or both densities when all pass."""
     words = gates.load_blocklist(read_table(spark, tables_dir, "blocked_words"))
     df = gates.content_signals(raw_docs(spark, tables_dir), words)
     ok = F.col("content_reason").isNull()
@@ -179,19 +190,23 @@ def gate_content(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gate_required_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the url and license metadata keys hold non-empty values."""
     return gates.required_metadata(raw_docs(spark, tables_dir), ("url", "license")).select("record_id", "dataset", "passed", "reason")
 
 
 def gate_license(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each record's declared license is on the allow-list."""
     return gates.license_gate(raw_docs(spark, tables_dir)).select("record_id", "dataset", "license", "passed", "reason")
 
 
 def detect_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top language and its probability for every raw record, from a model fitted on the labelled samples."""
     model = fit_language(spark, tables_dir)
     return _detect(raw_docs(spark, tables_dir), model, key_cols=RECORD).select("record_id", "dataset", "language", "probability")
 
 
 def gate_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language verdicts of the prose sources under the lenient and the strict policy."""
     model = fit_language(spark, tables_dir)
     rows = raw_docs(spark, tables_dir).where(F.col("dataset").isin("web_crawl", "encyclopedia"))
     det = _detect(rows, model, key_cols=RECORD).cache()
@@ -208,6 +223,7 @@ def _medical_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lexicon_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lexicon hits per medical document and category, to explain the medical gate."""
     lexicon = lex_ops.load_lexicon(read_table(spark, tables_dir, "domain_terms"))
     return lex_ops.lexicon_scores(_medical_rows(spark, tables_dir), lexicon)
 
@@ -220,12 +236,14 @@ def _lexicon_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gate_domain_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The medical gate: lexicon hits, density and categories of each medical document."""
     return _lexicon_gate(spark, tables_dir).select(
         "record_id", "word_count", "total_medical_terms", "category_score", "medical_density", "passed", "reason"
     )
 
 
 def domain_density_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Medical documents by lexicon density bin, to tune the density threshold."""
     return reports.domain_density_histogram(_lexicon_gate(spark, tables_dir))
 
 
@@ -234,15 +252,18 @@ def _code_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def code_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indentation, punctuation and keyword ratios of each non-empty code document."""
     rows = _code_rows(spark, tables_dir).where(F.col("text").isNotNull() & (F.col("text") != ""))
     return code_ops.code_features(rows).select("record_id", "nonblank_lines", "indent_ratio", "punct_ratio", "keyword_ratio")
 
 
 def gate_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code gate: early rejections, then the weighted code score of each code document."""
     return code_ops.code_gate(_code_rows(spark, tables_dir)).select("record_id", "score", "passed", "reason")
 
 
 def gate_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record routed to its source's domain gate (lexicon, code score or language)."""
     inputs = gate_inputs(spark, tables_dir)
     return domain_gate(raw_docs(spark, tables_dir), DEFAULT_SOURCES, inputs)
 
@@ -250,14 +271,17 @@ def gate_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dedup and duplicates
 
 def dedup_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw row with its text hash and whether it is a later copy within its source."""
     return mark_duplicates(raw_docs(spark, tables_dir), scope=["dataset"]).select("record_id", "dataset", "text_sha256", "is_duplicate")
 
 
 def duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated raw texts per source with their copies and first and last arrival."""
     return _clusters(raw_docs(spark, tables_dir), scope=["dataset"])
 
 
 def hot_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten texts delivered most often across all sources, to find boilerplate."""
     return hot_texts(raw_docs(spark, tables_dir), top=10)
 
 
@@ -271,46 +295,56 @@ def _text_rule(spark, tables_dir, fn, out_col, where=None) -> DataFrame:
 
 
 def normalize_unicode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw text composed to NFC."""
     return _text_rule(spark, tables_dir, tx.normalize_unicode, "text_nfc")
 
 
 def collapse_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw text with whitespace runs collapsed to one space and trimmed."""
     return _text_rule(spark, tables_dir, tx.collapse_whitespace, "text_ws")
 
 
 def strip_control_chars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw text without ASCII controls other than tab, LF and CR."""
     return _text_rule(spark, tables_dir, tx.strip_control_chars, "text_clean")
 
 
 def fold_typography(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw text with curly quotes and long dashes folded to ASCII."""
     return _text_rule(spark, tables_dir, tx.fold_typography, "text_ascii")
 
 
 def space_punctuation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw text after the three punctuation-spacing rewrites."""
     return _text_rule(spark, tables_dir, tx.space_punctuation, "text_spaced")
 
 
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw text after the full prose normalization, in order."""
     return _text_rule(spark, tables_dir, tx.normalize_text, "text_norm")
 
 
 def clean_code_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each code text with unified line ends, no NUL and no trailing blank lines."""
     return _text_rule(spark, tables_dir, tx.clean_code_text, "text_code", where=F.col("dataset") == "code_repos")
 
 
 # ---------------------------------------------------------------- verdicts and curation
 
 def quality_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each subset-filtered record's first failed check and reason, in the ingest order."""
     inputs = gate_inputs(spark, tables_dir)
     return judge(raw_docs(spark, tables_dir), DEFAULT_SOURCES, inputs).select("record_id", "dataset", "failed_check", "reason")
 
 
 def quality_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The domain and every gate signal of each accepted record."""
     inputs = gate_inputs(spark, tables_dir)
     return with_metadata(judge(raw_docs(spark, tables_dir), DEFAULT_SOURCES, inputs)).select(*METADATA_COLUMNS)
 
 
 def quality_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per source, failed check and reason, to explain why documents were dropped."""
     inputs = gate_inputs(spark, tables_dir)
     raw = raw_docs(spark, tables_dir)
     judged = judge(raw, DEFAULT_SOURCES, inputs)
@@ -335,10 +369,12 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 def caps(sources) -> dict[str, float]:
+    """Output cap in MiB per source."""
     return {s.name: s.cap_mib for s in sources}
 
 
 def limit_by_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accepted records each source's size cap keeps, with their block of 1,000 rows."""
     inputs = gate_inputs(spark, tables_dir)
     judged = judge(raw_docs(spark, tables_dir), DEFAULT_SOURCES, inputs)
     curated = materialize(curated_rows(judged).drop("meta"), new_work_dir(spark, "curated"))
@@ -406,6 +442,7 @@ def curate_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted rows and output MiB per source of a fresh ingest run, read from the written files."""
     validate_sources(DEFAULT_SOURCES)
     inputs = gate_inputs(spark, tables_dir)
     out = new_work_dir(spark, "curate")
@@ -416,27 +453,33 @@ def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- corpus reports
 
 def pii_hits_by_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents, matches and rejected documents per source and personal-data pattern."""
     return reports.pii_hits_by_pattern(raw_docs(spark, tables_dir))
 
 
 def blocked_word_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences and documents per source and blocked word."""
     words = gates.load_blocklist(read_table(spark, tables_dir, "blocked_words"))
     return reports.blocked_word_hits(raw_docs(spark, tables_dir), words)
 
 
 def license_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct records per source and declared license, to set the allow-list."""
     return reports.license_mix(raw_docs(spark, tables_dir))
 
 
 def source_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, repeated deliveries, missing or blank texts and text sizes per source, before any gate."""
     return reports.source_length_stats(raw_docs(spark, tables_dir))
 
 
 def approx_distinct_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and an estimate of distinct texts per source, to size the dedup state."""
     return reports.approx_distinct_texts(raw_docs(spark, tables_dir))
 
 
 def language_mix_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First copies per source and detected language, with the mean probability."""
     model = fit_language(spark, tables_dir)
     firsts = mark_duplicates(raw_docs(spark, tables_dir), scope=["dataset"]).where(~F.col("is_duplicate"))
     return reports.language_mix(_detect(firsts, model, key_cols=RECORD))
