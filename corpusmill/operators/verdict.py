@@ -32,7 +32,7 @@ from corpusmill.operators.language import LanguageModel, score_texts
 class GateInputs:
     """Fixed lists and fitted models the gates need."""
 
-    blocklist: list[str]
+    blocklist: gates.Blocklist
     lexicon: dict[str, list[str]]
     language: LanguageModel | None
 

@@ -173,7 +173,7 @@ def gate_profanity_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-word blocklist hits per text and their density per word, against one per hundred words."""
     words = gates.load_blocklist(read_table(spark, tables_dir, "blocked_words"))
     df = raw_docs(spark, tables_dir).select("record_id", "dataset", "text")
-    df = df.withColumn("prof_hits", gates.profanity_hits(words)).withColumn("prof_density", gates.density(F.col("prof_hits")))
+    df = gates.with_profanity_hits(df, words).withColumn("prof_density", gates.density(F.col("prof_hits")))
     return df.select("record_id", "dataset", "prof_hits", "prof_density", (F.col("prof_density") <= 0.01).alias("passed"))
 
 

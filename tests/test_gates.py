@@ -201,3 +201,41 @@ def test_language_gate_policies(spark):
     strict = [r[0] for r in df.select(gates.language_verdict(F.col("language"), F.col("probability"), "en", "strict")).collect()]
     assert lenient == [None, None, None, "wrong_language", "unknown_language"]
     assert strict == [None, "wrong_language", "wrong_language", "wrong_language", "unknown_language"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_large_blocklist_joins_word_table(spark, scale, monkeypatch):
+    # Lower the pattern limit so the given blocklist takes the word-table path.
+    monkeypatch.setattr(gates, "MAX_BLOCKLIST", 3)
+    d = data_dir(scale)
+    rx = brute.blocklist_regex([r["word"] for r in brute.table(d, "blocked_words")])
+    want, hits, docs = Counter(), Counter(), Counter()
+    for r in brute.table(d, "raw_docs"):
+        found = rx.findall(r["text"] or "")
+        dens = len(found) / max(brute.words(r["text"]), 1)
+        want[(r["record_id"], len(found), round(dens, 12), dens <= 0.01)] += 1
+        for w, n in Counter(m.lower() for m in found).items():
+            hits[(r["dataset"], w)] += n
+            docs[(r["dataset"], w)] += 1
+    words = gates.load_blocklist(spark.read.parquet(f"{d}/blocked_words.parquet"))
+    assert words.plain is not None and words.words == ()
+    got = Counter((r.record_id, r.prof_hits, round(r.prof_density, 12), r.passed) for r in ig.gate_profanity_density(spark, d).collect())
+    assert got == want
+    got_words = {(r.dataset, r.word): (r.hits, r.docs) for r in ig.blocked_word_hits(spark, d).collect()}
+    assert got_words == {k: (hits[k], docs[k]) for k in hits}
+
+
+def test_large_blocklist_entries_with_non_word_characters(spark, monkeypatch):
+    monkeypatch.setattr(gates, "MAX_BLOCKLIST", 3)
+    entries = ["foo", "bar", "baz", "foo-bar", "x y", "Qux", "ÉTÉ"]
+    texts = [
+        "foo-bar foo bar", "FOO-BAR-baz", "x y foo", "x  y", None, "", "qux_foo qux", "été Été foo-barbaz",
+        "foo-bar foo bar",  # a repeated text
+    ]
+    table = spark.createDataFrame([(w,) for w in entries], "word string")
+    words = gates.load_blocklist(table)
+    assert words.words == ("foo-bar", "x y") and words.plain is not None
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    got = {r.id: r.prof_hits for r in gates.with_profanity_hits(df, words).collect()}
+    rx = brute.blocklist_regex(entries)
+    assert got == {i: len(rx.findall(t or "")) for i, t in enumerate(texts)}
