@@ -156,6 +156,20 @@ def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enc.select("source", "line_id", "tokens", "token_count")
 
 
+def tokenize_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids with the character span each token covers in the whitespace-collapsed text.
+
+    Spans let a reader map tokens back to text (for highlighting, alignment or
+    checking a tokenizer); a character split across tokens is covered by each
+    of them.
+    """
+    lines = export_lines(spark, tables_dir)
+    out = new_work_dir(spark, "tokenize_offsets")
+    merges = fit_tokenizers(spark, lines, out)
+    enc = encode_rows(snapshot_rows(lines), merges, with_offsets=True)
+    return enc.select("source", "line_id", "tokens", "offsets", "token_count")
+
+
 def corpus_digest(lines: DataFrame, spec: ExportSpec = DEFAULT_EXPORT, vocab_sizes: dict[str, int] = VOCAB_SIZES) -> DataFrame:
     """Per source: rows and an order-free digest of the training texts, plus a digest of the settings."""
     texts = train_texts(lines, spec)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from compare import data_dir
+from corpusmill.functions.text import collapse_whitespace
 from corpusmill.operators import bpe
 from corpusmill.plans import export as ex
 from corpusmill.session import new_work_dir
@@ -141,3 +142,36 @@ def test_offsets_equal_library(spark):
         collapsed = " ".join((texts[r.line_id] or "").split())
         want = libs[r.source].encode(collapsed).offsets
         assert [(o.start, o.end) for o in r.offsets] == [tuple(o) for o in want], r.line_id
+
+
+def test_tokenize_offsets_round_trip(spark):
+    """Decoded ids rebuild each collapsed text, and every span holds its token's bytes."""
+    d = data_dir("odd")
+    sym: dict[str, list[bytes]] = {}
+    for r in ex.train_bpe(spark, d).orderBy("source", "rank").collect():
+        syms = sym.setdefault(r.source, [v.encode() if isinstance(v, str) else v for v in bpe.base_vocab()])
+        joined = bytes.fromhex(r.left + r.right)
+        if joined not in syms:
+            syms.append(joined)
+    base = [v.encode() if isinstance(v, str) else v for v in bpe.base_vocab()]
+    texts = {
+        r.line_id: r.text
+        for r in ex.snapshot_rows(ex.export_lines(spark, d))
+        .select("line_id", collapse_whitespace(F.coalesce(F.col("text"), F.lit(""))).alias("text"))
+        .collect()
+    }
+    rows = ex.tokenize_offsets(spark, d).collect()
+    assert rows and {r.line_id for r in rows} == set(texts)
+    for r in rows:
+        text = texts[r.line_id]
+        syms = sym.get(r.source, base)
+        pieces = [syms[t] for t in r.tokens]
+        assert b"".join(pieces) == text.encode("utf-8")
+        assert r.token_count == len(r.tokens) == len(r.offsets)
+        if not pieces:
+            continue
+        assert r.offsets[0].start == 0 and r.offsets[-1].end == len(text)
+        for prev, cur in zip(r.offsets, r.offsets[1:]):
+            assert prev.start <= cur.start and prev.end <= cur.end and cur.start <= prev.end
+        for piece, o in zip(pieces, r.offsets):
+            assert piece in text[o.start:o.end].encode("utf-8")
