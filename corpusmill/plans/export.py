@@ -123,8 +123,8 @@ def fit_tokenizers(spark: SparkSession, lines: DataFrame, out_dir: str, spec: Ex
     for src, rows in sorted(per_source.items()):
         pairs = [(a, b) for _, a, b in sorted(rows)]
         vocab_json, merges_txt = bpe.model_files(pairs)
-        sinks.write_text_file(os.path.join(out_dir, "tokenizers", src, "vocab.json"), vocab_json)
-        sinks.write_text_file(os.path.join(out_dir, "tokenizers", src, "merges.txt"), merges_txt)
+        sinks.write_text_file(spark, os.path.join(out_dir, "tokenizers", src, "vocab.json"), vocab_json)
+        sinks.write_text_file(spark, os.path.join(out_dir, "tokenizers", src, "merges.txt"), merges_txt)
         prints.append((src, bpe.fingerprint(vocab_json, merges_txt), len(pairs)))
     spark.createDataFrame(prints, "source string, fingerprint string, merges int").coalesce(1).write.mode("overwrite").parquet(
         os.path.join(out_dir, "fingerprints")
@@ -378,7 +378,7 @@ def run_export(spark: SparkSession, lines: DataFrame, schedule: DataFrame, out_d
     sinks.write_json_document(mixtures.orderBy("phase", "source"), mix_dir)
     summary = reports.export_summary(encoded, lay.bucket_by_length(encoded), placed, len(spec.buckets))
     summary_rows = [r.asDict() for r in summary.orderBy("source").collect()]
-    sinks.write_text_file(os.path.join(out_dir, "summary.json"), json.dumps(summary_rows, indent=2))
+    sinks.write_text_file(spark, os.path.join(out_dir, "summary.json"), json.dumps(summary_rows, indent=2))
     return {**paths, "mixtures": mix_dir, "encoded": encoded_dir, "summary": summary_rows, "out_dir": out_dir}
 
 

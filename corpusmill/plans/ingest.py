@@ -31,6 +31,7 @@ from corpusmill.operators.language import LanguageModel, detect_language as _det
 from corpusmill.operators.ordering import limit_by_size as _limit
 from corpusmill.operators.verdict import METADATA_COLUMNS, GateInputs, domain_gate, judge, with_metadata
 from corpusmill.session import new_work_dir
+from corpusmill.sources import sinks
 from corpusmill.sources.tables import read_table
 
 # Columns that identify a raw record; repeated deliveries of a record are identical.
@@ -416,8 +417,7 @@ def run_curation(spark: SparkSession, raw: DataFrame, sources, inputs: GateInput
     rejected.unionByName(subset_dropped).write.mode("overwrite").parquet(os.path.join(out_dir, "rejected"))
     curated = curated_output(spark, corpus_dir)
     summary = [r.asDict() for r in reports.ingest_summary(curated).orderBy("dataset").collect()]
-    with open(os.path.join(out_dir, "summary.json").replace("file:", "", 1), "w", encoding="utf8") as fh:
-        json.dump({"run_id": run_id, "sources": summary}, fh, indent=2)
+    sinks.write_text_file(spark, os.path.join(out_dir, "summary.json"), json.dumps({"run_id": run_id, "sources": summary}, indent=2))
     return {"run_id": run_id, "out_dir": out_dir, "corpus": corpus_dir, "summary": summary}
 
 

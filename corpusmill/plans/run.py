@@ -24,6 +24,7 @@ from corpusmill.config import DEFAULT_EXPORT, DEFAULT_SOURCES, ExportSpec, Sourc
 from corpusmill.plans import export as ex
 from corpusmill.plans import ingest as ig
 from corpusmill.session import new_work_dir
+from corpusmill.sources import sinks
 from corpusmill.sources.tables import read_table
 
 REPORT_SCHEMA = (
@@ -138,10 +139,9 @@ def main(argv=None, spark: SparkSession | None = None) -> DataFrame:
     ap.add_argument("--out", default=None, help="output folder (default: a new folder under spark.checkpoint.dir)")
     standalone = spark is None
     args = ap.parse_args(argv)
-    with open(args.config, encoding="utf-8") as fh:
-        tables, sources, spec = parse_config(json.load(fh))
     if spark is None:
         spark = SparkSession.builder.appName("corpusmill").getOrCreate()
+    tables, sources, spec = parse_config(json.loads(sinks.read_text_file(spark, args.config)))
     out = args.out or new_work_dir(spark, "run")
     report = run_all(spark, tables, out, sources, spec)
     if standalone:
@@ -154,9 +154,8 @@ def main(argv=None, spark: SparkSession | None = None) -> DataFrame:
 def entry_point_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the command-line entry with a configuration naming the four standard sources."""
     work = new_work_dir(spark, "cli")
-    config = os.path.join(work, "run.json").replace("file:", "", 1)
-    with open(config, "w", encoding="utf-8") as fh:
-        json.dump({"tables": tables_dir, "sources": [s.name for s in DEFAULT_SOURCES]}, fh)
+    config = os.path.join(work, "run.json")
+    sinks.write_text_file(spark, config, json.dumps({"tables": tables_dir, "sources": [s.name for s in DEFAULT_SOURCES]}))
     return main(["--config", config, "--out", os.path.join(work, "out")], spark)
 
 

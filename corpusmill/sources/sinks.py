@@ -91,8 +91,48 @@ def write_json_document(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").json(path)
 
 
-def write_text_file(path: str, text: str) -> None:
-    path = path.replace("file:", "", 1)
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "w", encoding="utf-8") as fh:
-        fh.write(text)
+def _on_local_disk(path: str) -> bool:
+    """A plain path with no scheme: the driver can use ordinary file calls."""
+    return "://" not in path and not path.startswith("file:")
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    sc = spark.sparkContext
+    target = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(sc._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on local disk or any Hadoop file system."""
+    if _on_local_disk(path):
+        return os.path.exists(path)
+    target, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(target))
+
+
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small UTF-8 file (a model file, a summary) at ``path``.
+
+    Paths with a scheme (``hdfs://``, ``s3a://``, ``file:``), such as folders
+    under a shared ``spark.checkpoint.dir``, are written through the Hadoop
+    file system the session is configured with.
+    """
+    if _on_local_disk(path):
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(text)
+        return
+    target, fs = _hadoop_path(spark, path)
+    stream = fs.create(target, True)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+
+
+def read_text_file(spark: SparkSession, path: str) -> str:
+    """The whole UTF-8 content of one small file, from local disk or any Hadoop file system."""
+    if _on_local_disk(path):
+        with open(path, encoding="utf-8") as fh:
+            return fh.read()
+    return spark.read.text(path, wholetext=True).first()[0]

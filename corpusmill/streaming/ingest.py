@@ -26,16 +26,14 @@ from corpusmill.config import DEFAULT_EXPORT, validate_sources
 from corpusmill.operators.ordering import limit_by_size
 from corpusmill.operators.verdict import GateInputs, judge
 from corpusmill.plans.ingest import CURATED_SCHEMA, _meta_struct, caps, curated_rows, materialize
+from corpusmill.sources.sinks import path_exists
 from corpusmill.sources.tables import RAW_DOCS
 
 
 def _prior(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame | None:
-    if not os.path.isdir(path.replace("file:", "", 1)):
-        return None
-    try:
-        df = spark.read.schema(schema + ", batch bigint").parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return None
+    df = spark.read.schema(schema + ", batch bigint").parquet(path)
     return df.where(F.col("batch") < batch_id).drop("batch")
 
 

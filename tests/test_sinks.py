@@ -72,3 +72,20 @@ def test_shards_index_and_manifest(spark, sf001):
             assert m.file_sha256 == hashlib.sha256(fh.read()).hexdigest()
         assert m.num_records == pq.read_metadata(local(m.file)).num_rows
         assert m.shard_id == f"shard_b{m.bucket}_s{re.search(r'shard=(\d+)/', m.file).group(1)}" and m.seed == 42
+
+
+def test_small_files_through_the_hadoop_file_system(spark):
+    """A path with a scheme is written and read through Hadoop; a plain path with file calls."""
+    work = local(new_work_dir(spark, "small-files"))
+    text = "{\"a\": \"é ✓\"}\nsecond line\n"
+    uri = "file://" + os.path.join(work, "nested", "model.json")
+    sinks.write_text_file(spark, uri, text)
+    with open(os.path.join(work, "nested", "model.json"), encoding="utf-8") as fh:
+        assert fh.read() == text
+    assert sinks.read_text_file(spark, uri) == text
+    plain = os.path.join(work, "plain", "summary.json")
+    sinks.write_text_file(spark, plain, text)
+    assert sinks.read_text_file(spark, plain) == text
+    assert sinks.path_exists(spark, uri) and sinks.path_exists(spark, plain)
+    assert not sinks.path_exists(spark, "file://" + os.path.join(work, "absent"))
+    assert not sinks.path_exists(spark, os.path.join(work, "absent"))
