@@ -138,8 +138,9 @@ def _pack_in_lanes(df: DataFrame, shard_bytes: int, bytes_per_token: int, lane_r
     counts = local.groupBy(*keys).agg((F.max("shard") + 1).alias("_n"))
     before = Window.partitionBy("source", "bucket").orderBy("_lane").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    # One row per (source, bucket, lane): bounded by rows / lane_rows.
-    placed = local.join(F.broadcast(offsets), keys)
+    # One row per (source, bucket, lane), which grows with rows / lane_rows: the join
+    # strategy is left to the planner, which broadcasts it only when it is measured small.
+    placed = local.join(offsets, keys)
     return placed.select("source", "bucket", "doc_id", (F.col("shard") + F.col("_offset")).cast("int").alias("shard"))
 
 

@@ -1,14 +1,18 @@
 """Domain-lexicon scoring for the medical gate.
 
-The lexicon is a fixed, small list (category, term); it is read once on the
-driver with a size check and compiled into one count per distinct term, so
-scoring is a single narrow projection with no join and no shuffle.  A term
-counts once for each distinct category that lists it.
+The lexicon is a list of (category, term).  Up to ``MAX_TERMS`` entries it is
+read once on the driver and compiled into one count per distinct term, so
+scoring is a single narrow projection with no join and no shuffle.  A longer
+lexicon keeps its single-word terms as a table that is joined to the word
+runs of each distinct cleaned text; only its phrase terms are collected, and
+they must fit the limit.  A term counts once for each distinct category that
+lists it.
 """
 
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,25 +24,45 @@ MAX_TERMS = 2000
 _EDGE = "[A-Za-z0-9_]"
 
 
-def load_lexicon(terms: DataFrame) -> dict[str, list[str]]:
-    """category -> sorted distinct lower-cased terms (size-checked)."""
-    rows = (
+@dataclass(frozen=True)
+class LexiconTable:
+    """A lexicon too long to compile: single-word terms as a (category, term) table, phrases collected."""
+
+    single: DataFrame
+    phrases: dict[str, list[str]]
+    categories: tuple[str, ...] = ()
+
+
+def _entries(terms: DataFrame) -> DataFrame:
+    return (
         terms.select(F.col("category"), F.lower(F.col("term")).alias("term"))
         .where(F.col("category").isNotNull() & F.col("term").isNotNull() & (F.col("term") != ""))
         .distinct()
-        .limit(MAX_TERMS + 1)
-        .collect()
     )
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"lexicon larger than {MAX_TERMS} entries")
-    if not rows:
-        raise ValueError("the domain lexicon is empty")
+
+
+def _grouped(rows) -> dict[str, list[str]]:
     out: dict[str, list[str]] = {}
     for r in rows:
         out.setdefault(r.category, []).append(r.term)
     return {c: sorted(ts) for c, ts in sorted(out.items())}
 
 
+def load_lexicon(terms: DataFrame) -> dict[str, list[str]] | LexiconTable:
+    """category -> sorted distinct lower-cased terms; a ``LexiconTable`` beyond ``MAX_TERMS`` entries."""
+    entries = _entries(terms)
+    rows = entries.limit(MAX_TERMS + 1).collect()
+    if not rows:
+        raise ValueError("the domain lexicon is empty")
+    if len(rows) <= MAX_TERMS:
+        return _grouped(rows)
+    single = F.col("term").rlike("^[a-z0-9]+$")
+    phrases = entries.where(~single).limit(MAX_TERMS + 1).collect()
+    if len(phrases) > MAX_TERMS:
+        raise ValueError(f"more than {MAX_TERMS} lexicon entries are phrases")
+    return LexiconTable(single=entries.where(single), phrases=_grouped(phrases))
+
+
 def cleaned_text(text_col: str = "text") -> Column:
     """Lower-case, then every character other than ASCII letters, digits, whitespace and '-' becomes a space."""
     t = F.lower(F.coalesce(F.col(text_col), F.lit("")))
@@ -63,6 +87,8 @@ def lexicon_signals(df: DataFrame, lexicon: dict[str, list[str]], text_col: str
     if applies is not None:
         cleaned = F.when(applies, cleaned)
     out = df.withColumn("_clean", cleaned)
+    if isinstance(lexicon, LexiconTable):
+        return _signals_from_table(out, lexicon)
     single = sorted({t for ts in lexicon.values() for t in ts if re.fullmatch("[a-z0-9]+", t)})
     multi = sorted({t for ts in lexicon.values() for t in ts} - set(single))
     term_map = F.create_map(*[x for t in single for x in (F.lit(t), F.lit(True))]) if single else None
@@ -84,6 +110,12 @@ def lexicon_signals(df: DataFrame, lexicon: dict[str, list[str]], text_col: str
                 hits = hits + F.col(multi_cols[t])
         cats.append(F.struct(F.lit(cat).alias("category"), hits.alias("hits")))
     out = out.withColumn("category_hits", F.when(F.col("_clean").isNotNull(), F.array(*cats)))
+    drop = ["_clean", *multi_cols.values()] + (["_hits"] if term_map is not None else [])
+    return _totals(out).drop(*drop)
+
+
+def _totals(out: DataFrame) -> DataFrame:
+    """Word count, total hits, categories hit and density from ``_clean`` and ``category_hits``."""
     out = out.withColumn("word_count", F.regexp_count(F.col("_clean"), F.lit(f"[^{WS}]+")).cast("bigint"))
     out = out.withColumn("total_medical_terms", F.aggregate("category_hits", F.lit(0).cast("bigint"), lambda a, x: a + x["hits"]))
     out = out.withColumn("category_score", F.size(F.filter("category_hits", lambda x: x["hits"] > 0)).cast("bigint"))
@@ -91,8 +123,41 @@ def lexicon_signals(df: DataFrame, lexicon: dict[str, list[str]], text_col: str
         "medical_density",
         F.when(F.col("word_count") > 0, F.col("total_medical_terms").cast("double") / F.col("word_count").cast("double")),
     )
-    drop = ["_clean", *multi_cols.values()] + (["_hits"] if term_map is not None else [])
-    return out.drop(*drop)
+    return out
+
+
+def _signals_from_table(out: DataFrame, lexicon: LexiconTable) -> DataFrame:
+    """Per-category hits of a large lexicon; ``category_hits`` lists only the categories hit.
+
+    Hits depend only on the cleaned text, so they are computed once per
+    distinct cleaned text (an aggregation by its hash that combines
+    map-side, so a text repeated by a third of the rows is not funnelled
+    through one task) and joined back by that hash.
+    """
+    key = "_lex_key"
+    out = out.withColumn(key, F.sha2(F.col("_clean"), 256))
+    texts = out.where(F.col(key).isNotNull()).groupBy(key).agg(F.first("_clean").alias("_t"))
+    runs = texts.select(key, explode_values(F.regexp_extract_all(F.col("_t"), F.lit("[a-z0-9]+"), 0)).alias("term"))
+    runs = runs.where(F.col("term").isNotNull()).groupBy(key, "term").agg(F.count(F.lit(1)).alias("hits"))
+    per_cat = runs.join(lexicon.single, "term", "inner").select(key, "category", "hits")
+    phrase_hits = [
+        F.struct(F.lit(cat).alias("category"), sum(
+            (F.regexp_count(F.col("_t"), F.lit(term_pattern(t))).cast("bigint") for t in ts), F.lit(0).cast("bigint")
+        ).alias("hits"))
+        for cat, ts in lexicon.phrases.items()
+    ]
+    if phrase_hits:
+        phrases = texts.select(key, explode_values(F.array(*phrase_hits)).alias("c")).select(key, "c.category", "c.hits")
+        per_cat = per_cat.unionByName(phrases)
+    per_cat = per_cat.groupBy(key, "category").agg(F.sum("hits").cast("bigint").alias("hits")).where(F.col("hits") > 0)
+    per_text = per_cat.groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct("category", "hits"))).alias("_cats")
+    )
+    out = out.join(per_text, key, "left").withColumn(
+        "category_hits",
+        F.when(F.col("_clean").isNotNull(), F.coalesce(F.col("_cats"), F.array().cast("array<struct<category:string,hits:bigint>>"))),
+    )
+    return _totals(out).drop(key, "_cats", "_clean")
 
 
 def domain_lexicon_verdict(min_hits: int = 3, min_density: float = 0.05, min_categories: int = 2) -> Column:

@@ -33,7 +33,7 @@ class GateInputs:
     """Fixed lists and fitted models the gates need."""
 
     blocklist: gates.Blocklist
-    lexicon: dict[str, list[str]]
+    lexicon: dict[str, list[str]] | lex_ops.LexiconTable
     language: LanguageModel | None
 
 

@@ -239,3 +239,48 @@ def test_large_blocklist_entries_with_non_word_characters(spark, monkeypatch):
     got = {r.id: r.prof_hits for r in gates.with_profanity_hits(df, words).collect()}
     rx = brute.blocklist_regex(entries)
     assert got == {i: len(rx.findall(t or "")) for i, t in enumerate(texts)}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_large_lexicon_joins_term_table(spark, scale, monkeypatch):
+    from corpusmill.operators import lexicon
+
+    # Lower the compile limit so the given lexicon takes the term-table path.
+    monkeypatch.setattr(lexicon, "MAX_TERMS", 10)
+    table = spark.read.parquet(f"{data_dir(scale)}/domain_terms.parquet")
+    assert isinstance(lexicon.load_lexicon(table), lexicon.LexiconTable)
+    test_lexicon_scores_and_gate(spark, scale)
+
+
+def test_large_lexicon_term_rules(spark):
+    from corpusmill.operators import lexicon
+
+    lex = lexicon.LexiconTable(
+        single=spark.createDataFrame([("a", "analysis"), ("b", "analysis")], "category string, term string"),
+        phrases={"a": ["blood pressure", "meta-analysis"]},
+    )
+    # Made-up sentences for the test; the second repeats the first, the third has no hit.
+    df = spark.createDataFrame(
+        [
+            (1, "A meta-analysis of Blood  pressure and blood pressure; analysis_x analysis."),
+            (2, "A meta-analysis of Blood  pressure and blood pressure; analysis_x analysis."),
+            (3, "Nothing here."),
+            (4, None),
+        ],
+        "record_id long, text string",
+    )
+    got = Counter((r.record_id, r.category, r.hits) for r in lexicon.lexicon_scores(df, lex).collect())
+    assert got == Counter({(1, "a", 5): 1, (1, "b", 3): 1, (2, "a", 5): 1, (2, "b", 3): 1})
+    sig = {r.record_id: (r.word_count, r.total_medical_terms, r.category_score) for r in lexicon.lexicon_signals(df, lex).collect()}
+    assert sig == {1: (11, 8, 2), 2: (11, 8, 2), 3: (2, 0, 0), 4: (0, 0, 0)}
+
+
+def test_verdict_same_with_large_list_paths(spark, monkeypatch):
+    from corpusmill.operators import lexicon
+
+    d = data_dir("odd")
+    want = Counter(tuple(r) for r in ig.quality_verdict(spark, d).collect())
+    monkeypatch.setattr(gates, "MAX_BLOCKLIST", 3)
+    monkeypatch.setattr(lexicon, "MAX_TERMS", 10)
+    got = Counter(tuple(r) for r in ig.quality_verdict(spark, d).collect())
+    assert got == want
