@@ -56,7 +56,15 @@ def judge(raw: DataFrame, sources, inputs: GateInputs, prior_seen: DataFrame | N
     rows = gates.filter_subset(raw, sources)
     rows = mark_duplicates(rows, scope=["dataset"], text_col="text", order_col="record_id")
     if prior_seen is not None:
-        seen = prior_seen.select("dataset", "text_sha256").distinct().withColumn("_seen", F.lit(True))
+        # Only the seen texts this increment holds matter: the semi-join keeps the shuffle
+        # and the distinct proportional to the increment, not to everything seen so far.
+        mine = rows.select("dataset", "text_sha256").distinct()
+        seen = (
+            prior_seen.select("dataset", "text_sha256")
+            .join(mine, ["dataset", "text_sha256"], "left_semi")
+            .distinct()
+            .withColumn("_seen", F.lit(True))
+        )
         rows = rows.join(seen, ["dataset", "text_sha256"], "left").withColumn(
             "is_duplicate", F.col("is_duplicate") | F.coalesce(F.col("_seen"), F.lit(False))
         ).drop("_seen")
