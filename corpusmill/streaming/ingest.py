@@ -49,7 +49,10 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str, sources, inputs
     verdict_dir = os.path.join(out_dir, "state", "verdicts", batch_dir)
     judge(batch, sources, inputs, prior_seen=prior_seen).drop("meta").write.mode("overwrite").parquet(verdict_dir)
     judged = spark.read.parquet(verdict_dir)
-    judged.select("dataset", "text_sha256").distinct().write.mode("overwrite").parquet(os.path.join(seen_dir, batch_dir))
+    # Rows not labelled duplicates are the first copies of texts no earlier batch held, one per
+    # (dataset, hash): the seen table gains one row per new text and needs no distinct.
+    firsts = judged.where(F.col("failed_check") != "duplicates").select("dataset", "text_sha256")
+    firsts.write.mode("overwrite").parquet(os.path.join(seen_dir, batch_dir))
     curated = materialize(curated_rows(judged), os.path.join(out_dir, "state", "curated", batch_dir))
     prior_rows = None
     if prior_blocks is not None:
