@@ -44,3 +44,26 @@ def test_quality_funnel_counts_every_row(spark, sf001):
     for r in funnel:
         got[r.dataset] += r.rows
     assert got == raw
+
+
+def test_verdict_treats_texts_seen_earlier_as_duplicates(spark, sf001):
+    """Copies of a text listed as seen in an earlier increment are all duplicates; other first copies are unchanged."""
+    from pyspark.sql import functions as F
+
+    from corpusmill.operators.verdict import judge
+
+    inputs = ig.gate_inputs(spark, sf001)
+    raw = ig.raw_docs(spark, sf001)
+    alone = judge(raw, DEFAULT_SOURCES, inputs).select("record_id", "dataset", "text_sha256", "failed_check").cache()
+    firsts = [r for r in alone.where(F.col("failed_check") != "duplicates").orderBy("record_id").collect()]
+    # Every third first copy counts as seen before; the seen list repeats keys and names an absent one.
+    seen_rows = [(r.dataset, r.text_sha256) for r in firsts[::3]]
+    seen = spark.createDataFrame(seen_rows + seen_rows[:5] + [("web_crawl", "0" * 64)], "dataset string, text_sha256 string")
+    got = judge(raw, DEFAULT_SOURCES, inputs, prior_seen=seen).select("record_id", "dataset", "text_sha256", "failed_check")
+    marked = set(seen_rows)
+    want = Counter(
+        (r.record_id, r.dataset, "duplicates" if (r.dataset, r.text_sha256) in marked else r.failed_check)
+        for r in alone.collect()
+    )
+    assert Counter((r.record_id, r.dataset, r.failed_check) for r in got.collect()) == want
+    alone.unpersist()
