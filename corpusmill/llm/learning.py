@@ -31,9 +31,17 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def temperature(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The divisor of class scores under which their probabilities fit held-out labels best."""
-    tried = np.exp(np.linspace(-3, 3, 121))
+    """The divisor of class scores under which their probabilities fit held-out labels best.
+
+    One label in ``n + 2`` is taken to be wrong, so that scores which happen to
+    part the held-out classes completely don't turn into certainties.
+    """
     if not len(labels):
         return 1.0
-    losses = [-np.log(softmax(scores / t)[np.arange(len(labels)), labels] + 1e-12).mean() for t in tried]
-    return float(tried[int(np.argmin(losses))])
+    doubt = 1 / (len(labels) + 2)
+
+    def loss(t: float) -> float:
+        logs = np.log(softmax(scores / t) + 1e-300)
+        return -((1 - doubt) * logs[np.arange(len(labels)), labels] + doubt * logs.mean(axis=1)).mean()
+
+    return float(min(np.exp(np.linspace(-3, 3, 121)), key=loss))
