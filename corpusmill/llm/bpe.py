@@ -28,10 +28,9 @@ from pyspark.sql import DataFrame
 
 from corpusmill.llm.common import with_text_columns
 
-KEPT = 1_000_000  # words and arcs remembered by a task before it starts to fill its tables anew
+KEPT = 600_000  # pieces, words and arcs remembered by a task before it starts to fill its tables anew
 START = 1 << 31  # stands before the first token of a word
-SHORT = (4, 3, 2, 1)
-WHITE_SPACE = regex.compile(r"[\t-\r\x20\x85\xa0  -     　]+")
+SPAN = 6  # symbols by which matching tokens are looked up together
 
 
 def _byte_symbols() -> list[str]:
@@ -88,18 +87,47 @@ class _Arcs(dict):
         return there
 
 
-class _Words(dict):
-    """Encoded words by their text, worked out when they are first asked for."""
+class _Matches(dict):
+    """Tokens that a piece of a word starts with, longest first; ``end`` is what follows the piece."""
+
+    def __init__(self, tokenizer: Tokenizer, end: str):
+        self.tokenizer, self.end = tokenizer, end
+
+    def __missing__(self, piece: str) -> list[tuple[int | None, int]]:
+        vocab = self.tokenizer.vocab
+        found = [(None, length) for length in sorted(self.tokenizer.longer.get(piece, ()), reverse=True)]
+        if piece + self.end in vocab:
+            found.append((vocab[piece + self.end], len(piece)))
+        found += [(vocab[piece[:n]], n) for n in range(len(piece) - 1, 0, -1) if piece[:n] in vocab]
+        if len(self) >= KEPT:
+            self.clear()
+        self[piece] = found
+        return found
+
+
+class _Encoded(dict):
+    """Encoded pieces of text by the piece, worked out when they are first asked for; words end at white space."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        self.words: dict[str, bytes] = {}
 
-    def __missing__(self, word: str) -> bytes:
-        coded = array("I", self.tokenizer.encode_word(word)).tobytes()
+    def __missing__(self, piece: str) -> bytes:
         if len(self) >= KEPT:
             self.clear()
-        if len(word) < 64:
-            self[word] = coded
+        coded = b"".join(map(self._word, self.tokenizer.word.findall(piece)))
+        if len(piece) < 64:
+            self[piece] = coded
+        return coded
+
+    def _word(self, word: str) -> bytes:
+        coded = self.words.get(word)
+        if coded is None:
+            coded = array("I", self.tokenizer.encode_word(word)).tobytes()
+            if len(self.words) >= KEPT:
+                self.words.clear()
+            if len(word) < 64:
+                self.words[word] = coded
         return coded
 
 
@@ -117,26 +145,28 @@ class Tokenizer:
         self.word = regex.compile(split)
         self.marks = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.symbols = _byte_symbols()
-        self.lengths: dict[str, tuple[int, ...]] = {}  # of tokens inside words, by their first four symbols, longest first
-        for token in sorted((t for t in self.vocab if not self.end or not t.endswith(self.end)), key=len, reverse=True):
-            if len(token) > 4 and len(token) not in self.lengths.get(token[:4], ()):
-                self.lengths[token[:4]] = (*self.lengths.get(token[:4], ()), len(token))
-        self.lengths = {start: (*lengths, *SHORT) for start, lengths in self.lengths.items()}
-        self.known = _Words(self)
+        self.inside, self.last = _Matches(self, ""), _Matches(self, self.end)
+        self.longer: dict[str, set[int]] = {}  # lengths of tokens that are longer than a span, by their start
+        for token in self.vocab:
+            length = len(token) - len(self.end) * token.endswith(self.end)
+            if length > SPAN:
+                self.longer.setdefault(token[:SPAN], set()).add(length)
+        self.known = _Encoded(self)
 
     def encode_word(self, word: str) -> list[int]:
         """Labels of the one path through the automaton that spells the word, longer arcs tried first."""
         spelled = "".join(map(self.symbols.__getitem__, word.encode()))
-        get, arcs, end = self.vocab.get, self.automaton.arcs, self.end
+        get, arcs, end, inside, last = self.vocab.get, self.automaton.arcs, self.end, self.inside, self.last
         path: list[tuple[int, int]] = []  # tokens taken and where they start
         start, before, blind = 0, START, set()
         while start < len(spelled):
             rest = len(spelled) - start
-            for length in (rest, *self.lengths.get(spelled[start:start + 4], SHORT)):
-                if length > rest:
-                    continue
-                token = get(spelled[start:start + length] if length < rest else spelled[start:] + end)
-                if token is not None and arcs[before << 32 | token] and (token, start + length) not in blind:
+            for token, length in inside[spelled[start:start + SPAN]] if rest > SPAN else last[spelled[start:]]:
+                if token is None:  # a token longer than the span begins here, if the word goes on like it
+                    token = get(spelled[start:start + length] if length < rest else spelled[start:] + end) if length <= rest else None
+                    if token is None:
+                        continue
+                if arcs[before << 32 | token] and (not blind or (token, start + length) not in blind):
                     path.append((token, start))
                     start, before = start + length, token
                     break
@@ -150,8 +180,8 @@ class Tokenizer:
 
     def _plain(self, text: str) -> bytes:
         """Ids, as little-endian 32-bit integers, of a text without special tokens."""
-        text = WHITE_SPACE.sub(" ", unicodedata.normalize("NFC", text)).replace("Σ", "σ").lower()
-        return b"".join(map(self.known.__getitem__, self.word.findall(text)))
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        return b"".join(map(self.known.__getitem__, text.replace("\n", " ").split(" ")))
 
     def encode(self, text: str) -> array:
         """Token ids of a whole text; strings of special tokens in it become those tokens."""
