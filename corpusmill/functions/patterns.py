@@ -14,6 +14,10 @@ WS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
 
+# The same characters as a plain string, for ``btrim``.
+BLANKS = "".join(map(chr, (
+    *range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
+
 # Line breaks as Python's ``str.splitlines`` defines them (CRLF counts once).
 LINE_BREAK = r"\r\n|[\n\x0B\x0C\r\x1C\x1D\x1E\x85\x{2028}\x{2029}]"
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from corpusmill.functions.patterns import CONTROL_CHARS, WS
+from corpusmill.functions.patterns import BLANKS, CONTROL_CHARS, WS
 
 
 def _c(col) -> Column:
@@ -92,7 +92,8 @@ def space_punctuation(col, after: bool = True, before_open: bool = True, before_
     if after:
         c = F.regexp_replace(c, f"([,.!?;:])([^{WS})\\]}}])", "$1 $2")
     if before_open:
-        c = F.regexp_replace(c, f"[{WS}]+([(\\[{{])", "$1")
+        # A match starts at the beginning of a run only and never gives back, so long runs are passed once.
+        c = F.regexp_replace(c, f"(?<![{WS}])[{WS}]++([(\\[{{])", "$1")
     if before_close:
         c = F.regexp_replace(c, f"([^{WS}(\\[{{])([,.!?;:)\\]}}])", "$1 $2")
     return c
@@ -136,4 +137,6 @@ def clean_code_text(col) -> Column:
     """
     c = F.regexp_replace(_c(col), "\\r\\n?", "\n")
     c = F.regexp_replace(c, "\\x00", "")
-    return F.regexp_replace(c, f"(?:\\A|\\n)[{WS}]*\\z", "")
+    kept = F.rtrim(c, F.lit(BLANKS))
+    tail = F.substring(c, F.char_length(kept) + 1, F.char_length(c))
+    return F.when(kept == "", "").otherwise(F.concat(kept, F.substring_index(tail, "\n", 1)))

@@ -11,7 +11,6 @@ shard files, index files, checksums, manifest and mixture plan.
 from __future__ import annotations
 
 import json
-import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +27,6 @@ from corpusmill.sources.tables import read_table
 VOCAB_SIZES = {s.name: s.vocab_size for s in DEFAULT_SOURCES}
 SOURCE_NAMES = tuple(s.name for s in DEFAULT_SOURCES)
 
-log = logging.getLogger(__name__)
-
 
 def export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of the curated JSONL files with their declared schema checked."""
@@ -43,21 +40,9 @@ def scan_jsonl_tolerant(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jsonl.scan_tolerant(export_lines(spark, tables_dir))
 
 
-STRICT_SCHEMA = "line_id bigint, file_name string, text string, has_meta boolean"
-
-
 def scan_jsonl_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the strict scan to completion.  A malformed line fails the scan with an error naming
-    the file and line; the job then reports that error and returns no rows."""
-    out = new_work_dir(spark, "strict_scan")
-    try:
-        jsonl.scan_strict(export_lines(spark, tables_dir)).write.mode("overwrite").parquet(out)
-    except Exception as err:
-        if jsonl.MALFORMED not in str(err):
-            raise
-        first = next((ln for ln in str(err).splitlines() if jsonl.MALFORMED in ln), str(err))
-        log.error("strict scan failed: %s", first.strip())
-        return spark.createDataFrame([], STRICT_SCHEMA)
+    """Every curated data file read strictly: all its rows, or one row naming its first malformed line."""
+    return jsonl.scan_strict_by_file(export_lines(spark, tables_dir))
     return spark.read.schema(STRICT_SCHEMA).parquet(out)
 
 
@@ -73,8 +58,10 @@ def snapshot_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_rows(lines: DataFrame, sources=SOURCE_NAMES) -> DataFrame:
     """(source, line_id, text, meta_json) of the tolerant scan of each source's latest file."""
-    latest = jsonl.latest_files(lines, sources)
-    return jsonl.scan_tolerant(lines).join(F.broadcast(latest), "file_name", "inner").select("source", "line_id", "text", "meta_json")
+    # One row per source; older files are left out before their lines are parsed.
+    latest = F.broadcast(jsonl.latest_files(lines, sources))
+    newest = lines.join(latest, "file_name", "left_semi")
+    return jsonl.scan_tolerant(newest).join(latest, "file_name", "inner").select("source", "line_id", "text", "meta_json")
 
 
 def split_rows(lines: DataFrame, spec: ExportSpec = DEFAULT_EXPORT, sources=SOURCE_NAMES) -> DataFrame:
@@ -92,9 +79,9 @@ def split_train_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- tokenizer
 
-def train_texts(lines: DataFrame, spec: ExportSpec = DEFAULT_EXPORT) -> DataFrame:
+def train_texts(lines: DataFrame, spec: ExportSpec = DEFAULT_EXPORT, sources=SOURCE_NAMES) -> DataFrame:
     """Texts of each source's training split."""
-    return split_rows(lines, spec).where(F.col("split") == "train").select("source", "text")
+    return split_rows(lines, spec, sources).where(F.col("split") == "train").select("source", "text")
 
 
 def pretoken_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,8 +96,8 @@ def bpe_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_tokenizers(spark: SparkSession, lines: DataFrame, out_dir: str, spec: ExportSpec = DEFAULT_EXPORT,
                    vocab_sizes: dict[str, int] = VOCAB_SIZES) -> DataFrame:
-    """Train per source, save merges as a table and each model in the two-file form with its fingerprint."""
-    counts = bpe.pretoken_counts(train_texts(lines, spec))
+    """Train each source named in ``vocab_sizes``, save merges as a table and each model in the two-file form with its fingerprint."""
+    counts = bpe.pretoken_counts(train_texts(lines, spec, tuple(vocab_sizes)))
     merges = bpe.train_bpe(counts, vocab_sizes, spec.min_pair_freq)
     table = os.path.join(out_dir, "merges")
     merges.write.mode("overwrite").parquet(table)
@@ -332,7 +319,7 @@ def curriculum_mixtures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each schedule row with its source's shard files and records; the plan is written as JSON."""
     mix = reports.curriculum_mixtures(read_table(spark, tables_dir, "mix_schedule"), read_table(spark, tables_dir, "shard_manifest"))
     out = new_work_dir(spark, "mixtures")
-    sinks.write_json_document(mix.orderBy("phase", "source"), out)
+    sinks.write_mixture_plan(mix, out)
     return mix
 
 
@@ -375,7 +362,7 @@ def run_export(spark: SparkSession, lines: DataFrame, schedule: DataFrame, out_d
     manifest = spark.read.schema(MANIFEST_SCHEMA).json(paths["manifest"])
     mixtures = reports.curriculum_mixtures(schedule, manifest)
     mix_dir = os.path.join(out_dir, "mixtures")
-    sinks.write_json_document(mixtures.orderBy("phase", "source"), mix_dir)
+    sinks.write_mixture_plan(mixtures, mix_dir)
     summary = reports.export_summary(encoded, lay.bucket_by_length(encoded), placed, len(spec.buckets))
     summary_rows = [r.asDict() for r in summary.orderBy("source").collect()]
     sinks.write_text_file(spark, os.path.join(out_dir, "summary.json"), json.dumps(summary_rows, indent=2))

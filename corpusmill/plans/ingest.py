@@ -32,6 +32,7 @@ from corpusmill.operators.ordering import limit_by_size as _limit
 from corpusmill.operators.verdict import METADATA_COLUMNS, GateInputs, domain_gate, judge, with_metadata
 from corpusmill.session import new_work_dir
 from corpusmill.sources import sinks
+from corpusmill.sources.jsonl import LONG_STRINGS
 from corpusmill.sources.tables import read_table
 
 # Columns that identify a raw record; repeated deliveries of a record are identical.
@@ -122,8 +123,8 @@ def write_jsonl(df: DataFrame, out_dir: str, run_id: str, partition_col: str = "
 
 
 def read_jsonl(spark: SparkSession, out_dir: str, schema: T.StructType = CURATED_SCHEMA) -> DataFrame:
-    """Curated JSONL files read back with the curated-record schema."""
-    return spark.read.schema(schema).json(out_dir)
+    """Curated JSONL files read back with the curated-record schema, texts of any length; an unreadable line is an error."""
+    return spark.read.schema(schema).options(mode="FAILFAST", **LONG_STRINGS).json(out_dir)
 
 
 def sink_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:

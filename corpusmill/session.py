@@ -65,12 +65,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared checkpoint folder for one run of a job."""
+    """The path of a new, unique folder under the shared checkpoint folder for one run of a job; writers create it."""
     root = checkpoint_root(spark)
-    path = os.path.join(root, "corpusmill", name, uuid.uuid4().hex[:12])
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return os.path.join(root, "corpusmill", name, uuid.uuid4().hex[:12])
 
 
 _SHIPPED: set[str] = set()

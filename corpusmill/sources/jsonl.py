@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusmill.functions.patterns import WS
+from corpusmill.functions.patterns import BLANKS
 
 SOURCE_NAMES = ("med_abstracts", "web_crawl", "code_repos", "encyclopedia")
 
@@ -19,17 +19,32 @@ SOURCE_NAMES = ("med_abstracts", "web_crawl", "code_repos", "encyclopedia")
 MALFORMED = "malformed JSON line"
 
 
+# Strings as long as Spark can hold; the parser's own limit is about 20 million characters.
+LONG_STRINGS = {"maxStringLen": str(2**31 - 1)}
+
+
 def trimmed(col: str = "line") -> Column:
     """The line without leading and trailing Unicode whitespace."""
-    return F.regexp_replace(F.col(col), f"^[{WS}]+|[{WS}]+$", "")
+    return F.btrim(F.col(col), F.lit(BLANKS))
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_t", trimmed()).withColumn("_v", F.expr("try_parse_json(_t)"))
+def _wrapped(opening: str, closing: str) -> Column:
+    return F.from_json(F.concat(F.lit(opening), F.col("_t"), F.lit(closing)), "variant", LONG_STRINGS)
 
 
-def _is_object(v: str = "_v") -> Column:
-    return F.coalesce(F.expr(f"schema_of_variant({v})").startswith("OBJECT"), F.lit(False))
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Non-blank lines with ``_v``, their JSON object; null unless the line is one complete object and nothing else.
+
+    The parser stops at the end of the first value, so a line is read as the
+    only item of an array.  A line that itself closes that array and opens
+    another is found out by reading it as a member of an object too.  Of a
+    repeated member the last value counts.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    p = lines.withColumn("_t", trimmed()).where("_t != ''").withColumn("_items", _wrapped("[", "]"))
+    closes = F.col("_t").rlike(r"\]\s*\[") & _wrapped('{"line":', "}").isNull()
+    p = p.withColumn("_v", F.when((F.size(F.expr("try_variant_get(_items, '$', 'array<variant>')")) == 1) & ~closes, F.expr("variant_get(_items, '$[0]')")))
+    return p.withColumn("_v", F.when(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.col("_v")))
 
 
 def _member_type(member: str, v: str = "_v") -> Column:
@@ -38,35 +53,51 @@ def _member_type(member: str, v: str = "_v") -> Column:
 
 def scan_tolerant(lines: DataFrame) -> DataFrame:
     """Keep lines holding a JSON object whose ``text`` is a string; skip everything else silently."""
-    p = _parsed(lines).where(F.col("_t") != "")
-    p = p.where(_is_object() & (_member_type("text") == "STRING"))
-    return p.select(
+    # Variants sort their keys, so objects are cut out of the line, which keeps the order they were written in.
+    meta = F.expr("to_json(variant_get(_v, '$.meta'))")
+    written = F.when(_member_type("meta").startswith("OBJECT"), F.get_json_object("_t", "$.meta"))
+    return _parsed(lines).where(_member_type("text") == "STRING").select(
         "line_id",
         "file_name",
         F.expr("variant_get(_v, '$.text', 'string')").alias("text"),
-        F.get_json_object(F.col("_t"), "$.meta").alias("meta_json"),
+        F.coalesce(written, meta).alias("meta_json"),
     )
 
 
+def _strict_columns() -> list[Column]:
+    kind = _member_type("text")
+    text = (
+        F.when(kind.isNull() | (kind == "VOID"), F.lit(""))
+        .when(kind == "STRING", F.expr("variant_get(_v, '$.text', 'string')"))
+        .otherwise(F.expr("to_json(variant_get(_v, '$.text'))"))
+    )
+    return [text.alias("text"), F.coalesce(_member_type("meta").startswith("OBJECT"), F.lit(False)).alias("has_meta")]
+
+
 def scan_strict(lines: DataFrame) -> DataFrame:
     """Read data files strictly: the job fails on the first line that is not a JSON object.
 
     Blank lines are skipped.  Absent or null ``text`` becomes ''; a non-string
     value becomes its JSON text.  ``has_meta`` is true when ``meta`` is an object.
     """
-    p = _parsed(lines.where(F.col("file_name").endswith(".jsonl"))).where(F.col("_t") != "")
-    bad = ~_is_object()
+    p = _parsed(lines.where(F.col("file_name").endswith(".jsonl")))
     message = F.concat(F.lit(MALFORMED + " "), F.col("line_id").cast("string"), F.lit(" in "), F.col("file_name"))
-    p = p.withColumn("_checked", F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
-    ttype = _member_type("text")
-    text = (
-        F.when(ttype.isNull() | (ttype == "VOID"), F.lit(""))
-        .when(ttype == "STRING", F.expr("variant_get(_v, '$.text', 'string')"))
-        .otherwise(F.expr("to_json(variant_get(_v, '$.text'))"))
-    )
-    return p.where(F.col("_checked")).select(
-        "line_id", "file_name", text.alias("text"), F.coalesce(_member_type("meta").startswith("OBJECT"), F.lit(False)).alias("has_meta")
-    )
+    checked = F.when(F.col("_v").isNull(), F.raise_error(message)).otherwise(F.lit(True))
+    return p.withColumn("_checked", checked).where(F.col("_checked")).select("line_id", "file_name", *_strict_columns())
+
+
+def scan_strict_by_file(lines: DataFrame) -> DataFrame:
+    """Read each data file as ``scan_strict`` would read it alone, without one bad file stopping the others.
+
+    A file with a malformed line gives one row, ``failed``, for the first such
+    line; every other file gives all its rows.
+    """
+    p = _parsed(lines.where(F.col("file_name").endswith(".jsonl")))
+    # One row per malformed file, from an aggregate with a map-side step.
+    broken = p.where("_v IS NULL").groupBy("file_name").agg(F.min("line_id").alias("line_id"))
+    whole = p.join(broken.select("file_name"), "file_name", "left_anti").select("line_id", "file_name", F.lit(False).alias("failed"), *_strict_columns())
+    failed = broken.select("line_id", "file_name", F.lit(True).alias("failed"), F.lit(None).cast("string").alias("text"), F.lit(None).cast("boolean").alias("has_meta"))
+    return whole.union(failed)
 
 
 def source_of(file_col: str = "file_name", sources=SOURCE_NAMES) -> Column:

@@ -9,7 +9,6 @@ one cap of tokens, so no task holds more than that per shard.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,14 +85,16 @@ def shard_manifest(spark: SparkSession, shards_dir: str, seed: int) -> DataFrame
     )
 
 
-def write_json_document(df: DataFrame, path: str) -> None:
-    """A small table (one row per shard or schedule entry) as one JSON Lines file."""
-    df.coalesce(1).write.mode("overwrite").json(path)
+def write_mixture_plan(mixtures: DataFrame, path: str) -> None:
+    """The mixture plan as one JSON document: for each phase, its sources with their weights and shards."""
+    phases = mixtures.groupBy("phase").agg(F.sort_array(F.collect_list(F.struct("source", "weight", "shards"))).alias("sources"))
+    plan = phases.agg(F.to_json(F.map_from_entries(F.sort_array(F.collect_list(F.struct("phase", "sources"))))).alias("plan"))
+    plan.write.mode("overwrite").text(path)
 
 
-def _on_local_disk(path: str) -> bool:
-    """A plain path with no scheme: the driver can use ordinary file calls."""
-    return "://" not in path and not path.startswith("file:")
+def write_json_document(df: DataFrame, path: str) -> None:
+    """A small table (one row per shard) as one JSON Lines file."""
+    df.coalesce(1).write.mode("overwrite").json(path)
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -103,25 +104,17 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on local disk or any Hadoop file system."""
-    if _on_local_disk(path):
-        return os.path.exists(path)
+    """Whether a file or folder exists where Spark itself would read it."""
     target, fs = _hadoop_path(spark, path)
     return bool(fs.exists(target))
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small UTF-8 file (a model file, a summary) at ``path``.
+    """Write one small UTF-8 file (a model file, a summary) to the file system Spark writes tables to.
 
-    Paths with a scheme (``hdfs://``, ``s3a://``, ``file:``), such as folders
-    under a shared ``spark.checkpoint.dir``, are written through the Hadoop
-    file system the session is configured with.
+    A path without a scheme is on the session's default file system, as for
+    every reader and writer of Spark.
     """
-    if _on_local_disk(path):
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        with open(path, "w", encoding="utf-8") as fh:
-            fh.write(text)
-        return
     target, fs = _hadoop_path(spark, path)
     stream = fs.create(target, True)
     try:
@@ -131,8 +124,5 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:
-    """The whole UTF-8 content of one small file, from local disk or any Hadoop file system."""
-    if _on_local_disk(path):
-        with open(path, encoding="utf-8") as fh:
-            return fh.read()
+    """The whole UTF-8 content of one small file."""
     return spark.read.text(path, wholetext=True).first()[0]

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from corpusmill.config import DEFAULT_EXPORT, validate_sources
 from corpusmill.operators.ordering import limit_by_size
 from corpusmill.operators.verdict import GateInputs, judge
-from corpusmill.plans.ingest import CURATED_SCHEMA, _meta_struct, caps, curated_rows, materialize
+from corpusmill.plans.ingest import _meta_struct, caps, curated_rows, materialize, read_jsonl
 from corpusmill.sources.sinks import path_exists
 from corpusmill.sources.tables import RAW_DOCS
 
@@ -89,7 +89,7 @@ def run_ingest_stream(spark: SparkSession, landing_dir: str, out_dir: str, check
 
 def read_stream_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """The written corpus of all batches, in the columns of the batch job's output."""
-    back = spark.read.schema(CURATED_SCHEMA).json(os.path.join(out_dir, "corpus"))
+    back = read_jsonl(spark, os.path.join(out_dir, "corpus"))
     return back.select(
         "record_id", "dataset", "text",
         F.col("meta.domain").alias("domain"), F.col("meta.length").alias("length"),

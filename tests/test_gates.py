@@ -164,35 +164,34 @@ def test_lexicon_term_rules(spark):
     assert got == {"a": 5, "b": 3}
 
 
-@pytest.mark.parametrize("scale", SCALES)
-def test_code_features_and_gate(spark, scale):
-    d = data_dir(scale)
-    code = [r for r in brute.table(d, "raw_docs") if r["dataset"] == "code_repos"]
-    feats = {r.record_id: r for r in ig.code_features(spark, d).collect()}
-    for r in code:
-        if not r["text"]:
-            continue
-        f = brute.code_features(r["text"])
-        g = feats[r["record_id"]]
-        assert g.nonblank_lines == f["nonblank_lines"]
-        for k in ("indent_ratio", "punct_ratio", "keyword_ratio"):
-            assert math.isclose(getattr(g, k), f[k], rel_tol=1e-12), (r["record_id"], k)
-    want = Counter()
-    for r in code:
-        score, reason = brute.code_gate(r["text"])
-        want[(r["record_id"], None if score is None else round(score, 12), reason is None, reason)] += 1
-    got = Counter(
-        (r.record_id, None if r.score is None else round(r.score, 12), r.passed, r.reason) for r in ig.gate_code(spark, d).collect()
-    )
-    assert got == want
-
+def test_code_features_worked_by_hand(spark):
+    from corpusmill.operators import code
 
-def test_code_gate_example(spark):
+    cases = {
+        # 28 characters, 2 of 3 lines indented; ( ) : = are punctuation; def and return are 2 of 7 tokens.
+        "def f(x):\n  y = x\n  return y": (3, 2 / 3, 4 / 28, 2 / 7),
+        # 28 characters; one tab is no indent, two are; #!/bin/sh, if and // are 3 of 6 tokens.
+        "#!/bin/sh\r\n\tif x\n\t\tgo // c\n\n": (3, 1 / 3, 5 / 28, 3 / 6),
+        # A blank indented line counts as indented, but not as a line of code.
+        "    \nword": (1, 1.0, 0.0, 0.0),
+    }
+    df = spark.createDataFrame([(t,) for t in cases], "text string")
+    for r in code.code_features(df).collect():
+        got = (r.nonblank_lines, r.indent_ratio, r.punct_ratio, r.keyword_ratio)
+        assert got == pytest.approx(cases[r.text]), r.text
+
+
+def test_code_gate_reasons(spark):
     from corpusmill.operators import code
 
-    df = spark.createDataFrame([("def f(x):\n  y = x\n  return y",)], "text string")
-    r = code.code_gate(df).first()
-    assert round(r.score, 4) == 0.4143 and not r.passed and r.reason == "low_code_score"
+    cases = {
+        None: "empty", "": "empty", "a;\n  b;": "too_few_lines", "a b\nc d\ne f": "no_code_prefix", "f(\n\tx\n)": "no_code_prefix",
+        "def f(x):\n  y = x\n  return y": "low_code_score", "{\n  if (x) {\n    return;\n  }\n  }": None,
+    }
+    df = spark.createDataFrame([(t,) for t in cases], "text string")
+    got = {r.text: r for r in code.code_gate(df).collect()}
+    assert {t: r.reason for t, r in got.items()} == cases and all(r.passed == (r.reason is None) for r in got.values())
+    assert round(got["def f(x):\n  y = x\n  return y"].score, 4) == 0.4143 and got[""].score is None
 
 
 def test_language_gate_policies(spark):

@@ -9,7 +9,7 @@ import brute
 from corpusmill.config import DEFAULT_SOURCES
 from corpusmill.plans import ingest as ig
 from corpusmill.session import new_work_dir
-from test_text_rules import clean_code, normalize
+from test_text_rules import normalize
 
 
 def test_run_curation_accounts_for_every_row(spark, sf001):
@@ -26,7 +26,7 @@ def test_run_curation_accounts_for_every_row(spark, sf001):
     by_id = {r["record_id"]: r for r in raw}
     for w in written:
         t = by_id[w.record_id]["text"]
-        want = normalize(clean_code(t)) if w.dataset == "code_repos" else normalize(t)
+        want = normalize(t.replace("\x00", "")) if w.dataset == "code_repos" else normalize(t)
         assert w.text == want
         assert w.length == len(t)
     with open(os.path.join(out, "summary.json").replace("file:", "", 1), encoding="utf-8") as fh:

@@ -109,5 +109,39 @@ def test_strict_scan_fails_on_malformed_line(spark):
         jsonl.scan_strict(bad).collect()
 
 
-def test_strict_query_returns_no_rows_on_bad_data(spark, sf001):
-    assert ex.scan_jsonl_strict(spark, sf001).count() == 0
+def curated(spark, lines):
+    """Made-up curated lines: (file name, line), numbered in order."""
+    rows = [(k, name, line) for k, (name, line) in enumerate(lines)]
+    return spark.createDataFrame(rows, "line_id long, file_name string, line string")
+
+
+def test_only_one_complete_object_per_line_is_read(spark):
+    lines = [
+        '{"text": "a"} trailing', '{"text": "a"} {"text": "b"}', '{"text": "a"}, {"text": "b"}', '{"text": "a"}] [{"text": "b"}', '{"text": "a"}, 1] [2',
+        '[{"text": "a"}]', '{"text": "a", "text": "b"}', '{"text": "] [", "meta": {"k": 1, "k": 2}}', '{"text": "c", "meta": "x"}', "\u3000 ", '{"text": null}']
+    got = {r.line_id: (r.text, r.meta_json and json.loads(r.meta_json)) for r in jsonl.scan_tolerant(curated(spark, [("a_1.jsonl", t) for t in lines])).collect()}
+    assert got == {6: ("b", None), 7: ("] [", {"k": 2}), 8: ("c", "x")}
+
+
+def test_very_long_texts_survive(spark, tmp_path):
+    from corpusmill.plans import ingest as ig
+
+    size = 25_000_000
+    long = spark.range(1).selectExpr("'s' AS dataset", f"repeat('x', {size}) AS text", "named_struct('record_id', id) AS meta")
+    line = long.selectExpr("0L AS line_id", "'a_1.jsonl' AS file_name", "concat('{\"text\": \"', text, '\"}') AS line")
+    assert jsonl.scan_tolerant(line).selectExpr("length(text)").collect() == [(size,)]
+    ig.write_jsonl(long, str(tmp_path / "out"), "r1")
+    assert ig.read_jsonl(spark, str(tmp_path / "out")).selectExpr("length(text)").collect() == [(size,)]
+
+
+def test_a_malformed_file_fails_alone(spark):
+    lines = [("a_1.jsonl", '{"text": "ok", "meta": {}}'), ("a_1.jsonl", "cut"), ("a_1.jsonl", "cut again"), ("b_1.jsonl", '{"text": 5}'), ("b_1.jsonl", " "),
+             ("b_1.jsonl", '{"meta": {"k": 1}}'), ("b_1_progress.json", "not json")]
+    got = sorted(tuple(r) for r in jsonl.scan_strict_by_file(curated(spark, lines)).collect())
+    assert got == [(1, "a_1.jsonl", True, None, None), (3, "b_1.jsonl", False, "5", False), (5, "b_1.jsonl", False, "", True)]
+
+
+def test_strict_query_covers_every_data_file(spark, sf001):
+    names = {r["file_name"] for r in brute.table(sf001, "export_lines") if r["file_name"].endswith(".jsonl") and r["line"].strip()}
+    got = ex.scan_jsonl_strict(spark, sf001).select("file_name", "failed").distinct().collect()
+    assert {r.file_name for r in got} == names and len(got) == len(names)

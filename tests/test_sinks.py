@@ -89,3 +89,25 @@ def test_small_files_through_the_hadoop_file_system(spark):
     assert sinks.path_exists(spark, uri) and sinks.path_exists(spark, plain)
     assert not sinks.path_exists(spark, "file://" + os.path.join(work, "absent"))
     assert not sinks.path_exists(spark, os.path.join(work, "absent"))
+
+
+def test_mixture_plan_is_one_json_document(spark, tmp_path):
+    import json
+
+    from corpusmill.sources import sinks
+
+    mix = spark.createDataFrame([("p1", "a", 0.5, ["x"]), ("p1", "b", 0.5, []), ("p2", "a", 1.0, ["x"])], "phase string, source string, weight double, shards array<string>")
+    sinks.write_mixture_plan(mix, str(tmp_path / "plan"))
+    assert json.loads(sinks.read_text_file(spark, str(tmp_path / "plan"))) == {
+        "p1": [{"source": "a", "weight": 0.5, "shards": ["x"]}, {"source": "b", "weight": 0.5, "shards": []}], "p2": [{"source": "a", "weight": 1.0, "shards": ["x"]}]}
+
+
+def test_configured_sources_get_tokenizers(spark, tmp_path):
+    """A source outside the standard ones is trained on its own lines; the others need no file."""
+    from corpusmill.plans import export as ex
+
+    # Made-up curated lines of one source.
+    lines = spark.range(40).selectExpr(
+        "id AS line_id", "'news_20260101_000000.jsonl' AS file_name", "concat('{\"text\": \"market news again and again ', id, '\"}') AS line", "timestamp'2026-01-01' AS written_at")
+    merges = ex.fit_tokenizers(spark, lines, str(tmp_path / "news"), vocab_sizes={"news": 300})
+    assert {r.source for r in merges.select("source").distinct().collect()} == {"news"} and merges.count() > 10
