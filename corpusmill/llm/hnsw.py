@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 LINKS = 24  # links kept per node
 CANDIDATES = 48  # nearest nodes from which links are chosen
 SHRINK = 16  # a layer has one node for so many of the layer below
 AUDITED = 200  # nodes whose true neighbours are looked up to measure recall
+PAIRS = 8_000_000  # pairs of queries and vectors that one block of queries may come to
+FOLLOWED = 1_000_000  # nodes whose links are looked up at once
 
 
 def _table(who: np.ndarray, node: np.ndarray, sim: np.ndarray, rows: int, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +103,7 @@ class Graph:
         seen = np.zeros(len(queries) * size, bool)
         new = np.unique((np.arange(len(queries))[:, None] * size + entries).ravel())
         who, node, sim, done = np.empty(0, int), np.empty(0, int), np.empty(0, np.float32), np.empty(0, bool)
-        while len(new):
+        while True:
             seen[new] = True
             who, node = np.concatenate([who, new // size]), np.concatenate([node, new % size])
             sim = np.concatenate([sim, self._similarity(queries, new // size, new % size)])
@@ -109,19 +113,19 @@ class Graph:
             kept = (np.arange(len(who)) - np.searchsorted(who, who) < beam) | (sim >= hit)
             who, node, sim, done = who[kept], node[kept], sim[kept], done[kept]
             waiting = np.flatnonzero(~done)
+            if not len(waiting):
+                return who, node, sim
             turn = np.arange(len(waiting)) - np.searchsorted(who[waiting], who[waiting])
-            waiting = waiting[(turn < 4) | (sim[waiting] >= hit)]
+            waiting = waiting[(turn < 4) | (sim[waiting] >= hit)][:FOLLOWED]
             done[waiting] = True
             next_ = links[node[waiting]]
             new = (who[waiting][:, None] * size + next_)[next_ >= 0]
             new = np.unique(new[~seen[new]])
-        return who, node, sim
 
-    def _search(self, queries: np.ndarray, beam: int, hit: float = np.inf, depth: int | None = None, limit: int | None = None) -> tuple[np.ndarray, ...]:
-        """Walk down the first ``depth`` layers; while a layer is filled, only its first ``limit`` nodes are linked."""
+    def _blocks(self, queries: np.ndarray, beam: int, hit: float = np.inf, depth: int | None = None, limit: int | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+        """Walk down the first ``depth`` layers, a block of queries at a time; while a layer is filled, only its first ``limit`` nodes are linked."""
         layers = self.layers[:depth]
-        found = []
-        block = max(64, min(1000, 64_000_000 // len(layers[-1])))
+        block = max(64, min(1000, PAIRS // len(layers[-1])))
         for at in range(0, len(queries), block):
             part = queries[at:at + block]
             top = min(len(layers[0]), limit if len(layers) == 1 and limit else len(layers[0]))
@@ -130,8 +134,11 @@ class Graph:
                 who, node, sim = self._walk(layer, part, entries, 8, np.inf)
                 entries = _table(who, node, sim, len(part), 2)[0]
             who, node, sim = self._walk(layers[-1], part, entries, beam, hit)
-            found.append((who + at, node, sim))
-        return tuple(np.concatenate(a) for a in zip(*found)) if found else (np.empty(0, int), np.empty(0, int), np.empty(0, np.float32))
+            yield who + at, node, sim
+
+    def _search(self, queries: np.ndarray, beam: int, **options: int | None) -> tuple[np.ndarray, ...]:
+        """What all blocks find without a hit, which is at most ``beam`` nodes per query."""
+        return tuple(map(np.concatenate, zip(*self._blocks(queries, beam, **options))))
 
     def _audited_beam(self, recall: float) -> int:
         """The narrowest beam, doubled from 32, that finds ``recall`` of the ten true nearest neighbours of audited nodes."""
@@ -146,7 +153,7 @@ class Graph:
             beam *= 2
         return beam
 
-    def near(self, queries: np.ndarray, hit: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (query, vector) with a cosine of about ``hit`` or more, to be checked in double precision."""
-        who, node, sim = self._search(np.asarray(queries, np.float32), self.beam, hit)
-        return who[sim >= hit], self.order[node[sim >= hit]]
+    def near(self, queries: np.ndarray, hit: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs (query, vector) with a cosine of about ``hit`` or more, to be checked in double precision; in blocks of bounded size."""
+        for who, node, sim in self._blocks(np.asarray(queries, np.float32), self.beam, hit):
+            yield who[sim >= hit], self.order[node[sim >= hit]]

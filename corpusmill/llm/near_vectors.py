@@ -30,36 +30,38 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _joined(query: np.ndarray, member: np.ndarray, queries: int, members: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each query and each member, one member of its group; queries without links have -1."""
-    of_member, of_query = np.arange(members), np.full(queries, members)
+def _join(root: np.ndarray, query: np.ndarray, member: np.ndarray) -> None:
+    """Members that share a query get the same root, the least of theirs."""
+    least = np.full(query.max(initial=0) + 1, len(root))
     while True:
-        np.minimum.at(of_query, query, of_member[member])
-        before = of_member.copy()
-        np.minimum.at(of_member, member, of_query[query])
-        of_member = of_member[of_member]
-        if (of_member == before).all():
-            return np.where(of_query < members, of_query, -1), of_member
+        np.minimum.at(least, query, root[member])
+        apart = root[member] != least[query]
+        if not apart.any():
+            return
+        np.minimum.at(root, root[member[apart]], least[query[apart]])
+        while (root != root[root]).any():
+            root[:] = root[root]
 
 
 def _shard_links(cosine: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         members, queries = rows[~rows["asks"]].sort_values("id"), rows[rows["asks"]].sort_values("id")
-        empty = pd.DataFrame({"id": [], "n": [], "other": []}).astype("int64")
         if members.empty or queries.empty:
-            return empty
+            return pd.DataFrame({"id": [], "n": [], "other": []}).astype("int64")
         x, q = _unit(members["embedding"]), _unit(queries["embedding"])
         ids, asking, copies = members["id"].to_numpy(), queries["id"].to_numpy(), members["copies"].to_numpy()
-        who, node = Graph(x).near(q, cosine - 1e-4)
-        exact = np.concatenate([np.einsum("ij,ij->i", q[who[a:a + 50_000]], x[node[a:a + 50_000]]) >= cosine for a in range(0, len(who), 50_000)] or [np.empty(0, bool)])
-        exact &= asking[who] != ids[node]
-        who, node = who[exact], node[exact]
-        counts = np.bincount(who, weights=copies[node], minlength=len(q)).astype(np.int64)
-        of_query, of_member = _joined(who, node, len(q), len(x))
-        linked, hung = of_query >= 0, of_member != np.arange(len(x))
+        counts, linked_to, root = np.zeros(len(q), np.int64), np.full(len(q), -1), np.arange(len(x))
+        for who, node in Graph(x).near(q, cosine - 1e-4):
+            exact = np.concatenate([np.einsum("ij,ij->i", q[who[a:a + 50_000]], x[node[a:a + 50_000]]) >= cosine for a in range(0, len(who), 50_000)] or [np.empty(0, bool)])
+            exact &= asking[who] != ids[node]
+            who, node = who[exact], node[exact]
+            counts += np.bincount(who, weights=copies[node], minlength=len(q)).astype(np.int64)
+            linked_to[who] = node
+            _join(root, who, node)
+        linked, hung = linked_to >= 0, root != np.arange(len(x))
         return pd.DataFrame({
             "id": np.concatenate([asking[linked], ids[hung]]), "n": np.concatenate([counts[linked], np.zeros(hung.sum(), np.int64)]),
-            "other": np.concatenate([ids[of_query[linked]], ids[of_member[hung]]])})
+            "other": np.concatenate([ids[root[linked_to[linked]]], ids[root[hung]]])})
 
     return links
 

@@ -2,7 +2,7 @@ import math
 
 import numpy as np
 
-from corpusmill.llm import near_vectors
+from corpusmill.llm import hnsw, near_vectors
 from corpusmill.llm.hnsw import Graph
 
 
@@ -42,6 +42,16 @@ def test_recall_on_vectors_without_clusters():
     x = np.concatenate([x, x[:400] + np.random.default_rng(2).normal(size=(400, 32)) * 0.1])
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     graph = Graph(x)
-    found = set(zip(*(a.tolist() for a in graph.near(x, 0.93))))
+    found = {pair for who, node in graph.near(x, 0.93) for pair in zip(who.tolist(), node.tolist())}
     true = set(zip(*(a.tolist() for a in np.nonzero(x @ x.T >= 0.9301))))
     assert len(true & found) >= 0.98 * len(true)
+
+
+def test_large_family_is_linked_whole_in_blocks(monkeypatch):
+    monkeypatch.setattr(hnsw, "PAIRS", 100_000)
+    monkeypatch.setattr(hnsw, "FOLLOWED", 500)
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=32) + rng.normal(size=(1500, 32)) * 0.1
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    found = sum(len(who) for who, _ in Graph(x).near(x, 0.93))
+    assert found >= 0.99 * (x @ x.T >= 0.9301).sum()
