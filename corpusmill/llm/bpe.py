@@ -212,15 +212,18 @@ def vocabulary(path: str | None = None) -> str:
 
 def with_tokens(docs: DataFrame, file: str, text: str = "text") -> DataFrame:
     """Append ``tokens``, the token ids of each whole text (null: none)."""
-
-    return with_text_columns(docs, text, "tokens array<int>", lambda: lambda t: (tokenizer(file).encode(t or ""),))
+    shared = docs.sparkSession.sparkContext.broadcast(file)
+    return with_text_columns(docs, text, "tokens array<int>", lambda: lambda t: (tokenizer(shared.value).encode(t or ""),))
 
 
 def token_digests(docs: DataFrame, file: str, text: str = "text") -> DataFrame:
     """Append the token count and the SHA-256 of the ids and of the text decoded from them, to audit encoded corpora."""
 
+    shared = docs.sparkSession.sparkContext.broadcast(file)
+
     def compute(t: str | None) -> tuple:
-        ids = tokenizer(file).encode(t or "")
-        return len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(tokenizer(file).decode(ids).encode()).hexdigest()
+        coder = tokenizer(shared.value)
+        ids = coder.encode(t or "")
+        return len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(coder.decode(ids).encode()).hexdigest()
 
     return with_text_columns(docs, text, "n_tokens long, ids_sha256 string, decoded_sha256 string", lambda: compute)

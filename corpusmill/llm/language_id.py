@@ -105,4 +105,5 @@ def fit_language(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
 
 def with_language(docs: DataFrame, model: LanguageModel, columns: str = "lang_pred string, score double") -> DataFrame:
     """Append the language of each whole text and its probability."""
-    return with_text_columns(docs, "text", columns, lambda: model.predict)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return with_text_columns(docs, "text", columns, lambda: shared.value.predict)

@@ -134,9 +134,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
         total += np.frombuffer(row.sums, np.float32).reshape(TOKENS, SIZE)
     vectors = total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-6)
 
+    shared = docs.sparkSession.sparkContext.broadcast(vectors)
+
     def start():
         known = _Numbers()
-        return lambda text: (pooled(text, vectors, known).tolist(),)
+        return lambda text: (pooled(text, shared.value, known).tolist(),)
 
     got = with_text_columns(sample.withColumn("aside", for_calibration(F.col("doc_id"))), "text", "x array<float>", start)
     got = got.select("x", F.col("label").cast("int"), "aside").orderBy("doc_id").collect()
@@ -152,8 +154,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
 
 def with_quality(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
     """Append the probability that a text is good, from its whole text alone; null texts score as empty ones."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
     def start():
         known = _Numbers()
-        return lambda text: (model.probability(text, known),)
+        return lambda text: (shared.value.probability(text, known),)
 
     return with_text_columns(docs, "text", f"`{column}` double", start)
