@@ -57,8 +57,6 @@ class ExportSpec:
     bytes_per_token: int = 4
     buckets: tuple[tuple[int, int], ...] = ((0, 128), (129, 256), (257, 512), (513, 1024), (1025, 1_000_000_000))
     block_rows: int = 1000
-    # Positions per packing lane; None packs each bucket in one exact next-fit walk.
-    pack_lane_rows: int | None = None
 
 
 DEFAULT_EXPORT = ExportSpec()

@@ -5,10 +5,9 @@ is reproducible and independent of how rows are partitioned.
 
 Packing is next fit, which is sequential within a (source, bucket): a shard
 boundary depends on the previous one, so dividing a running sum by the cap is
-not the same.  Only narrow rows (id, position, size) reach the packing step,
-sorted within partitions and streamed through ``mapInPandas`` in Arrow
-batches, so memory is bounded by one batch; the boundaries are found with
-prefix sums and one binary search per shard.  The payload (texts and
+not the same.  Only narrow rows (id, position, size) reach the packing step, in
+lanes of bounded length that are packed in parallel; the boundaries are found
+with prefix sums and one binary search per shard.  The payload (texts and
 token arrays) is joined back afterwards and shuffled once, into shards.
 """
 
@@ -18,10 +17,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from corpusmill.config import ExportSpec
 from corpusmill.operators.ordering import hash_prefix_range, order_key, ordered_row_number, range_count
+from corpusmill.session import ship_package
 
 
 def bucket_by_length(df: DataFrame, buckets=ExportSpec().buckets, tokens_col: str = "tokens") -> DataFrame:
@@ -42,12 +41,7 @@ def shuffle_in_bucket(df: DataFrame, seed: int = 42, id_col: str = "doc_id") ->
     return out.drop("_k")
 
 
-PACK_SCHEMA = T.StructType([
-    T.StructField("source", T.StringType()),
-    T.StructField("bucket", T.IntegerType()),
-    T.StructField("doc_id", T.LongType()),
-    T.StructField("shard", T.IntegerType()),
-])
+LANE_ROWS = 500_000  # positions of a bucket's order that one task packs
 
 
 def next_fit(sizes: np.ndarray, cap: int, shard: int = 0, used: int = 0, rows: int = 0):
@@ -81,67 +75,72 @@ def next_fit(sizes: np.ndarray, cap: int, shard: int = 0, used: int = 0, rows: i
     return out, (shard, used, rows)
 
 
-def pack_shards(df: DataFrame, shard_bytes: int = 104_857_600, bytes_per_token: int = 4, lane_rows: int | None = None) -> DataFrame:
-    """Next-fit packing of each (source, bucket) walked in ``pos`` order; returns (source, bucket, doc_id, shard).
+def lane_outcomes(sizes: np.ndarray, cap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What next fit does to a lane of rows, by where in the lane its first new shard starts.
 
-    Next fit is sequential within a (source, bucket), so its narrow rows (id,
-    position, size) are hash-partitioned by (source, bucket), sorted within
-    partitions, and scanned as a stream of Arrow batches that carries the open
-    shard's state from batch to batch.  Memory stays at one batch however
-    large a bucket grows; the sort spills to disk.
-
-    ``lane_rows`` (off by default, which gives the exact rule) cuts each
-    bucket's order into lanes of that many positions, packs the lanes in
-    parallel and numbers shards on by a running count over the small
-    per-lane table.  Each lane boundary closes the shard open there, so it
-    adds at most one underfilled shard; choose lanes many shards long.
+    Returns, per step: the least bytes before that start, the shards started in
+    the lane, and the bytes in the last of them at the lane's end.  Walks from
+    different starts soon meet at the same boundary, so there are few steps.
+    """
+    prefix = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    n = len(sizes)
+    following = np.maximum(np.arange(1, n + 1), np.searchsorted(prefix, prefix[:-1] + cap, side="right") - 1)
+    first = np.arange(min(n, int(np.searchsorted(prefix, cap, side="right"))))
+    last, started = first.copy(), np.ones(len(first), dtype=np.int64)
+    while (going := following[last] < n).any():
+        last = np.where(going, following[last], last)
+        started += going
+    new = np.concatenate([[True], (last[1:] != last[:-1]) | (started[1:] != started[:-1])])
+    return prefix[first[new]], started[new], prefix[n] - prefix[last[new]]
+
+
+def pack_shards(df: DataFrame, shard_bytes: int = 104_857_600, bytes_per_token: int = 4, lane_rows: int = LANE_ROWS) -> DataFrame:
+    """Next-fit packing of each (source, bucket) in ``pos`` order: (source, bucket, doc_id, token_count, shard).
+
+    The order is cut into lanes of ``lane_rows`` positions.  Each lane is first
+    summed up by its few possible outcomes; a walk over those alone gives the
+    shard that is open where each lane begins, and from there all lanes are
+    packed side by side.  The result is that of one walk over all rows,
+    whatever the lane size.
     """
-    if lane_rows:
-        return _pack_in_lanes(df, shard_bytes, bytes_per_token, int(lane_rows))
-    from corpusmill.session import ship_package
-
     ship_package(df.sparkSession)
-    cap = int(shard_bytes)
-    bpt = int(bytes_per_token)
-
-    def pack(batches):
-        key, state = None, (0, 0, 0)
-        for pdf in batches:
-            src = pdf["source"].to_numpy()
-            bkt = pdf["bucket"].to_numpy(dtype=np.int32)
-            sizes = pdf["token_count"].to_numpy(dtype=np.int64) * bpt
-            shards = np.zeros(len(pdf), dtype=np.int32)
-            cut = np.flatnonzero((src[1:] != src[:-1]) | (bkt[1:] != bkt[:-1])) + 1
-            for a, b in zip(np.concatenate(([0], cut)), np.concatenate((cut, [len(pdf)]))):
-                if a == b:
-                    continue
-                k = (src[a], int(bkt[a]))
-                if k != key:
-                    key, state = k, (0, 0, 0)
-                shards[a:b], state = next_fit(sizes[a:b], cap, *state)
-            yield pd.DataFrame({"source": src, "bucket": bkt, "doc_id": pdf["doc_id"].to_numpy(dtype=np.int64), "shard": shards})
-
-    narrow = df.select("source", F.col("bucket").cast("int").alias("bucket"), "doc_id", "pos", "token_count")
-    ordered = narrow.repartition("source", "bucket").sortWithinPartitions("source", "bucket", "pos")
-    return ordered.mapInPandas(pack, PACK_SCHEMA)
-
-
-def _pack_in_lanes(df: DataFrame, shard_bytes: int, bytes_per_token: int, lane_rows: int) -> DataFrame:
-    lanes = df.withColumn("_lane", F.floor(F.col("pos") / lane_rows).cast("bigint"))
-    keys = ["source", "bucket", "_lane"]
-    # Pack each (source, bucket, lane) on its own: the lane id joins the group key.
-    as_groups = lanes.withColumn("_group", F.concat_ws("\u0000", "source", F.col("_lane").cast("string")))
-    local = pack_shards(
-        as_groups.select(F.col("_group").alias("source"), "bucket", "doc_id", "pos", "token_count"), shard_bytes, bytes_per_token
-    ).withColumnRenamed("source", "_group")
-    local = local.join(as_groups.select("doc_id", "source", "_lane"), "doc_id")
-    counts = local.groupBy(*keys).agg((F.max("shard") + 1).alias("_n"))
-    before = Window.partitionBy("source", "bucket").orderBy("_lane").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    # One row per (source, bucket, lane), which grows with rows / lane_rows: the join
-    # strategy is left to the planner, which broadcasts it only when it is measured small.
-    placed = local.join(offsets, keys)
-    return placed.select("source", "bucket", "doc_id", (F.col("shard") + F.col("_offset")).cast("int").alias("shard"))
+    cap, lane = int(shard_bytes), ["source", "bucket", "lane"]
+    rows = df.select(
+        "source", F.col("bucket").cast("int").alias("bucket"), "doc_id", "pos", F.col("token_count").cast("bigint").alias("token_count"),
+        F.floor(F.col("pos") / lane_rows).cast("bigint").alias("lane"))
+
+    def sizes(pdf: pd.DataFrame) -> np.ndarray:
+        return pdf["token_count"].to_numpy(dtype=np.int64) * int(bytes_per_token)
+
+    def sum_up(pdf: pd.DataFrame) -> pd.DataFrame:
+        size = sizes(pdf.sort_values("pos"))
+        before, started, held = lane_outcomes(size, cap)
+        return pd.DataFrame({
+            "source": pdf["source"].iloc[0], "bucket": pdf["bucket"].iloc[0], "lane": pdf["lane"].iloc[0],
+            "total": size.sum(), "before": before, "started": started, "held": held})
+
+    def open_shards(pdf: pd.DataFrame) -> pd.DataFrame:
+        shard, used, out = -1, cap + 1, []  # as if a full shard came before the first
+        for at, steps in pdf.groupby("lane", sort=True):
+            out.append((pdf["source"].iloc[0], pdf["bucket"].iloc[0], at, shard, used))
+            steps = steps.sort_values("before")
+            if used + steps["total"].iloc[0] <= cap:
+                used += int(steps["total"].iloc[0])
+            else:
+                step = max(0, int(np.searchsorted(steps["before"], cap - used, side="right")) - 1)
+                shard, used = shard + int(steps["started"].iloc[step]), int(steps["held"].iloc[step])
+        return pd.DataFrame(out, columns=["source", "bucket", "lane", "open_shard", "open_bytes"])
+
+    def pack(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("pos")
+        shard, _ = next_fit(sizes(pdf), cap, int(pdf["open_shard"].iloc[0]), int(pdf["open_bytes"].iloc[0]), 1)
+        return pdf[["source", "bucket", "doc_id", "token_count"]].assign(shard=shard)
+
+    outcomes = rows.groupBy(lane).applyInPandas(sum_up, "source string, bucket int, lane long, total long, before long, started long, held long")
+    opened = outcomes.groupBy("source", "bucket").applyInPandas(open_shards, "source string, bucket int, lane long, open_shard int, open_bytes long")
+    same = F.expr("r.source <=> o.source AND r.bucket = o.bucket AND r.lane = o.lane")
+    return rows.alias("r").join(opened.alias("o"), same).select("r.*", "open_shard", "open_bytes").groupBy(lane).applyInPandas(
+        pack, "source string, bucket int, doc_id long, token_count long, shard int")
 
 
 def merge_tail_shard(packed: DataFrame) -> DataFrame:
@@ -177,6 +176,4 @@ def layout(encoded: DataFrame, spec: ExportSpec = ExportSpec(), id_col: str = "d
     """Bucket, shuffle, pack, fold the tail and order within shards: (source, bucket, doc_id, token_count, shard, idx)."""
     b = bucket_by_length(encoded, spec.buckets).select("source", id_col, "token_count", "bucket")
     pos = shuffle_in_bucket(b, spec.seed, id_col)
-    packed = merge_tail_shard(pack_shards(pos, spec.shard_bytes, spec.bytes_per_token, spec.pack_lane_rows))
-    placed = packed.join(b.select(id_col, "token_count"), id_col, "inner")
-    return shuffle_in_shard(placed, spec.seed, id_col)
+    return shuffle_in_shard(merge_tail_shard(pack_shards(pos, spec.shard_bytes, spec.bytes_per_token)), spec.seed, id_col)

@@ -232,13 +232,13 @@ def shuffle_in_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each bucketed document's shard under next-fit packing, before the tail fold."""
     pos = lay.shuffle_in_bucket(_bucketed(spark, tables_dir))
-    return lay.pack_shards(pos, DEFAULT_EXPORT.shard_bytes, DEFAULT_EXPORT.bytes_per_token)
+    return lay.pack_shards(pos, DEFAULT_EXPORT.shard_bytes, DEFAULT_EXPORT.bytes_per_token).drop("token_count")
 
 
 def merge_tail_shard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's shard after a too-small last shard is folded into the one before it."""
     pos = lay.shuffle_in_bucket(_bucketed(spark, tables_dir))
-    return lay.merge_tail_shard(lay.pack_shards(pos, DEFAULT_EXPORT.shard_bytes, DEFAULT_EXPORT.bytes_per_token))
+    return lay.merge_tail_shard(lay.pack_shards(pos, DEFAULT_EXPORT.shard_bytes, DEFAULT_EXPORT.bytes_per_token)).drop("token_count")
 
 
 def shuffle_in_shard(spark: SparkSession, tables_dir: str) -> DataFrame:

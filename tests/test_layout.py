@@ -124,18 +124,14 @@ def test_packing_across_batches_and_partitions(spark):
     assert got == want
 
 
-def test_lanes_add_at_most_one_shard_per_boundary(spark):
+def test_lanes_of_any_size_give_the_sequential_shards(spark):
     rnd = random.Random(13)
-    rows = [("s", 0, i, i, rnd.randint(1, 40)) for i in range(4000)]
+    rows, want = [], {}
+    for bucket, most in enumerate([40, 3, 900, 0]):
+        order = [rnd.choice([0, rnd.randint(0, most)]) for _ in range(600)]
+        rows += [("s", bucket, bucket * 1000 + i, i, t) for i, t in enumerate(order)]
+        shards = lay.next_fit(np.array(order, dtype=np.int64) * 4, 1000)[0]
+        want |= {bucket * 1000 + i: int(k) for i, k in enumerate(shards)}
     df = spark.createDataFrame(rows, "source string, bucket int, doc_id long, pos long, token_count long")
-    exact = {r.doc_id: r.shard for r in lay.pack_shards(df, 2000, 4).collect()}
-    laned = {r.doc_id: r.shard for r in lay.pack_shards(df, 2000, 4, lane_rows=1000).collect()}
-    assert set(laned) == set(exact)
-    assert max(laned.values()) <= max(exact.values()) + 3
-    # Shards are numbered on in walk order and never hold rows of two lanes.
-    order = sorted(rows, key=lambda r: r[3])
-    shards = [laned[r[2]] for r in order]
-    assert shards == sorted(shards)
-    for a, b in zip(order, order[1:]):
-        if a[3] // 1000 != b[3] // 1000:
-            assert laned[a[2]] != laned[b[2]]
+    for lane_rows in (7, 100, 599, 10_000):
+        assert {r.doc_id: r.shard for r in lay.pack_shards(df, 1000, 4, lane_rows).collect()} == want, lane_rows
