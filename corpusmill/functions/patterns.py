@@ -41,7 +41,7 @@ _NOT_BEFORE_WORD = "(?!" + WORD_CHAR + ")"
 PII_PATTERNS = {
     "ssn_dash": _NOT_AFTER_WORD + _D + "{3}-" + _D + "{2}-" + _D + "{4}" + _NOT_BEFORE_WORD,
     "ssn_space": _NOT_AFTER_WORD + _D + "{3}[" + WS + "]" + _D + "{2}[" + WS + "]" + _D + "{4}" + _NOT_BEFORE_WORD,
-    "email": BOUNDARY + r"(?i)[A-Z0-9._%+-]+@[A-Z0-9.-]+\.[A-Z]{2,}" + _NOT_BEFORE_WORD,
+    "email": BOUNDARY + r"(?i)[A-Z0-9._%+-]++@[A-Z0-9.-]+\.[A-Z]{2,}" + _NOT_BEFORE_WORD,
     "phone": _NOT_AFTER_WORD + _D + "{3}[-.]?" + _D + "{3}[-.]?" + _D + "{4}" + _NOT_BEFORE_WORD,
 }
 

@@ -84,13 +84,19 @@ def has_copyright(text_col: str = "text") -> Column:
     return _text(text_col).rlike(COPYRIGHT)
 
 
+def pattern_hits(text: Column, pattern: str) -> Column:
+    """Non-overlapping matches of a personal-data pattern; one that needs an ``@`` isn't tried on texts without."""
+    hits = F.regexp_count(text, F.lit(pattern)).cast("bigint")
+    return F.when(text.contains("@"), hits).otherwise(F.lit(0).cast("bigint")) if "@" in pattern else hits
+
+
 def pii_hits(text_col: str = "text", patterns=None) -> Column:
     """Sum of non-overlapping matches of each personal-data pattern, counted separately."""
     patterns = patterns or PII_PATTERNS
     t = _text(text_col)
     total = F.lit(0).cast("bigint")
     for p in patterns.values():
-        total = total + F.regexp_count(t, F.lit(p)).cast("bigint")
+        total = total + pattern_hits(t, p)
     return total
 
 

@@ -34,7 +34,7 @@ def pii_hits_by_pattern(raw: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Per (dataset, pattern): documents with a match, matches, and matching documents the gate rejects."""
     t = F.coalesce(F.col("text"), F.lit(""))
     counts = F.array(*[
-        F.struct(F.lit(name).alias("pattern"), F.regexp_count(t, F.lit(p)).cast("bigint").alias("n")) for name, p in PII_PATTERNS.items()
+        F.struct(F.lit(name).alias("pattern"), gates.pattern_hits(t, p).alias("n")) for name, p in PII_PATTERNS.items()
     ])
     per_doc = raw.select("dataset", counts.alias("c"), word_count("text").alias("w"))
     per_doc = per_doc.withColumn("total", F.aggregate("c", F.lit(0).cast("bigint"), lambda a, x: a + x["n"]))

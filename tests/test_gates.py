@@ -1,6 +1,6 @@
 """Gates and corpus reports against plain-Python statements of their rules, over whole tables."""
 
-import math
+import time
 from collections import Counter
 
 import pytest
@@ -37,6 +37,12 @@ def test_pii_example_counts_twice(spark):
     assert df.select(gates.pii_hits()).first()[0] == 2
 
 
+def test_long_unbroken_text_is_searched_quickly(spark):
+    df = spark.createDataFrame([("%C3%A9" * 50_000,)], "text string")
+    start = time.monotonic()
+    assert df.select(gates.pii_hits()).first()[0] == 0 and time.monotonic() - start < 20
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_profanity_density(spark, scale):
     d = data_dir(scale)
