@@ -41,6 +41,12 @@ def quantile_ranges(df: DataFrame, group_cols, key: str, ranges: int = MIN_RANGE
     return df.groupBy(*group_cols).agg(F.percentile_approx(key, qs, max(10000, 10 * ranges)).alias("_cuts"))
 
 
+def cuts_below(cuts: str, value: Column, most: int) -> Column:
+    """How many of the ascending cut points, at most ``most``, are below ``value``, by binary search."""
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(most.bit_length()))))
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(cuts, n + step - 1) < value, n + step).otherwise(n))
+
+
 def ordered_row_number(
     df: DataFrame,
     group_cols,
@@ -63,7 +69,7 @@ def ordered_row_number(
         cuts = quantile_ranges(df, group_cols, key, ranges)
         # The cut table holds `ranges` numbers per group, so broadcasting it is bounded.
         df = df.join(F.broadcast(cuts), group_cols, "left")
-        range_col = F.coalesce(F.size(F.filter("_cuts", lambda c: c < F.col(key))), F.lit(0))
+        range_col = cuts_below("_cuts", F.col(key), ranges)
         df = df.withColumn("_range", range_col).drop("_cuts")
     else:
         df = df.withColumn("_range", range_col)
