@@ -95,10 +95,17 @@ def bpe_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_tokenizers(spark: SparkSession, lines: DataFrame, out_dir: str, spec: ExportSpec = DEFAULT_EXPORT,
-                   vocab_sizes: dict[str, int] = VOCAB_SIZES) -> DataFrame:
-    """Train each source named in ``vocab_sizes``, save merges as a table and each model in the two-file form with its fingerprint."""
-    counts = bpe.pretoken_counts(train_texts(lines, spec, tuple(vocab_sizes)))
-    merges = bpe.train_bpe(counts, vocab_sizes, spec.min_pair_freq)
+                   vocab_sizes: dict[str, int] = VOCAB_SIZES, known: DataFrame | None = None) -> DataFrame:
+    """Train each source named in ``vocab_sizes``, save merges as a table and each model in the two-file form with its fingerprint.
+
+    Sources with merges in ``known`` keep those and aren't trained.
+    """
+    kept = {r.source for r in known.select("source").distinct().collect()} if known is not None else set()
+    new = {source: size for source, size in vocab_sizes.items() if source not in kept}
+    merges = known
+    if new or known is None:
+        merges = bpe.train_bpe(bpe.pretoken_counts(train_texts(lines, spec, tuple(new))), new, spec.min_pair_freq)
+        merges = merges.unionByName(known.select(merges.columns)) if kept else merges
     table = os.path.join(out_dir, "merges")
     merges.write.mode("overwrite").parquet(table)
     merges = spark.read.parquet(table)
@@ -190,6 +197,25 @@ def registry_decisions(current: DataFrame, saved: DataFrame | None) -> DataFrame
     )
 
 
+def fit_changed_tokenizers(spark: SparkSession, lines: DataFrame, out_dir: str, spec: ExportSpec = DEFAULT_EXPORT,
+                           vocab_sizes: dict[str, int] = VOCAB_SIZES, earlier: str | None = None) -> DataFrame:
+    """Merges per source, taken from an ``earlier`` export's folder where neither texts nor settings have changed since.
+
+    The registry by which the next export decides is saved under ``out_dir``,
+    which has to be another folder than ``earlier``.
+    """
+    current = corpus_digest(lines, spec, vocab_sizes)
+    known = None
+    if earlier:
+        decided = registry_decisions(current, spark.read.parquet(os.path.join(earlier, "registry")))
+        same = decided.where("decision = 'reuse'").select("source")
+        known = spark.read.parquet(os.path.join(earlier, "merges")).join(same, "source", "left_semi")
+    merges = fit_tokenizers(spark, lines, out_dir, spec, vocab_sizes, known)
+    prints = spark.read.parquet(os.path.join(out_dir, "fingerprints")).select("source", "fingerprint")
+    current.join(prints, "source").write.mode("overwrite").parquet(os.path.join(out_dir, "registry"))
+    return merges
+
+
 def tokenizer_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decide per source whether the saved tokenizer can be reused.
 
@@ -343,11 +369,14 @@ def shard_fill_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- the whole export job
 
 def run_export(spark: SparkSession, lines: DataFrame, schedule: DataFrame, out_dir: str, spec: ExportSpec = DEFAULT_EXPORT,
-               sources=DEFAULT_SOURCES) -> dict:
-    """The export job.  Writes tokenizers, encoded rows, shards, index, manifest and mixtures under ``out_dir``."""
+               sources=DEFAULT_SOURCES, earlier: str | None = None) -> dict:
+    """The export job.  Writes tokenizers, encoded rows, shards, index, manifest and mixtures under ``out_dir``.
+
+    Tokenizers of an ``earlier`` export's folder are used again for sources that haven't changed.
+    """
     names = tuple(s.name for s in sources)
     sizes = {s.name: s.vocab_size for s in sources}
-    merges = fit_tokenizers(spark, lines, out_dir, spec, sizes)
+    merges = fit_changed_tokenizers(spark, lines, out_dir, spec, sizes, earlier)
     rows = snapshot_rows(lines, names)
     encoded_dir = os.path.join(out_dir, "encoded")
     # Encoding is the costly Python step; its result is written once and read
