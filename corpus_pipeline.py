@@ -21,10 +21,9 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents in no language that the model can tell."""
+    """Drops documents in none of the languages that labelled documents are in; without labels, all stay."""
     model = language_id.fit_language(docs, docs.select("doc_id", F.col("lang").alias("label")))
-    told = language_id.with_language(docs, model, "_language string, _certainty double")
-    return told.where(F.col("_language") != language_id.UNKNOWN).select(docs.columns)
+    return language_id.in_known_language(docs, model)
 
 
 def one_per_near_duplicate_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

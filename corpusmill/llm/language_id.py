@@ -3,6 +3,11 @@
 Runs of one to three letters are weighted by TF-IDF.  The weights are learned
 by following the regularised leader with an elastic-net penalty, which leaves
 most of them at exactly zero; a temperature makes the probabilities honest.
+
+A text can also be in none of the learned languages.  It is then about as
+likely to be in one as in another, or made of n-grams that its likeliest
+language hasn't shown; how far down both may go is read off labelled documents
+kept out of the fit.
 """
 
 from __future__ import annotations
@@ -20,6 +25,7 @@ TRAINING_ROWS = 3_000
 GRAMS = 1 << 16  # n-grams are told apart by a hash
 BLOCK = 1 << 20  # characters looked at together
 SCALE = 30.0
+FEW = 10  # documents kept out of the fit from which on they can set a bound
 UNKNOWN = "und"
 
 
@@ -52,7 +58,10 @@ def term_frequencies(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 class LanguageModel:
     languages: list[str]
     weights: np.ndarray  # n-gram x language, the inverse document frequency worked in
+    shown: np.ndarray  # language x n-gram: whether its training texts have the n-gram
     temperature: float = 1.0
+    least_certain: float = 0.0
+    least_shown: np.ndarray | None = None  # per language
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for a text without letters."""
@@ -65,6 +74,22 @@ class LanguageModel:
         odds = softmax(total / n / self.temperature)
         return self.languages[int(odds.argmax())], float(odds.max())
 
+    def share_shown(self, text: str | None, language: int) -> float:
+        """How much of a text is n-grams that a language's training texts have."""
+        found, n = 0, 0
+        for grams in gram_blocks(text):
+            found += int(self.shown[language][grams].sum())
+            n += len(grams)
+        return found / max(1, n)
+
+    def knows(self, text: str | None) -> bool:
+        """Whether a text is in one of the languages at all."""
+        name, certainty = self.predict(text)
+        if name == UNKNOWN or certainty < self.least_certain:
+            return False
+        language = self.languages.index(name)
+        return self.share_shown(text, language) >= self.least_shown[language]
+
 
 def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray, int]], classes: int, rounds: int = 3, rate: float = 0.5, lasso: float = 0.02, ridge: float = 0.01) -> np.ndarray:
     """Weights after ``rounds`` passes over (n-grams, values, class) rows; those whose gradients stay small are exactly zero."""
@@ -85,6 +110,11 @@ def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray, int]], classes: i
     return leader(np.arange(GRAMS))
 
 
+def bound(chance: float, clean: np.ndarray, way: float) -> float:
+    """Some ``way`` up from what chance gives to the least of clean documents; no bound (0) when they are too few to tell."""
+    return float(chance + way * (min(clean) - chance)) if len(clean) >= FEW else 0.0
+
+
 def fit_language(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     """Train on about ``rows`` labelled documents (``labels``: doc_id, label); only their n-gram shares leave the executors."""
     sample = training_sample(docs, labels, rows).repartition(8, "doc_id").withColumn("aside", for_calibration(F.col("doc_id")))
@@ -99,11 +129,33 @@ def fit_language(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     data = [(grams, shares * rarity[grams], languages.index(label), aside) for grams, shares, label, aside in got]
     weights = follow_the_leader([row[:3] for row in data if not row[3]], len(languages))
     held = [row for row in data if row[3]]
+    truth = np.array([row[2] for row in held], int)
     scores = np.array([x @ weights[grams] for grams, x, *_ in held]).reshape(len(held), len(languages))
-    return LanguageModel(languages, weights * rarity[:, None], temperature(scores, np.array([row[2] for row in held], int)))
+    shown = np.zeros((len(languages), GRAMS), bool)
+    for grams, _, label, aside in data:
+        shown[label, grams] |= not aside
+    model = LanguageModel(languages, weights * rarity[:, None], shown, temperature(scores, truth))
+    if held:
+        odds = softmax(scores / model.temperature)
+        right = odds.argmax(axis=1) == truth
+        known = np.array([shares[shown[label, grams]].sum() for (grams, shares, *_), label in zip((row for row in got if row[3]), truth)])
+        # Close to chance, as a text that mixes two learned languages isn't certain either.
+        model.least_certain = bound(1 / len(languages), odds.max(axis=1)[right], 0.2)
+        model.least_shown = np.array([bound(shown[k].mean(), known[right & (truth == k)], 0.5) for k in range(len(languages))])
+    else:
+        model.least_shown = np.zeros(len(languages))
+    return model
 
 
 def with_language(docs: DataFrame, model: LanguageModel, columns: str = "lang_pred string, score double") -> DataFrame:
     """Append the language of each whole text and its probability."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_text_columns(docs, "text", columns, lambda: shared.value.predict)
+
+
+def in_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents in a language that the model has learned; all of them if it has learned none."""
+    if not model.languages:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return with_text_columns(docs, "text", "_known boolean", lambda: lambda text: (shared.value.knows(text),)).where("_known").select(docs.columns)

@@ -1,9 +1,14 @@
+import os
 import random
+import sys
 
+from pyspark.sql import functions as F
 from texts import ODD, documents, made_up
 
 from corpusmill.llm import language_id, quality
 
+sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
+
 GREEK = str.maketrans("etaoinshrdlu", "ετανικσηρδλυ")
 
 
@@ -50,3 +55,21 @@ def test_no_labelled_language(spark):
     docs = documents(spark, ["some words"])
     model = language_id.fit_language(docs, spark.createDataFrame([], "doc_id long, label string"))
     assert language_id.with_language(docs, model).first().lang_pred == "und"
+
+
+def test_texts_in_no_learned_language_are_left_out(spark):
+    latin = made_up(300, 1)
+    backwards = ["".join(w[::-1] + "o" for w in t.split(" ")) for t in made_up(300, 3)]
+    greek = [t.translate(GREEK) for t in made_up(40, 2)]
+    docs = documents(spark, latin + backwards + greek + ["123 !", None])
+    labels = spark.createDataFrame([(k, "la" if k < 300 else "xx") for k in range(600) if k % 2], "doc_id long, label string")
+    kept = language_id.in_known_language(docs, language_id.fit_language(docs, labels))
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(600)]
+
+
+def test_all_documents_stay_when_no_language_is_labelled(spark):
+    import corpus_pipeline
+
+    docs = documents(spark, made_up(5)).withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, docs, "").count() == 5
