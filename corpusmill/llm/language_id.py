@@ -12,16 +12,18 @@ kept out of the fit.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.llm.common import saved, with_text_columns
-from corpusmill.llm.learning import for_calibration, softmax, temperature, training_sample
+from corpusmill.llm.common import saved, ship_package, with_text_columns
+from corpusmill.llm.learning import sample_of_each_label, softmax, temperature
 
-TRAINING_ROWS = 3_000
+TRAINING_ROWS = 750  # per language
 GRAMS = 1 << 16  # n-grams are told apart by a hash
 BLOCK = 1 << 20  # characters looked at together
 SCALE = 30.0
@@ -110,22 +112,44 @@ def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray, int]], classes: i
     return leader(np.arange(GRAMS))
 
 
+def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """In how many texts each n-gram is, and how many texts have any."""
+    ship_package(docs.sparkSession)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, present = np.zeros(GRAMS + 1, np.int64), np.zeros(GRAMS + 1, bool)
+        for text in (t.as_py() for b in batches for t in b.column(0)):
+            for grams in gram_blocks(text):
+                present[grams] = present[GRAMS] = True
+            seen += present
+            present[:] = False
+        found = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[found])], ["gram", "n"])
+
+    seen = np.zeros(GRAMS + 1, np.int64)
+    for row in docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect():
+        seen[row.gram] = row.n
+    return seen[:GRAMS], int(seen[GRAMS])
+
+
 def bound(chance: float, clean: np.ndarray, way: float) -> float:
     """Some ``way`` up from what chance gives to the least of clean documents; no bound (0) when they are too few to tell."""
     return float(chance + way * (min(clean) - chance)) if len(clean) >= FEW else 0.0
 
 
 def fit_language(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Train on about ``rows`` labelled documents (``labels``: doc_id, label); only their n-gram shares leave the executors."""
-    sample = training_sample(docs, labels, rows).repartition(8, "doc_id").withColumn("aside", for_calibration(F.col("doc_id")))
+    """Train on up to ``rows`` labelled documents of each language (``labels``: doc_id, label).
+
+    How rare an n-gram is gets counted over all of ``docs``.  Only those counts
+    and the n-gram shares of the labelled documents leave the executors.
+    """
+    sample = sample_of_each_label(docs, labels, rows).repartition(8, "doc_id")
     frequencies = lambda text: tuple(a.tolist() for a in term_frequencies(text))
     got = saved(with_text_columns(sample, "text", "grams array<int>, shares array<float>", lambda: frequencies).drop("text"), "language-sample")
-    got = [(np.array(r.grams, int), np.array(r.shares), r.label, r.aside) for r in got.orderBy("doc_id").toLocalIterator() if r.grams]
+    got = [(np.array(r.grams, np.int32), np.array(r.shares, np.float32), r.label, r.aside) for r in got.orderBy("doc_id").toLocalIterator() if r.grams]
     languages = sorted({label for _, _, label, _ in got})
-    seen = np.zeros(GRAMS)
-    for grams, *_ in got:
-        seen[grams] += 1
-    rarity = SCALE * (np.log((1 + len(got)) / (1 + seen)) + 1)
+    seen, texts = document_frequencies(docs) if got else (np.zeros(GRAMS), 0)
+    rarity = SCALE * (np.log((1 + texts) / (1 + seen)) + 1)
     data = [(grams, shares * rarity[grams], languages.index(label), aside) for grams, shares, label, aside in got]
     weights = follow_the_leader([row[:3] for row in data if not row[3]], len(languages))
     held = [row for row in data if row[3]]

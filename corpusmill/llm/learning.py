@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,6 +20,22 @@ def training_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(labels.where(drawn)), "doc_id").select("doc_id", "text", "label")
 
 
+def sample_of_each_label(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """``text`` and ``label`` of ``rows`` labelled documents per label, or all of a label that has fewer.
+
+    A label's documents are those whose ids have the least hashes.  ``aside``
+    marks every fifth of a label, kept out of fitting for calibration; the
+    first four of a label are always fitted.
+    """
+    labels = labels.dropna(subset=["doc_id", "label"]).select("doc_id", "label", F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(1 << 30)).alias("draw"))
+    # Twice the rows are drawn by their hash alone, so that only few have to be put in order.
+    shares = labels.groupBy("label").agg((F.lit(2 * rows + 20) / F.count("*") * (1 << 30)).alias("below"))
+    drawn = labels.join(F.broadcast(shares), "label").where("draw < below")
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "doc_id"))
+    drawn = drawn.withColumn("place", place).where(F.col("place") <= rows).select("doc_id", "label", (F.col("place") % 5 == 0).alias("aside"))
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "text", "label", "aside")
+
+
 def for_calibration(doc_id: Column) -> Column:
     """A fifth of the sample, kept out of fitting to set the temperature."""
     return F.pmod(F.xxhash64(F.lit(8), doc_id), F.lit(5)) == 0

@@ -73,3 +73,19 @@ def test_all_documents_stay_when_no_language_is_labelled(spark):
 
     docs = documents(spark, made_up(5)).withColumn("lang", F.lit(None).cast("string"))
     assert corpus_pipeline.known_language(spark, docs, "").count() == 5
+
+
+def test_rare_language_is_learned_beside_a_common_one(spark):
+    texts = made_up(3000, 1, words=12) + [t.translate(GREEK) for t in made_up(8, 2)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(k, "la" if k < 3000 else "el") for k in range(3004)], "doc_id long, label string")
+    model = language_id.fit_language(docs, labels, rows=40)
+    assert model.languages == ["el", "la"]
+    got = language_id.with_language(docs.where("doc_id >= 2990"), model).collect()
+    assert all(r.lang_pred == ("la" if r.doc_id < 3000 else "el") for r in got)
+
+
+def test_rarity_is_counted_over_all_texts(spark):
+    seen, texts = language_id.document_frequencies(documents(spark, ["ab ab", "b", "", None, "7"]))
+    b = language_id.term_frequencies("b")[0]
+    assert texts == 2 and 2 in seen[b] and seen.max() == 2
