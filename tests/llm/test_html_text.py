@@ -36,6 +36,21 @@ def test_copied_article_between_changing_frames_stays(spark):
     assert all("same long story" in t for t in extract(spark, pages).values())
 
 
+def test_names_of_wrappers_do_not_hide_the_article(spark):
+    names = ["has-sidebar", "no-sidebar", "with-header", "social-science", "widget", "page header"]
+    pages = [(None, f'<body><div class="{n}"><article><p>Story {n}</p></article></div><div class="site-footer">Us</div></body>') for n in names]
+    pages += [(None, '<form id="all"><div class="share"><p>A long story without any marks</p></div></form><div class="cookie-banner">Accept</div>')]
+    assert extract(spark, pages) == {k: f"Story {n}" for k, n in enumerate(names)} | {len(names): "A long story without any marks"}
+
+
+def test_only_boxes_on_a_share_of_the_site_are_its_template(spark):
+    quote, menu = "<div><p>A famous quote</p></div>", "<ul><li>Home</li><li>Shop</li></ul><table><tr><td>Open daily</td></tr></table><p>Call us</p>"
+    pages = [("http://big.example/%d" % n, f"<body><div><p>Story {n} is long enough to be the story of its page, with all that belongs to it</p>{quote if n < 3 else ''}</div>{menu}</body>") for n in range(60)]
+    got = extract(spark, pages)
+    assert all(("A famous quote" in got[n]) == (n < 3) for n in range(60))
+    assert not any(w in t for t in got.values() for w in ("Home", "Open daily", "Call us"))
+
+
 def test_no_pages(spark):
     docs = spark.createDataFrame([], "page_id long, url string, html string")
     assert html_text.main_text(docs).count() == 0
