@@ -44,9 +44,9 @@ def simhash(text: str | None, shingle: int) -> int:
     return int(np.packbits(ones * 2 > total, bitorder="little").view("<u8")[0]) if total else 0
 
 
-def with_fingerprints(docs: DataFrame, shingle: int = 3, text: str = "text") -> DataFrame:
-    """Append ``fingerprint``, the SimHash of each whole text as a signed long."""
-    return with_text_columns(docs, text, "fingerprint long", lambda: lambda t: (int(np.uint64(simhash(t, shingle)).astype(np.int64)),))
+def with_fingerprints(docs: DataFrame, shingle: int = 3, text: str = "text", column: str = "fingerprint") -> DataFrame:
+    """Append the SimHash of each whole text as a signed long."""
+    return with_text_columns(docs, text, f"`{column}` long", lambda: lambda t: (int(np.uint64(simhash(t, shingle)).astype(np.int64)),))
 
 
 def _segment_keys(prints: DataFrame, distance: int) -> DataFrame:
@@ -104,6 +104,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, doc_id
 
 
 def one_per_group(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """The documents that name their near-duplicate group; those with a null id, which name none, all stay."""
-    copies = near_duplicates(docs, shingle, distance).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Exactly one row of each near-duplicate group: the one with the least id, nulls last.
+
+    Rows are told apart by a number of their own, so ids may be null, repeated
+    or shared by different texts.  Among rows of one id a hash of all columns decides.
+    """
+    rows = saved(with_fingerprints(docs.withColumn("_row", F.monotonically_increasing_id()), shingle, column="_print"), "simhash-rows")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), F.xxhash64(*docs.columns), F.col("_row").alias("row"))
+    firsts = saved(rows.groupBy(F.col("_print").alias("fingerprint")).agg(F.min(order).alias("first")), "simhash-firsts")
+    groups = connected_components(similar_fingerprints(firsts.select("fingerprint"), distance))
+    kept = firsts.join(groups, groups.node == firsts.fingerprint, "left").groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first"))
+    return rows.join(kept.select(F.col("first.row").alias("_row")), "_row", "left_semi").select(docs.columns)

@@ -67,3 +67,10 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [*range(20), 25]
     assert simhash.one_per_group(docs.limit(0)).count() == 0
+
+
+def test_one_row_stays_whatever_the_ids(spark):
+    a, b, c, d = made_up(4, 21)
+    rows = [(1, a), (1, a), (None, b), (None, b), (2, c), (3, c), (3, d), (None, a)]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (None, b), (2, c), (3, d)], key=str)
