@@ -33,7 +33,7 @@ START = 1 << 31  # stands before the first token of a word
 SPAN = 6  # symbols by which matching tokens are looked up together
 
 
-def _byte_symbols() -> list[str]:
+def byte_symbols() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies: itself, or else the next one from U+0100."""
     shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     moved = accumulate(b not in shown for b in range(256))
@@ -144,7 +144,7 @@ class Tokenizer:
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.word = regex.compile(split)
         self.marks = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
-        self.symbols = _byte_symbols()
+        self.symbols = byte_symbols()
         self.inside, self.last = _Matches(self, ""), _Matches(self, self.end)
         self.longer: dict[str, set[int]] = {}  # lengths of tokens that are longer than a span, by their start
         for token in self.vocab:
