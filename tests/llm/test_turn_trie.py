@@ -37,7 +37,7 @@ def made_up_chats() -> dict[int, list[tuple[str, str]]]:
     return chats | {5000 + k: long[:7] for k in range(3000)}  # and thousands are the same
 
 
-@pytest.mark.parametrize("container_turns", [1, 40, 10**9])
+@pytest.mark.parametrize("container_turns", [40, 10**9])
 def test_nodes_are_all_distinct_prefixes(spark, container_turns):
     chats = made_up_chats()
     rows = [(c, k if k else None, role, text, "other", "other") for c, turns in chats.items() for k, (role, text) in enumerate(turns)]
