@@ -46,7 +46,7 @@ class Graph:
         for at in range(0, len(nodes), 512):
             some, near = nodes[at:at + 512], sims[at:at + 512]
             x = self.x[some]
-            among = np.einsum("bid,bjd->bij", x, x, optimize=True)
+            among = x @ x.transpose(0, 2, 1)
             chosen = np.zeros(some.shape, bool)
             for j in range(some.shape[1]):
                 hidden = (chosen & (among[:, :, j] >= near[:, j, None])).any(axis=1)
@@ -99,28 +99,50 @@ class Graph:
         A node that is a hit is never dropped and always followed, so a family
         of near-copies is walked to its end however large it is.
         """
-        size = len(links)
-        seen = np.zeros(len(queries) * size, bool)
-        new = np.unique((np.arange(len(queries))[:, None] * size + entries).ravel())
-        who, node, sim, done = np.empty(0, int), np.empty(0, int), np.empty(0, np.float32), np.empty(0, bool)
+        size, rows = len(links), len(queries)
+        seen, once = np.zeros(rows * size, bool), np.empty(rows * size, np.int32)
+        nodes, sims, done = np.full((rows, beam), -1), np.full((rows, beam), -np.inf, np.float32), np.ones((rows, beam), bool)
+        hits: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        waiting = [np.empty((2, 0), int)]  # hits whose links are still to be followed
+        new = np.unique((np.arange(rows)[:, None] * size + entries).ravel())
         while True:
+            # Only new nodes are sorted: hits are put aside, the others compete with the beam of their query.
             seen[new] = True
-            who, node = np.concatenate([who, new // size]), np.concatenate([node, new % size])
-            sim = np.concatenate([sim, self._similarity(queries, new // size, new % size)])
-            done = np.concatenate([done, np.zeros(len(new), bool)])
-            order = np.lexsort((-sim, who))
-            who, node, sim, done = who[order], node[order], sim[order], done[order]
-            kept = (np.arange(len(who)) - np.searchsorted(who, who) < beam) | (sim >= hit)
-            who, node, sim, done = who[kept], node[kept], sim[kept], done[kept]
-            waiting = np.flatnonzero(~done)
-            if not len(waiting):
-                return who, node, sim
-            turn = np.arange(len(waiting)) - np.searchsorted(who[waiting], who[waiting])
-            waiting = waiting[(turn < 4) | (sim[waiting] >= hit)][:FOLLOWED]
-            done[waiting] = True
-            next_ = links[node[waiting]]
-            new = (who[waiting][:, None] * size + next_)[next_ >= 0]
-            new = np.unique(new[~seen[new]])
+            who, node = new // size, new % size
+            sim = self._similarity(queries, who, node)
+            hit_ = sim >= hit
+            if hit_.any():
+                hits.append((who[hit_], node[hit_], sim[hit_]))
+                waiting.append(np.stack([who[hit_], node[hit_]]))
+                who, node, sim = who[~hit_], node[~hit_], sim[~hit_]
+            better = sim > sims[who, -1]
+            if better.any():
+                who, node, sim = who[better], node[better], sim[better]
+                count = np.bincount(who, minlength=rows)
+                touched = np.flatnonzero(count)
+                row = (np.cumsum(count > 0) - 1)[who]
+                more, near = _table(row, node, sim, len(touched), min(beam, count.max()))
+                merged = np.concatenate([sims[touched], near], axis=1)
+                first = np.argsort(-merged, axis=1, kind="stable")[:, :beam]
+                sims[touched] = np.take_along_axis(merged, first, axis=1)
+                nodes[touched] = np.take_along_axis(np.concatenate([nodes[touched], more], axis=1), first, axis=1)
+                done[touched] = np.take_along_axis(np.concatenate([done[touched], more < 0], axis=1), first, axis=1)
+            follow = ~done & (np.cumsum(~done, axis=1) <= 4)
+            done |= follow
+            who, at = np.nonzero(follow)
+            found = np.concatenate(waiting, axis=1)
+            waiting = [found[:, FOLLOWED:]]
+            who, node = np.r_[who, found[0, :FOLLOWED]], np.r_[nodes[who, at], found[1, :FOLLOWED]]
+            if not len(who):
+                break
+            next_ = links[node]
+            new = (who[:, None] * size + next_)[next_ >= 0]
+            new = new[~seen[new]]
+            place = np.arange(len(new), dtype=np.int32)
+            once[new] = place
+            new = new[once[new] == place]
+        who, at = np.nonzero(nodes >= 0)
+        return tuple(map(np.concatenate, zip((who, nodes[who, at], sims[who, at]), *hits)))
 
     def _blocks(self, queries: np.ndarray, beam: int, hit: float = np.inf, depth: int | None = None, limit: int | None = None) -> Iterator[tuple[np.ndarray, ...]]:
         """Walk down the first ``depth`` layers, a block of queries at a time; while a layer is filled, only its first ``limit`` nodes are linked."""
