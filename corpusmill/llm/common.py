@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +30,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_order(df: DataFrame, name: str) -> DataFrame:
+    """Append a number that rises in the order in which the rows of a table were written, file after file."""
+    try:
+        part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+        return df.select("*", (F.shiftleft(part, 40) + F.col("_metadata.row_index")).alias(name))
+    except AnalysisException:  # not read from files: the order of the rows at hand
+        return df.withColumn(name, F.monotonically_increasing_id())
+
+
 def with_text_columns(df: DataFrame, text: str, columns: str, start: Callable[[], Callable[[str | None], tuple]]) -> DataFrame:
     """Append columns computed in Python from one text column, one text at a time.
 

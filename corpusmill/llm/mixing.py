@@ -55,16 +55,17 @@ def _inverse(weights: list[float]) -> list[float]:
     return np.interp(np.linspace(0, 1, STEPS + 1), asked / asked[-1], at).tolist()
 
 
-def planned(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats: int = REPEATS, doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+def planned(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats: int = REPEATS, doc_id: str = "doc_id", source: str = "source", text: str = "text", carried: tuple[str, ...] = ()) -> DataFrame:
     """Per document: ``size``, its source's ``source_size`` and ``target``, ``copies``, ``taken`` words and ``positions``.
 
     A size counts the runs without ASCII white space (null: 0).  ``positions``
     holds the training position, 0 to 1, of each copy.  Documents without
     words are taken as often as their whole source is.  One row per source and
     the sums of at most ``CELLS`` ranges per source are all that is gathered.
+    Columns named in ``carried`` come along.
     """
     words = F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    rows = saved(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), words.alias("size"), F.xxhash64(doc_id, text).alias("_place")), "mixing")
+    rows = saved(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), words.alias("size"), F.xxhash64(doc_id, text).alias("_place"), *carried), "mixing")
     cell = F.shiftrightunsigned("_place", 54)
     sums = rows.groupBy("source", cell.alias("_cell")).agg(F.sum("size").alias("_sum"))
     before = Window.partitionBy("source").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
@@ -86,14 +87,15 @@ def planned(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats: int
     position = lambda k: F.get("_inverse", step(k)) + (asked(k) - step(k)) * (F.get("_inverse", step(k) + 1) - F.get("_inverse", step(k)))
     return rows.withColumn("taken", F.col("size") * F.col("copies")).withColumn(
         "positions", F.slice(F.array(*(position(k) for k in range(repeats))), F.lit(1), F.col("copies"))).select(
-        "doc_id", "source", "size", "source_size", "target", "copies", "taken", "positions")
+        "doc_id", "source", "size", "source_size", "target", "copies", "taken", "positions", *carried)
 
 
 def mixed(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats: int = REPEATS) -> DataFrame:
-    """The documents in training order, each as often as the mix takes it.
+    """The documents in training order, each as often as the mix takes it; written to files, they keep that order.
 
-    Documents are matched to their plan by id; rows that share an id, or have none, are taken alike.
+    Every row has a plan of its own, also where ids are null or repeated.
     """
-    plan = planned(docs, weights, repeats).groupBy(F.col("doc_id").alias("_id")).agg(F.min_by("positions", "copies").alias("_positions"))
-    plan = plan.select("_id", F.explode("_positions").alias("_position"))
-    return docs.join(plan, F.expr("doc_id <=> _id")).repartitionByRange("_position").sortWithinPartitions("_position").select(docs.columns)
+    numbered = saved(docs.withColumn("_mixed_row", F.monotonically_increasing_id()), "mixing-rows")
+    plan = planned(numbered, weights, repeats, carried=("_mixed_row",)).select("_mixed_row", F.explode("positions").alias("_mixed_position"))
+    order = ["_mixed_position", "_mixed_row"]
+    return numbered.join(plan, "_mixed_row").repartitionByRange(*order).sortWithinPartitions(*order).select(docs.columns)

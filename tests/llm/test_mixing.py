@@ -1,9 +1,11 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 from texts import ODD, documents, made_up
 
 from corpusmill.llm import mixing
+from corpusmill.llm.common import saved, with_order
 
 
 def test_targets_follow_weights_up_to_the_repeat_limit():
@@ -39,3 +41,18 @@ def test_mixed_documents_are_repeated_in_training_order(spark):
         got[r.doc_id] += 1
     assert got == {k: n for k, n in copies.items() if n} and out.columns == docs.columns
     assert mixing.mixed(docs.limit(0)).count() == 0
+
+
+def test_rows_without_ids_are_planned_one_by_one(spark):
+    docs = documents(spark, made_up(500)).withColumn("doc_id", F.lit(None).cast("long")).withColumn("_id", F.lit(1))
+    copies = Counter(r.text for r in mixing.mixed(docs).collect())
+    plan = mixing.planned(docs, carried=("text",)).collect()
+    assert copies == Counter({r.text: r.copies for r in plan if r.copies}) and sum(copies.values()) > 300
+
+
+def test_order_of_training_outlives_files(spark):
+    docs = documents(spark, made_up(300))
+    plan = {r.doc_id: list(r.positions) for r in mixing.planned(docs).collect()}
+    back = with_order(saved(mixing.mixed(docs), "mixing-test"), "at")
+    order = [r.doc_id for r in back.orderBy("at").collect()]
+    assert order == [doc_id for _, doc_id in sorted((p, doc_id) for doc_id, positions in plan.items() for p in positions)]
