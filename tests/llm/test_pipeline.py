@@ -19,3 +19,4 @@ def test_every_stage_keeps_the_document_columns(spark):
             assert docs.schema == first.schema
     assert first.count() > counts[0] > counts[1] - 1 and counts[1] > counts[2] > 0 and counts[3] == counts[4] > 0
     assert docs.where("n_tokens != size(tokens)").count() == 0
+    assert docs.select("position").distinct().count() == counts[-1]
