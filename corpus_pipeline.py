@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.llm import bpe, language_id, mixing, quality, simhash
-from corpusmill.llm.common import read, saved
+from corpusmill.llm.common import read, saved, with_order
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,9 +37,9 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    tokens = bpe.with_tokens(docs.select("doc_id", "source", "text"), bpe.vocabulary())
-    return tokens.select("doc_id", "source", F.size("tokens").alias("n_tokens"), "tokens")
+    """Token ids of every document; ``position`` rises in training order."""
+    tokens = bpe.with_tokens(with_order(docs, "position").select("position", "doc_id", "source", "text"), bpe.vocabulary())
+    return tokens.select("position", "doc_id", "source", F.size("tokens").alias("n_tokens"), "tokens")
 
 
 STAGES = [
