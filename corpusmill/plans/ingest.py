@@ -30,7 +30,7 @@ from corpusmill.operators.dedup import hot_texts, mark_duplicates
 from corpusmill.operators.language import LanguageModel, detect_language as _detect, fit_language_model
 from corpusmill.operators.ordering import limit_by_size as _limit
 from corpusmill.operators.verdict import METADATA_COLUMNS, GateInputs, domain_gate, judge, with_metadata
-from corpusmill.session import new_work_dir
+from corpusmill.session import materialize, new_work_dir
 from corpusmill.sources import sinks
 from corpusmill.sources.jsonl import LONG_STRINGS
 from corpusmill.sources.tables import read_table
@@ -362,14 +362,6 @@ def curated_rows(judged: DataFrame) -> DataFrame:
     return acc.withColumn("size_bytes", utf8_bytes("text"))
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet under ``path`` and read it back, so later steps that
-    read it several times (quantiles, counts, numbering) do not recompute it, and a
-    lost executor recomputes from the written table instead of the whole lineage."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def caps(sources) -> dict[str, float]:
     """Output cap in MiB per source."""
     return {s.name: s.cap_mib for s in sources}

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from corpusmill.config import DEFAULT_EXPORT, validate_sources
 from corpusmill.operators.ordering import limit_by_size
 from corpusmill.operators.verdict import GateInputs, judge
-from corpusmill.plans.ingest import _meta_struct, caps, curated_rows, materialize, read_jsonl
+from corpusmill.plans.ingest import _meta_struct, caps, curated_rows, read_jsonl
+from corpusmill.session import materialize
 from corpusmill.sources.sinks import path_exists
 from corpusmill.sources.tables import RAW_DOCS
 

@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 from collections import Counter
 
 import pytest
@@ -175,3 +176,16 @@ def test_tokenize_offsets_round_trip(spark):
             assert prev.start <= cur.start and prev.end <= cur.end and cur.start <= prev.end
         for piece, o in zip(pieces, r.offsets):
             assert piece in text[o.start:o.end].encode("utf-8")
+
+
+def test_merging_in_partitions_learns_the_same_merges(spark):
+    rng = random.Random(11)
+    texts = ["aaaa aaa aa", "abab abcabc bcbc", "été 中文中文 \U0001f600\U0001f600"] * 3
+    texts += [" ".join("".join(rng.choices("abcde", k=rng.randint(1, 7))) for _ in range(30)) for _ in range(60)]
+    rows = [(source, text) for source in ("s", "t") for text in texts[source == "t":]] + [("u", "ab"), ("u", "ab"), ("none", "abc")]
+    counts = bpe.pretoken_counts(spark.createDataFrame(rows, "source string, text string")).cache()
+    sizes = {"s": 300, "t": 285, "u": 300}
+    alone = sorted(map(tuple, bpe.train_bpe(counts, sizes).collect()))
+    assert len(alone) > 50
+    for pieces in (0, 150):
+        assert sorted(map(tuple, bpe.train_bpe(counts, sizes, single_task_pieces=pieces).collect())) == alone
