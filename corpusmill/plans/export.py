@@ -20,7 +20,8 @@ from corpusmill.config import DEFAULT_EXPORT, DEFAULT_SOURCES, ExportSpec
 from corpusmill.functions.text import collapse_whitespace
 from corpusmill.operators import bpe, layout as lay, reports
 from corpusmill.operators.ordering import split_train_validation as _split
-from corpusmill.session import new_work_dir
+from corpusmill.plans import tokenizer_store
+from corpusmill.session import materialize, new_work_dir
 from corpusmill.sources import jsonl, sinks
 from corpusmill.sources.tables import read_table
 
@@ -43,7 +44,6 @@ def scan_jsonl_tolerant(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_jsonl_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every curated data file read strictly: all its rows, or one row naming its first malformed line."""
     return jsonl.scan_strict_by_file(export_lines(spark, tables_dir))
-    return spark.read.schema(STRICT_SCHEMA).parquet(out)
 
 
 def scan_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,36 +94,9 @@ def bpe_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bpe.pair_counts(bpe.pretoken_counts(train_texts(export_lines(spark, tables_dir))))
 
 
-def fit_tokenizers(spark: SparkSession, lines: DataFrame, out_dir: str, spec: ExportSpec = DEFAULT_EXPORT,
-                   vocab_sizes: dict[str, int] = VOCAB_SIZES, known: DataFrame | None = None) -> DataFrame:
-    """Train each source named in ``vocab_sizes``, save merges as a table and each model in the two-file form with its fingerprint.
-
-    Sources with merges in ``known`` keep those and aren't trained.
-    """
-    kept = {r.source for r in known.select("source").distinct().collect()} if known is not None else set()
-    new = {source: size for source, size in vocab_sizes.items() if source not in kept}
-    merges = known
-    if new or known is None:
-        merges = bpe.train_bpe(bpe.pretoken_counts(train_texts(lines, spec, tuple(new))), new, spec.min_pair_freq)
-        merges = merges.unionByName(known.select(merges.columns)) if kept else merges
-    table = os.path.join(out_dir, "merges")
-    merges.write.mode("overwrite").parquet(table)
-    merges = spark.read.parquet(table)
-    # Merge lists are bounded by the configured vocabulary sizes.
-    per_source: dict[str, list[tuple[int, str, str]]] = {}
-    for r in merges.select("source", "rank", "left", "right").collect():
-        per_source.setdefault(r.source, []).append((r.rank, r.left, r.right))
-    prints = []
-    for src, rows in sorted(per_source.items()):
-        pairs = [(a, b) for _, a, b in sorted(rows)]
-        vocab_json, merges_txt = bpe.model_files(pairs)
-        sinks.write_text_file(spark, os.path.join(out_dir, "tokenizers", src, "vocab.json"), vocab_json)
-        sinks.write_text_file(spark, os.path.join(out_dir, "tokenizers", src, "merges.txt"), merges_txt)
-        prints.append((src, bpe.fingerprint(vocab_json, merges_txt), len(pairs)))
-    spark.createDataFrame(prints, "source string, fingerprint string, merges int").coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(out_dir, "fingerprints")
-    )
-    return merges
+def fit_tokenizers(spark: SparkSession, lines: DataFrame, out_dir: str, spec: ExportSpec = DEFAULT_EXPORT, vocab_sizes: dict[str, int] = VOCAB_SIZES) -> DataFrame:
+    """Train each source named in ``vocab_sizes``, save merges as a table and each model in the two-file form with its fingerprint."""
+    return tokenizer_store.fit(spark, train_texts(lines, spec, tuple(vocab_sizes)), out_dir, spec.min_pair_freq, vocab_sizes)
 
 
 def train_bpe(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,11 +106,11 @@ def train_bpe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merges.select("source", "rank", "left", "right")
 
 
-def encode_rows(rows: DataFrame, merges: DataFrame, with_offsets: bool = False) -> DataFrame:
-    """Collapse whitespace, then encode with each source's merges."""
+def encode_rows(rows: DataFrame, merges: DataFrame, with_offsets: bool = False, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """Collapse whitespace, then encode with each source's merges; columns in ``keep`` come along."""
     models = bpe.collect_models(merges)
     prepared = rows.withColumn("text", collapse_whitespace(F.coalesce(F.col("text"), F.lit(""))))
-    enc = bpe.encode(prepared, models, keep=("line_id",), with_offsets=with_offsets)
+    enc = bpe.encode(prepared, models, keep=keep, with_offsets=with_offsets)
     return enc
 
 
@@ -164,74 +137,22 @@ def tokenize_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enc.select("source", "line_id", "tokens", "offsets", "token_count")
 
 
-def corpus_digest(lines: DataFrame, spec: ExportSpec = DEFAULT_EXPORT, vocab_sizes: dict[str, int] = VOCAB_SIZES) -> DataFrame:
-    """Per source: rows and an order-free digest of the training texts, plus a digest of the settings."""
-    texts = train_texts(lines, spec)
-    agg = texts.groupBy("source").agg(
-        F.count(F.lit(1)).alias("corpus_rows"),
-        F.sum(F.xxhash64("text").cast("decimal(38,0)")).cast("string").alias("_h"),
-        F.sum(F.hash("text").cast("decimal(38,0)")).cast("string").alias("_h2"),
-    )
-    settings = F.concat_ws(
-        ":", F.lit(str(spec.seed)), F.lit(str(spec.train_share)), F.lit(str(spec.min_pair_freq)),
-        F.coalesce(F.create_map(*[x for k, v in vocab_sizes.items() for x in (F.lit(k), F.lit(v))])[F.col("source")].cast("string"), F.lit("")),
-    )
-    return agg.select(
-        "source", "corpus_rows",
-        F.sha2(F.concat_ws(":", F.col("corpus_rows").cast("string"), "_h", "_h2"), 256).alias("corpus_digest"),
-        F.sha2(settings, 256).alias("settings_digest"),
-    )
-
-
-def registry_decisions(current: DataFrame, saved: DataFrame | None) -> DataFrame:
-    """'reuse' where a saved tokenizer has the same corpus and settings digests, else 'retrain'."""
-    if saved is None:
-        return current.withColumn("fingerprint", F.lit(None).cast("string")).withColumn("decision", F.lit("retrain"))
-    s = saved.select("source", F.col("corpus_digest").alias("_cd"), F.col("settings_digest").alias("_sd"), "fingerprint")
-    j = current.join(s, "source", "left")
-    same = (F.col("_cd") == F.col("corpus_digest")) & (F.col("_sd") == F.col("settings_digest"))
-    return j.select(
-        "source", "corpus_rows", "corpus_digest", "settings_digest",
-        F.when(same, F.col("fingerprint")).alias("fingerprint"),
-        F.when(F.coalesce(same, F.lit(False)), F.lit("reuse")).otherwise(F.lit("retrain")).alias("decision"),
-    )
-
-
-def fit_changed_tokenizers(spark: SparkSession, lines: DataFrame, out_dir: str, spec: ExportSpec = DEFAULT_EXPORT,
-                           vocab_sizes: dict[str, int] = VOCAB_SIZES, earlier: str | None = None) -> DataFrame:
-    """Merges per source, taken from an ``earlier`` export's folder where neither texts nor settings have changed since.
-
-    The registry by which the next export decides is saved under ``out_dir``,
-    which has to be another folder than ``earlier``.
-    """
-    current = corpus_digest(lines, spec, vocab_sizes)
-    known = None
-    if earlier:
-        decided = registry_decisions(current, spark.read.parquet(os.path.join(earlier, "registry")))
-        same = decided.where("decision = 'reuse'").select("source")
-        known = spark.read.parquet(os.path.join(earlier, "merges")).join(same, "source", "left_semi")
-    merges = fit_tokenizers(spark, lines, out_dir, spec, vocab_sizes, known)
-    prints = spark.read.parquet(os.path.join(out_dir, "fingerprints")).select("source", "fingerprint")
-    current.join(prints, "source").write.mode("overwrite").parquet(os.path.join(out_dir, "registry"))
-    return merges
-
-
 def tokenizer_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decide per source whether the saved tokenizer can be reused.
+    """Per source, whether the tokenizer saved by the last export serves its newest snapshot or a new one has to be trained.
 
-    A fresh registry retrains every source; after training, the registry
-    records each source's digests and fingerprint, and the decision is taken
-    again against it.
+    The last export is made again from the snapshots that came before the
+    newest ones; a source with one snapshot has no saved tokenizer yet.
     """
     lines = export_lines(spark, tables_dir)
-    out = new_work_dir(spark, "registry")
-    current = corpus_digest(lines)
-    first = registry_decisions(current, None)
-    fit_tokenizers(spark, lines, out)
-    prints = spark.read.parquet(os.path.join(out, "fingerprints"))
-    saved = first.drop("fingerprint").join(prints.select("source", "fingerprint"), "source", "left")
-    saved.write.mode("overwrite").parquet(os.path.join(out, "registry"))
-    return registry_decisions(corpus_digest(lines), spark.read.parquet(os.path.join(out, "registry")))
+    store = new_work_dir(spark, "registry")
+    newest = jsonl.latest_files(lines, SOURCE_NAMES)
+    before = lines.join(newest, "file_name", "left_anti")
+    earlier = tuple(r.source for r in jsonl.latest_files(before, SOURCE_NAMES, require_all=False).collect())
+    if earlier:
+        tokenizer_store.current_tokenizers(spark, materialize(split_rows(before, sources=earlier), os.path.join(store, "rows")), os.path.join(store, "saved"), DEFAULT_EXPORT, VOCAB_SIZES)
+    current = tokenizer_store.corpus_digests(snapshot_rows(lines), DEFAULT_EXPORT, VOCAB_SIZES)
+    return tokenizer_store.decisions(current, tokenizer_store.saved_entries(spark, os.path.join(store, "saved"))).select(
+        "source", "docs", "texts_digest", "settings_digest", "fingerprint", "decision")
 
 
 # ---------------------------------------------------------------- layout over encoded documents
@@ -368,34 +289,38 @@ def shard_fill_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the whole export job
 
+def export_rows(spark: SparkSession, rows: DataFrame, out_dir: str, store: str, spec: ExportSpec = DEFAULT_EXPORT, vocab_sizes: dict[str, int] = VOCAB_SIZES) -> dict:
+    """Export curated ``rows`` (source, line_id, text, meta_json): tokenizers, shards with metadata, index and manifest.
+
+    Every source found in the rows is exported.  Tokenizers come from ``store``
+    where a source hasn't changed; new ones are saved there for later exports.
+    """
+    # Parsed rows, with their split, and encoded rows are written once; all later steps read them.
+    rows = materialize(_split(rows, "source", "line_id", spec), os.path.join(out_dir, "rows"))
+    merges = tokenizer_store.current_tokenizers(spark, rows, store, spec, vocab_sizes)
+    encoded = encode_rows(rows, merges, keep=("line_id", "text", "meta_json")).withColumnRenamed("line_id", "doc_id")
+    encoded = materialize(encoded, os.path.join(out_dir, "encoded"))
+    placed = materialize(lay.layout(encoded.select("source", "doc_id", "tokens"), spec), os.path.join(out_dir, "layout"))
+    paths = write_export_files(spark, placed.join(encoded.select("doc_id", "text", "tokens", "meta_json"), "doc_id"), out_dir, spec.seed)
+    return {**paths, "rows": rows, "merges": merges, "encoded": encoded, "layout": placed, "out_dir": out_dir}
+
+
 def run_export(spark: SparkSession, lines: DataFrame, schedule: DataFrame, out_dir: str, spec: ExportSpec = DEFAULT_EXPORT,
-               sources=DEFAULT_SOURCES, earlier: str | None = None) -> dict:
-    """The export job.  Writes tokenizers, encoded rows, shards, index, manifest and mixtures under ``out_dir``.
+               sources=DEFAULT_SOURCES, store: str | None = None) -> dict:
+    """The export job over each source's newest snapshot, with the mixture plan and a summary, under ``out_dir``.
 
-    Tokenizers of an ``earlier`` export's folder are used again for sources that haven't changed.
+    ``store`` is the folder of saved tokenizers that exports share; by default
+    each export has its own.
     """
-    names = tuple(s.name for s in sources)
     sizes = {s.name: s.vocab_size for s in sources}
-    merges = fit_changed_tokenizers(spark, lines, out_dir, spec, sizes, earlier)
-    rows = snapshot_rows(lines, names)
-    encoded_dir = os.path.join(out_dir, "encoded")
-    # Encoding is the costly Python step; its result is written once and read
-    # by both the layout and the payload join.
-    encode_rows(rows, merges).join(rows.select("line_id", "text"), "line_id").select(
-        "source", F.col("line_id").alias("doc_id"), collapse_whitespace(F.col("text")).alias("text"), "tokens", "token_count"
-    ).write.mode("overwrite").parquet(encoded_dir)
-    encoded = spark.read.parquet(encoded_dir)
-    placed = lay.layout(encoded.select("source", "doc_id", "tokens"), spec)
-    shard_rows = placed.join(encoded.select("doc_id", "text", "tokens"), "doc_id", "inner")
-    paths = write_export_files(spark, shard_rows, out_dir, spec.seed)
-    manifest = spark.read.schema(MANIFEST_SCHEMA).json(paths["manifest"])
-    mixtures = reports.curriculum_mixtures(schedule, manifest)
+    done = export_rows(spark, snapshot_rows(lines, tuple(sizes)), out_dir, store or os.path.join(out_dir, "saved-tokenizers"), spec, sizes)
+    mixtures = reports.curriculum_mixtures(schedule, spark.read.schema(MANIFEST_SCHEMA).json(done["manifest"]))
     mix_dir = os.path.join(out_dir, "mixtures")
     sinks.write_mixture_plan(mixtures, mix_dir)
-    summary = reports.export_summary(encoded, lay.bucket_by_length(encoded), placed, len(spec.buckets))
+    summary = reports.export_summary(done["encoded"], lay.bucket_by_length(done["encoded"]), done["layout"], len(spec.buckets))
     summary_rows = [r.asDict() for r in summary.orderBy("source").collect()]
     sinks.write_text_file(spark, os.path.join(out_dir, "summary.json"), json.dumps(summary_rows, indent=2))
-    return {**paths, "mixtures": mix_dir, "encoded": encoded_dir, "summary": summary_rows, "out_dir": out_dir}
+    return {**done, "mixtures": mix_dir, "summary": summary_rows}
 
 
 def export_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,8 +51,12 @@ def fresh_lines(spark: SparkSession, corpus_dir: str, run_id: str, first_line_id
     )
 
 
-def run_all(spark: SparkSession, tables_dir: str, out_dir: str, sources=DEFAULT_SOURCES, spec: ExportSpec = DEFAULT_EXPORT) -> DataFrame:
-    """Ingest then export every source; returns one report row per source."""
+def run_all(spark: SparkSession, tables_dir: str, out_dir: str, sources=DEFAULT_SOURCES, spec: ExportSpec = DEFAULT_EXPORT,
+            store: str | None = None) -> DataFrame:
+    """Ingest then export every source; returns one report row per source.
+
+    Runs that share a ``store`` folder use each other's tokenizers for unchanged sources.
+    """
     sources = validate_sources(sources)
     inputs = ig.gate_inputs(spark, tables_dir)
     ingest = ig.run_curation(spark, ig.raw_docs(spark, tables_dir), sources, inputs, os.path.join(out_dir, "ingest"))
@@ -61,7 +65,7 @@ def run_all(spark: SparkSession, tables_dir: str, out_dir: str, sources=DEFAULT_
     next_id = 0 if next_id is None else int(next_id) + 1
     new = fresh_lines(spark, ingest["corpus"], ingest["run_id"], next_id)
     lines = old.unionByName(new)
-    exported = ex.run_export(spark, lines, read_table(spark, tables_dir, "mix_schedule"), os.path.join(out_dir, "export"), spec, sources)
+    exported = ex.run_export(spark, lines, read_table(spark, tables_dir, "mix_schedule"), os.path.join(out_dir, "export"), spec, sources, store)
 
     names = tuple(s.name for s in sources)
     accepted = spark.createDataFrame(
@@ -69,8 +73,8 @@ def run_all(spark: SparkSession, tables_dir: str, out_dir: str, sources=DEFAULT_
         "source string, accepted_rows bigint, output_mib double",
     )
     latest = ex.jsonl.latest_files(lines, names, require_all=False).withColumnRenamed("file_name", "snapshot")
-    train = ex.split_rows(lines, spec, names).groupBy("source").agg(F.count_if(F.col("split") == "train").alias("train_rows"))
-    merges = spark.read.parquet(os.path.join(exported["out_dir"], "merges")).groupBy("source").agg(F.count(F.lit(1)).alias("merges"))
+    train = exported["rows"].groupBy("source").agg(F.count_if(F.col("split") == "train").alias("train_rows"))
+    merges = exported["merges"].groupBy("source").agg(F.count(F.lit(1)).alias("merges"))
     summary = spark.createDataFrame(
         [(r["source"], r["total_tokens"], r["total_records"], r["shards"]) for r in exported["summary"]],
         "source string, total_tokens bigint, total_records bigint, shards bigint",
@@ -137,13 +141,14 @@ def main(argv=None, spark: SparkSession | None = None) -> DataFrame:
     ap = argparse.ArgumentParser(prog="corpusmill", description="Curate and export text corpora with Spark.")
     ap.add_argument("--config", required=True, help="JSON run configuration")
     ap.add_argument("--out", default=None, help="output folder (default: a new folder under spark.checkpoint.dir)")
+    ap.add_argument("--tokenizers", default=None, help="folder of saved tokenizers, shared by runs (default: one per run)")
     standalone = spark is None
     args = ap.parse_args(argv)
     if spark is None:
         spark = SparkSession.builder.appName("corpusmill").getOrCreate()
     tables, sources, spec = parse_config(json.loads(sinks.read_text_file(spark, args.config)))
     out = args.out or new_work_dir(spark, "run")
-    report = run_all(spark, tables, out, sources, spec)
+    report = run_all(spark, tables, out, sources, spec, args.tokenizers)
     if standalone:
         # The report has one row per configured source.
         for row in report.orderBy("source").collect():

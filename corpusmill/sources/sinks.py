@@ -21,10 +21,15 @@ def _by_shard(df: DataFrame) -> DataFrame:
 
 
 def write_shards(rows: DataFrame, out_dir: str) -> None:
-    """One Parquet file per shard holding text, tokens and meta(token_count), rows in idx order."""
-    data = rows.select(
-        *SHARD_KEYS, "idx", "text", "tokens", F.struct(F.col("token_count").cast("bigint").alias("token_count")).alias("meta")
-    )
+    """One Parquet file per shard holding text, tokens and meta, rows in idx order.
+
+    ``meta`` has the token count and, where ``rows`` carry ``meta_json``, the
+    document's own metadata as it was curated, in ``meta.document``.
+    """
+    meta = [F.col("token_count").cast("bigint").alias("token_count")]
+    if "meta_json" in rows.columns:
+        meta.append(F.col("meta_json").alias("document"))
+    data = rows.select(*SHARD_KEYS, "idx", "text", "tokens", F.struct(*meta).alias("meta"))
     _by_shard(data).drop("idx").write.mode("overwrite").partitionBy(*SHARD_KEYS).parquet(out_dir)
 
 
@@ -109,6 +114,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(target))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that a path with wildcards matches, in order; none if its folder doesn't exist."""
+    target, fs = _hadoop_path(spark, pattern)
+    return sorted(str(status.getPath()) for status in fs.globStatus(target) or [])
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file (a model file, a summary) to the file system Spark writes tables to.
 
