@@ -216,6 +216,25 @@ def verify_outputs(manifest: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
+def checksum_audit(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Bytes of stored files against their valid manifest entry, the one written last: ok, mismatch, missing or unlisted.
+
+    At equal times the greater checksum counts, then the greater source.
+    Checksums are compared without regard to letter case.
+    """
+    entry = F.max(F.struct("written_at", F.lower("file_sha256").alias("sha256"), "source"))
+    valid = manifest.groupBy("file").agg(entry.alias("entry"), F.count("*").alias("entries"))
+    # Files are hashed where they are read; only their checksums are shuffled.
+    stored = files.select("file", F.sha2("content", 256).alias("actual_sha256"))
+    status = (
+        F.when(F.col("entries").isNull(), "unlisted").when(F.col("actual_sha256").isNull(), "missing")
+        .when(F.col("actual_sha256") == F.col("entry.sha256"), "ok").otherwise("mismatch")
+    )
+    return stored.join(valid, "file", "full_outer").select(
+        "file", "entry.source", F.col("entry.sha256").alias("recorded_sha256"), "actual_sha256",
+        F.coalesce("entries", F.lit(0)).cast("bigint").alias("entries"), status.alias("status"))
+
+
 def mixture_token_budget(schedule: DataFrame, manifest: DataFrame, index: DataFrame) -> DataFrame:
     """Per schedule row: weight share, tokens available in the source's shards, supportable phase size."""
     files = manifest.select("source", "file").distinct()

@@ -289,7 +289,8 @@ def shard_fill_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the whole export job
 
-def export_rows(spark: SparkSession, rows: DataFrame, out_dir: str, store: str, spec: ExportSpec = DEFAULT_EXPORT, vocab_sizes: dict[str, int] = VOCAB_SIZES) -> dict:
+def export_rows(spark: SparkSession, rows: DataFrame, out_dir: str, store: str, spec: ExportSpec = DEFAULT_EXPORT, vocab_sizes: dict[str, int] = VOCAB_SIZES,
+                files: dict[str, str] | None = None) -> dict:
     """Export curated ``rows`` (source, line_id, text, meta_json): tokenizers, shards with metadata, index and manifest.
 
     Every source found in the rows is exported.  Tokenizers come from ``store``
@@ -297,12 +298,12 @@ def export_rows(spark: SparkSession, rows: DataFrame, out_dir: str, store: str,
     """
     # Parsed rows, with their split, and encoded rows are written once; all later steps read them.
     rows = materialize(_split(rows, "source", "line_id", spec), os.path.join(out_dir, "rows"))
-    merges = tokenizer_store.current_tokenizers(spark, rows, store, spec, vocab_sizes)
+    merges, tokenizers = tokenizer_store.current_tokenizers(spark, rows, store, spec, vocab_sizes, files)
     encoded = encode_rows(rows, merges, keep=("line_id", "text", "meta_json")).withColumnRenamed("line_id", "doc_id")
     encoded = materialize(encoded, os.path.join(out_dir, "encoded"))
     placed = materialize(lay.layout(encoded.select("source", "doc_id", "tokens"), spec), os.path.join(out_dir, "layout"))
     paths = write_export_files(spark, placed.join(encoded.select("doc_id", "text", "tokens", "meta_json"), "doc_id"), out_dir, spec.seed)
-    return {**paths, "rows": rows, "merges": merges, "encoded": encoded, "layout": placed, "out_dir": out_dir}
+    return {**paths, "rows": rows, "merges": merges, "tokenizers": tokenizers, "encoded": encoded, "layout": placed, "out_dir": out_dir}
 
 
 def run_export(spark: SparkSession, lines: DataFrame, schedule: DataFrame, out_dir: str, spec: ExportSpec = DEFAULT_EXPORT,

@@ -32,7 +32,7 @@ def _wrapped(opening: str, closing: str) -> Column:
     return F.from_json(F.concat(F.lit(opening), F.col("_t"), F.lit(closing)), "variant", LONG_STRINGS)
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
+def parsed_objects(lines: DataFrame) -> DataFrame:
     """Non-blank lines with ``_v``, their JSON object; null unless the line is one complete object and nothing else.
 
     The parser stops at the end of the first value, so a line is read as the
@@ -56,7 +56,7 @@ def scan_tolerant(lines: DataFrame) -> DataFrame:
     # Variants sort their keys, so objects are cut out of the line, which keeps the order they were written in.
     meta = F.expr("to_json(variant_get(_v, '$.meta'))")
     written = F.when(_member_type("meta").startswith("OBJECT"), F.get_json_object("_t", "$.meta"))
-    return _parsed(lines).where(_member_type("text") == "STRING").select(
+    return parsed_objects(lines).where(_member_type("text") == "STRING").select(
         "line_id",
         "file_name",
         F.expr("variant_get(_v, '$.text', 'string')").alias("text"),
@@ -80,7 +80,7 @@ def scan_strict(lines: DataFrame) -> DataFrame:
     Blank lines are skipped.  Absent or null ``text`` becomes ''; a non-string
     value becomes its JSON text.  ``has_meta`` is true when ``meta`` is an object.
     """
-    p = _parsed(lines.where(F.col("file_name").endswith(".jsonl")))
+    p = parsed_objects(lines.where(F.col("file_name").endswith(".jsonl")))
     message = F.concat(F.lit(MALFORMED + " "), F.col("line_id").cast("string"), F.lit(" in "), F.col("file_name"))
     checked = F.when(F.col("_v").isNull(), F.raise_error(message)).otherwise(F.lit(True))
     return p.withColumn("_checked", checked).where(F.col("_checked")).select("line_id", "file_name", *_strict_columns())
@@ -92,7 +92,7 @@ def scan_strict_by_file(lines: DataFrame) -> DataFrame:
     A file with a malformed line gives one row, ``failed``, for the first such
     line; every other file gives all its rows.
     """
-    p = _parsed(lines.where(F.col("file_name").endswith(".jsonl")))
+    p = parsed_objects(lines.where(F.col("file_name").endswith(".jsonl")))
     # One row per malformed file, from an aggregate with a map-side step.
     broken = p.where("_v IS NULL").groupBy("file_name").agg(F.min("line_id").alias("line_id"))
     whole = p.join(broken.select("file_name"), "file_name", "left_anti").select("line_id", "file_name", F.lit(False).alias("failed"), *_strict_columns())

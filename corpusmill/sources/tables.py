@@ -55,6 +55,15 @@ SHARD_INDEX = T.StructType([
     T.StructField("sha256", T.StringType()),
 ])
 
+STORED_FILES = T.StructType([T.StructField("file", T.StringType()), T.StructField("content", T.BinaryType())])
+STORED_MANIFEST = T.StructType([
+    T.StructField("file", T.StringType()),
+    T.StructField("shard_id", T.StringType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("file_sha256", T.StringType()),
+    T.StructField("written_at", T.TimestampType()),
+])
+
 BLOCKED_WORDS = T.StructType([T.StructField("word", T.StringType())])
 DOMAIN_TERMS = T.StructType([T.StructField("category", T.StringType()), T.StructField("term", T.StringType())])
 MIX_SCHEDULE = T.StructType([
@@ -70,6 +79,8 @@ SCHEMAS = {
     "encoded_docs": ENCODED_DOCS,
     "shard_manifest": SHARD_MANIFEST,
     "shard_index": SHARD_INDEX,
+    "stored_files": STORED_FILES,
+    "stored_manifest": STORED_MANIFEST,
     "blocked_words": BLOCKED_WORDS,
     "domain_terms": DOMAIN_TERMS,
     "mix_schedule": MIX_SCHEDULE,

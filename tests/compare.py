@@ -21,7 +21,7 @@ def data_dir(scale: str) -> str:
 
 TABLES = (
     "raw_docs", "lang_samples", "export_lines", "encoded_docs", "shard_manifest", "shard_index",
-    "blocked_words", "domain_terms", "mix_schedule",
+    "blocked_words", "domain_terms", "mix_schedule", "stored_files", "stored_manifest",
 )
 
 

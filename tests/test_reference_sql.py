@@ -5,6 +5,7 @@ import pytest
 from corpusmill.plans import export as ex
 from corpusmill.plans import ingest as ig
 from corpusmill.plans import reference_sql
+from corpusmill.plans import snapshots as sn
 
 from compare import assert_same, duck
 from compare import data_dir
@@ -13,7 +14,7 @@ SQL = reference_sql()
 
 
 def query(name):
-    return getattr(ig, name, None) or getattr(ex, name)
+    return getattr(ig, name, None) or getattr(ex, name, None) or getattr(sn, name)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
