@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHARD_KEYS = ("source", "bucket", "shard")
+SHARD_SCHEMA = "text string, tokens array<int>, meta struct<token_count: bigint, document: string>, source string, bucket int, shard int"
 
 
 def _by_shard(df: DataFrame) -> DataFrame:
@@ -35,10 +36,10 @@ def write_shards(rows: DataFrame, out_dir: str) -> None:
 
 def read_shards(spark: SparkSession, out_dir: str) -> DataFrame:
     """Shard rows read back: source, bucket, shard from the location, idx from the row position in the file."""
-    df = spark.read.parquet(out_dir).select(
-        "source", F.col("bucket").cast("int").alias("bucket"), F.col("shard").cast("int").alias("shard"),
+    df = spark.read.schema(SHARD_SCHEMA).parquet(out_dir).select(
+        "source", "bucket", "shard",
         F.col("_metadata.row_index").cast("bigint").alias("idx"), "text", "tokens",
-        F.col("meta.token_count").alias("token_count"), F.col("_metadata.file_path").alias("file"),
+        F.col("meta.token_count").alias("token_count"), F.col("meta.document").alias("document"), F.col("_metadata.file_path").alias("file"),
     )
     return df
 
