@@ -20,6 +20,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from hashlib import blake2b
+from html import unescape
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
@@ -49,6 +50,31 @@ NAMED = re.compile(rf"(?<!\S)(?:{_PLACE}[_-]+)*{_REGION}(?:[_-]+(?:{_REGION}|{_P
 COMMENTS = re.compile(rf"(?<!\S)(?:comments?|respond|disqus)(?:[_-]+(?:{_PLACE}|thread))*(?!\S)")
 
 
+DEPTH = 50  # boxes inside of each other; what is nested deeper counts to the last of them
+
+_COMMENT_OR_RAW = re.compile(r"<!--|<(script|style|textarea|title)(?=[\s/>])", re.I)
+_RAW_ENDS = {tag: re.compile(f"</{tag}", re.I) for tag in ("script", "style", "textarea", "title")}
+
+
+def _without_comments(html: str) -> str:
+    """The page without comments, each read once; one that is never closed goes on to the end.
+
+    What looks like a comment in a script or another element of raw text isn't one.
+    """
+    kept, at, until = [], 0, 0
+    for found in _COMMENT_OR_RAW.finditer(html):
+        if found.start() < until:
+            continue
+        if found[1]:
+            end = _RAW_ENDS[found[1].lower()].search(html, found.end())
+            until = end.start() if end else len(html)
+            continue
+        kept.append(html[at:found.start()])
+        end = html.find("-->", found.end() - 2)
+        at = until = len(html) if end < 0 else end + 3
+    return "".join([*kept, html[at:]])
+
+
 class _Page(HTMLParser):
     """Text blocks and boxes of one page, collected while it is read."""
 
@@ -62,6 +88,19 @@ class _Page(HTMLParser):
         self.articles: list[tuple[int, ...]] = []  # the doubtful regions around each article
         self.text: list[str] = []
         self.numbers = 0
+        self.boxed: list[bool] = []  # whether each open element but the first is a box
+        self.tags = Counter()  # open elements by their tag
+
+    def read(self, html: str) -> None:
+        """Read a whole page.  No tag can end after the last ``>``: an unfinished one there is dropped, as browsers do."""
+        html = _without_comments(html)
+        end = html.rfind(">") + 1
+        self.feed(html[:end])
+        self.close()
+        self.handle_data(unescape(re.split(r"<(?=[A-Za-z/!?])", html[end:], maxsplit=1)[0]))
+        self.end_block()
+        while len(self.open) > 1:
+            self.close_element()
 
     def end_block(self) -> None:
         words = " ".join("".join(self.text).split())
@@ -85,15 +124,18 @@ class _Page(HTMLParser):
         page = tag in ("html", "body")
         out = out or tag in NOT_ARTICLE or bool(named and not page and COMMENTS.search(named))
         self.numbers += 1
-        if tag in DOUBTFUL or named and not page and NAMED.search(named):
+        if (tag in DOUBTFUL or named and not page and NAMED.search(named)) and len(regions) < DEPTH:
             regions = (*regions, self.numbers)
         if tag in ARTICLE and not article and not out:
             self.articles.append(regions)
-        if tag not in UNBOXED:
+        boxed = tag not in UNBOXED and len(boxes) < DEPTH
+        if boxed:
             if tag in LINES and boxes:
                 self.lines[self.numbers] = boxes[-1]
             boxes = (*boxes, self.numbers)
         self.open.append((tag, out, (article or tag in ARTICLE) and not out, blake2b(f"<{tag} {named}>".encode("utf-8", "replace"), digest_size=8), boxes, regions))
+        self.boxed.append(boxed)
+        self.tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -102,15 +144,16 @@ class _Page(HTMLParser):
         if tag in INLINE:
             return
         self.end_block()
-        if any(e[0] == tag for e in self.open):
+        if self.tags[tag]:
             while self.close_element() != tag:
                 pass
 
     def close_element(self) -> str:
         tag, _, _, found, boxes, _ = self.open.pop()
+        self.tags[tag] -= 1
         digest = found.digest()
         self.open[-1][3].update(digest)
-        if tag not in UNBOXED:
+        if self.boxed.pop():
             self.digests[boxes[-1]] = digest
         return tag
 
@@ -120,12 +163,6 @@ class _Page(HTMLParser):
         if not out:
             self.text.append(data)
 
-    def finish(self) -> None:
-        self.close()
-        self.end_block()
-        while len(self.open) > 1:
-            self.close_element()
-
 
 def _number(digest: bytes) -> int:
     return int.from_bytes(digest, "big", signed=True)
@@ -152,21 +189,27 @@ def parse(html: str | None) -> tuple[list[dict], list[dict]]:
     is content wherever else it turns up.
     """
     page = _Page()
-    page.feed(html or "")
-    page.finish()
+    page.read(html or "")
     blocks = _article_blocks(page)
     inside, size = Counter(), Counter()
     whole = total = 0
+    held: dict[int, list] = {}  # by innermost box: those around it, marks and length of the text in it
     for text, _, boxes, _ in blocks:
         mark = _number(blake2b(text.encode("utf-8", "replace"), digest_size=7).digest())
         whole, total = whole + mark, total + len(text)
+        if boxes:
+            sums = held.setdefault(boxes[-1], [boxes, 0, 0])
+            sums[1] += mark
+            sums[2] += len(text)
+    for boxes, mark, length in held.values():
         for box in boxes:
             inside[box] += mark
-            size[box] += len(text)
+            size[box] += length
     own = max((b for b, n in size.items() if 2 * n >= total and b not in page.lines), default=None)
     boxes = {b: _number(page.digests[b]) for b in size if own is None or page.lines.get(b) != own}
+    known = {inner: [boxes[b] for b in around if b in boxes] for inner, (around, _, _) in held.items()}
     return (
-        [{"text": text, "boxes": [boxes[b] for b in around if b in boxes]} for text, _, around, _ in blocks],
+        [{"text": text, "boxes": known[around[-1]] if around else []} for text, _, around, _ in blocks],
         list({digest: {"box": digest, "around": (whole - inside[b]) % (1 << 63), "used": 2 * size[b] < total} for b, digest in boxes.items()}.values()),
     )
 

@@ -1,3 +1,7 @@
+import time
+
+import pytest
+
 from corpusmill.llm import html_text
 
 
@@ -54,3 +58,17 @@ def test_only_boxes_on_a_share_of_the_site_are_its_template(spark):
 def test_no_pages(spark):
     docs = spark.createDataFrame([], "page_id long, url string, html string")
     assert html_text.main_text(docs).count() == 0
+
+
+@pytest.mark.parametrize("page", ["<div>x" * 100_000, "<div>" * 50_000 + "</p>" * 50_000, "<!--" * 100_000, "<a b=" * 60_000, '<a b="' * 60_001 + ">", "<script>" * 60_000])
+def test_hostile_pages_are_read_in_linear_time(page):
+    start = time.process_time()
+    blocks, _ = html_text.parse("<p>kept</p>" + page)
+    assert time.process_time() - start < 30 and blocks[0]["text"] == "kept"
+
+
+def test_comments_and_unfinished_tags():
+    text = lambda html: [b["text"] for b in html_text.parse(html)[0]]
+    assert text("<p>a<!-- <p>no</p> -->b</p><script>'<!--'</script><p>c &lt; d</p> 1 < 2 &amp; 3 <a href=") == ["ab", "c < d", "1 < 2 & 3"]
+    assert text("<p>a</p><!-- never closed <p>b</p>") == ["a"]
+    assert text("<div>" * 300 + "deep") == ["deep"]
