@@ -35,7 +35,7 @@ SHARED = KEY_BITS - 3 * ID_BITS  # bits of the first id that don't choose the co
 WORDS = 1 << 18  # words that a task numbers before it starts anew
 STEP = 250_000  # words counted at a time
 CONTAINER = 50_000  # phrases above which a container is burst
-HELD = 1_500_000  # phrases held by a task
+HELD = 700_000  # phrases held by a task
 BITS = 1 << 28  # at most 32 MiB
 MIX = (40503, 30011)  # odd factors that spread a pair's checksums over the table
 
