@@ -10,14 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.llm.common import bucket_of
-
 GRAM = 3
 WINDOW = 4
-ROWS = 3000  # documents whose neighbours are looked up together
 # Letters and digits in runs of up to 12, so that scripts without spaces are cut too.
 WORD = r"[\p{L}\p{M}\p{N}]{1,12}"
 LOW = (1 << 32) - 1
@@ -78,48 +75,15 @@ def likeness(one: Column, other: Column) -> Column:
         F.size(s.a) + F.size(s.b) == 0, F.lit(1.0)).otherwise(2.0 * F.size(F.array_intersect(s.a, s.b)) / (F.size(s.a) + F.size(s.b))))
 
 
-def with_next_text(docs: DataFrame, rows: int = ROWS) -> DataFrame:
-    """``doc_id``, ``text`` and ``next_text``, the text of the document with the next id; after the last comes the first.
+def with_likenesses(docs: DataFrame, text: str, others: tuple[str, ...], gram: int = GRAM, window: int = WINDOW) -> DataFrame:
+    """Append ``fingerprint`` of a text column and, for each of ``others``, ``<other>_fingerprint`` and ``near_<other>``.
 
-    Null texts are empty.  Ids are cut into ranges of about ``rows``
-    documents; each range also gets the first document of the next one, so no
-    task sees more than its range.  Null ids come first, and equal ids are
-    ordered by text.
-    """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    n, known, least = docs.agg(F.count("*"), F.count("doc_id"), F.min("doc_id")).first()
-    ranges = max(1, -(-n // rows))
-    cuts = docs.agg(F.percentile_approx("doc_id", [k / ranges for k in range(1, ranges)], F.lit(max(10_000, 20 * ranges)))).first()[0] if ranges > 1 else []
-    cuts = sorted({c for c in cuts or [] if c != least or known < n})
-    part = bucket_of(F.col("doc_id"), cuts)
-    first = F.col("doc_id").isNull() if known < n else F.col("doc_id") == least
-    starts = F.array(*map(F.lit, cuts)) if cuts else F.array(F.lit(None).cast("long"))
-    places = F.filter(F.array(
-        F.struct(F.lit(0).alias("copy"), F.col("_part").alias("part"), F.lit(0).alias("late")),
-        F.when(F.get(starts, F.col("_part") - 1) == F.col("doc_id"), F.struct(F.lit(1).alias("copy"), (F.col("_part") - 1).alias("part"), F.lit(0).alias("late"))),
-        F.when(first, F.struct(F.lit(1).alias("copy"), F.lit(len(cuts)).alias("part"), F.lit(1).alias("late"))),
-    ), lambda p: p.isNotNull())
-    spread = docs.withColumn("_part", part).withColumn("_place", F.explode(places)).select("doc_id", "text", "_place.*")
-    order = Window.partitionBy("part").orderBy("late", F.asc_nulls_first("doc_id"), "text")
-    return spread.withColumn("next_text", F.lead("text").over(order)).where("copy = 0").select("doc_id", "text", "next_text")
-
-
-def edit_audit(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
-    """How well fingerprints recognise edited texts and tell different ones apart.
-
-    Of each text, the last half of its characters is replaced by as many from
-    the start of the next document.  ``near_edited`` and ``near_next`` are the
-    likeness of its fingerprint to that of the edited text and that of the next
-    document.  ``fingerprint`` columns are digests of kept hashes and positions.
+    ``fingerprint`` columns are digests of kept hashes and positions; the
+    likenesses are those of the fingerprints themselves.  Null texts are empty.
     """
-    half = F.expr("char_length(text) div 2").cast("int")
-    rows = with_next_text(docs).withColumn("edited", F.concat(
-        F.substring("text", F.lit(1), F.char_length("text") - half), F.substring("next_text", F.lit(1), half)))
     digest = lambda kept: F.lower(F.lpad(F.hex(F.xxhash64(kept)), 16, "0"))
-    row = lambda r: F.struct(
-        digest(r.own).alias("fingerprint"), digest(r.edited).alias("edited_fingerprint"),
-        likeness(r.own, r.edited).alias("near_edited"), likeness(r.own, r.next).alias("near_next"))
-    kept = F.struct(winnow(F.col("text"), gram, window).alias("own"), winnow(F.col("edited"), gram, window).alias("edited"), winnow(F.col("next_text"), gram, window).alias("next"))
-    return rows.select(
-        "doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        F.inline(F.transform(F.array(kept), row)))
+    row = lambda r: F.struct(digest(r["own"]).alias("fingerprint"), *(
+        column for o in others for column in (digest(r[o]).alias(f"{o}_fingerprint"), likeness(r["own"], r[o]).alias(f"near_{o}"))))
+    # Every text is fingerprinted once, however often it is compared.
+    kept = F.struct(winnow(F.col(text), gram, window).alias("own"), *(winnow(F.col(o), gram, window).alias(o) for o in others))
+    return docs.select("*", F.inline(F.transform(F.array(kept), row)))

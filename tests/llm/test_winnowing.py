@@ -1,5 +1,3 @@
-import hashlib
-
 from pyspark.sql import functions as F
 from texts import ODD, documents, made_up
 
@@ -35,22 +33,11 @@ def test_shared_passage_is_always_found(spark):
     assert set.intersection(*sets)
 
 
-def test_every_document_meets_the_next_one(spark):
-    texts = ODD + made_up(200)
-    docs = documents(spark, texts).repartition(6)
-    for rows in (7, 3000):
-        got = {r.doc_id: (r.text, r.next_text) for r in winnowing.with_next_text(docs, rows).collect()}
-        assert got == {k: (t or "", texts[(k + 1) % len(texts)] or "") for k, t in enumerate(texts)}
-    assert winnowing.edit_audit(docs.limit(0)).count() == 0
-    assert winnowing.edit_audit(documents(spark, ["only one here now"])).first().near_next == 1.0
-
-
-def test_audit_of_edited_texts(spark):
-    texts = ODD + made_up(200, words=200)
-    for r in winnowing.edit_audit(documents(spark, texts)).collect():
-        text, after = texts[r.doc_id] or "", texts[(r.doc_id + 1) % len(texts)] or ""
-        half = len(text) // 2
-        assert r.n_chars == len(text)
-        assert r.edited_sha256 == hashlib.sha256((text[:len(text) - half] + after[:half]).encode()).hexdigest()
-        if r.doc_id >= len(ODD) and len(text.split()) > 60:
-            assert 0.3 < r.near_edited < 0.7 and (r.near_next < 0.1 or r.doc_id == len(texts) - 1)
+def test_likeness_of_texts(spark):
+    text = " ".join(made_up(3, words=200))
+    rows = [(1, text, text, text + " and more", "x"), (2, None, "", text, "x"), (3, "one two", "one two!", "two one", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, same string, other string, row string")
+    got = {r.doc_id: r for r in winnowing.with_likenesses(docs, "text", ("same", "other")).collect()}
+    assert all(r.near_same == 1.0 and r.same_fingerprint == r.fingerprint for r in got.values())
+    assert 0.9 < got[1].near_other < 1 and got[2].near_other == got[3].near_other == 0 and got[3].row == "x"
+    assert winnowing.with_likenesses(docs.limit(0), "text", ("same",)).count() == 0
