@@ -16,10 +16,8 @@ from pyspark.sql import functions as F
 
 from corpusmill.config import SourceSpec
 from corpusmill.functions.patterns import COPYRIGHT, PII_PATTERNS, WORD_CHAR
-from corpusmill.functions.text import char_length, explode_values, word_count
-
-# Largest word list turned into one regular expression.
-MAX_BLOCKLIST = 5000
+from corpusmill.functions.text import char_length, word_count
+from corpusmill.functions.wordlist import any_of, folded
 
 
 def _text(col: str = "text") -> Column:
@@ -102,98 +100,30 @@ def pii_hits(text_col: str = "text", patterns=None) -> Column:
 
 @dataclass(frozen=True)
 class Blocklist:
-    """Distinct lower-cased blocked words, ready for counting.
-
-    ``words`` are compiled into one case-insensitive whole-word regex.  A list
-    longer than ``MAX_BLOCKLIST`` keeps there only its entries that hold a
-    non-word character; its word-only entries stay a one-column table
-    (``plain``, column ``word``) that is joined to the word runs of each text.
-    A word-only entry can match only a whole run, and a match of an entry
-    with a non-word character starts and ends at run edges and wins over a
-    word-only entry at the same start, so the count is the regex hits plus the
-    runs outside those matches whose lower-cased form is in the table.
-    """
+    """Blocked words, lower-cased."""
 
     words: tuple[str, ...]
-    plain: DataFrame | None = None
 
     def __iter__(self):
         return iter(self.words)
 
 
-def _words(words) -> list[str]:
-    return list(words.words if isinstance(words, Blocklist) else words)
-
-
 def blocklist_pattern(words) -> str | None:
-    """One case-insensitive whole-word alternation over the distinct lower-cased words."""
-    uniq = sorted({w.lower() for w in _words(words) if w}, key=lambda w: (-len(w), w))
-    if not uniq:
-        return None
-    if len(uniq) > MAX_BLOCKLIST:
-        raise ValueError(f"blocklist has {len(uniq)} words; at most {MAX_BLOCKLIST} fit one pattern")
-    alt = "|".join(re.escape(w) for w in uniq)
-    return f"(?iu)(?<!{WORD_CHAR})(?:{alt})(?!{WORD_CHAR})"
+    """Any of the words as a whole word, ignoring case; at each place the longest one matches."""
+    forms = {folded(w) for w in words if w}
+    return f"(?iu)(?<!{WORD_CHAR}){any_of(forms)}(?!{WORD_CHAR})" if forms else None
 
 
 def load_blocklist(blocked: DataFrame, col: str = "word") -> Blocklist:
-    """Distinct lower-cased words of a blocklist table.
-
-    Up to ``MAX_BLOCKLIST`` words are collected and become one pattern; a
-    longer list keeps its word-only entries as a table and collects only the
-    others, which must themselves fit one pattern.
-    """
-    lowered = blocked.select(F.lower(F.col(col)).alias("word")).where(F.col("word").isNotNull() & (F.col("word") != "")).distinct()
-    rows = lowered.limit(MAX_BLOCKLIST + 1).collect()
-    if len(rows) <= MAX_BLOCKLIST:
-        return Blocklist(tuple(sorted(r.word for r in rows)))
-    only_word_chars = F.col("word").rlike(f"^{WORD_CHAR}+$")
-    others = lowered.where(~only_word_chars).limit(MAX_BLOCKLIST + 1).collect()
-    if len(others) > MAX_BLOCKLIST:
-        raise ValueError(f"more than {MAX_BLOCKLIST} blocked entries hold a non-word character")
-    return Blocklist(tuple(sorted(r.word for r in others)), plain=lowered.where(only_word_chars))
+    """Distinct lower-cased words of a blocklist table, which has to fit the memory of one machine."""
+    lowered = blocked.select(F.lower(F.col(col)).alias("word")).where("word != ''").distinct()
+    return Blocklist(tuple(sorted(r.word for r in lowered.collect())))
 
 
 def profanity_hits(words, text_col: str = "text") -> Column:
-    """Whole-word hits of the words compiled into the pattern (all of a small list)."""
-    if isinstance(words, Blocklist) and words.plain is not None:
-        raise ValueError("a blocklist with a word table is counted by with_profanity_hits")
-    pat = blocklist_pattern(words)
-    if pat is None:
-        return F.lit(0).cast("bigint")
-    return F.regexp_count(_text(text_col), F.lit(pat)).cast("bigint")
-
-
-def plain_word_runs(words, text_col: str = "text") -> Column:
-    """Lower-cased word runs of a text that no pattern entry of ``words`` covers."""
-    t = _text(text_col)
-    pat = blocklist_pattern(words)
-    if pat is not None:
-        t = F.regexp_replace(t, F.lit(pat), F.lit(" "))
-    return F.transform(F.regexp_extract_all(t, F.lit(f"{WORD_CHAR}+"), 0), lambda w: F.lower(w))
-
-
-def with_profanity_hits(df: DataFrame, words, text_col: str = "text", out_col: str = "prof_hits") -> DataFrame:
-    """Add ``out_col``: whole-word blocklist hits per row, for a list of any size.
-
-    A large list's word table is joined to the word runs of each distinct
-    text.  The distinct texts come from an aggregation by text hash that
-    combines map-side, so a text repeated by a third of the rows reaches the
-    join once per map task rather than once per row.
-    """
-    hits = profanity_hits(Blocklist(tuple(_words(words))), text_col)
-    if not isinstance(words, Blocklist) or words.plain is None:
-        return df.withColumn(out_col, hits)
-    key = "_blocked_key"
-    keyed = df.withColumn(key, F.sha2(_text(text_col), 256))
-    texts = keyed.groupBy(key).agg(F.first(_text(text_col)).alias("_blocked_text"))
-    runs = texts.select(key, explode_values(plain_word_runs(words, "_blocked_text")).alias("word")).where(F.col("word").isNotNull())
-    per_text = runs.join(words.plain, "word", "inner").groupBy(key).agg(F.count(F.lit(1)).alias("_blocked_runs"))
-    return (
-        keyed.join(per_text, key, "left")
-        .withColumn(out_col, hits + F.coalesce(F.col("_blocked_runs"), F.lit(0)).cast("bigint"))
-        .drop(key, "_blocked_runs")
-    )
+    """Whole-word blocklist hits of a text, for a list of any length."""
+    pattern = blocklist_pattern(words)
+    return F.lit(0).cast("bigint") if pattern is None else F.regexp_count(_text(text_col), F.lit(pattern)).cast("bigint")
 
 
 def density(hits: Column, text_col: str = "text") -> Column:
@@ -216,10 +146,7 @@ def content_signals(df: DataFrame, words, text_col: str = "text", threshold: flo
         .withColumn("pii_hits", pii_hits(text_col))
         .withColumn("pii_density_raw", density(F.col("pii_hits"), text_col))
     )
-    out = (
-        with_profanity_hits(out, words, text_col)
-        .withColumn("prof_density_raw", density(F.col("prof_hits"), text_col))
-    )
+    out = out.withColumn("prof_hits", profanity_hits(words, text_col)).withColumn("prof_density_raw", density(F.col("prof_hits"), text_col))
     reason = (
         F.when(F.col("copyright_hit"), F.lit("copyright"))
         .when(F.col("pii_density_raw") > threshold, F.lit("pii"))

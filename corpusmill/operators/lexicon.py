@@ -1,66 +1,34 @@
 """Domain-lexicon scoring for the medical gate.
 
-The lexicon is a list of (category, term).  Up to ``MAX_TERMS`` entries it is
-read once on the driver and compiled into one count per distinct term, so
-scoring is a single narrow projection with no join and no shuffle.  A longer
-lexicon keeps its single-word terms as a table that is joined to the word
-runs of each distinct cleaned text; only its phrase terms are collected, and
-they must fit the limit.  A term counts once for each distinct category that
-lists it.
+The lexicon is a list of (category, term) of any length.  All terms share one
+pattern, which finds the longest term at each place of a cleaned text; a small
+table tells which categories list that term or a shorter one that it begins
+with.  Scoring is a single narrow projection with no join and no shuffle.  A
+term counts once for each distinct category that lists it.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.functions.patterns import WS
+from corpusmill.functions.patterns import BLANKS, WS
 from corpusmill.functions.text import explode_values
+from corpusmill.functions.wordlist import any_of
 
-MAX_TERMS = 2000
 _EDGE = "[A-Za-z0-9_]"
+PER_TABLE = 64  # terms looked through to find one
 
 
-@dataclass(frozen=True)
-class LexiconTable:
-    """A lexicon too long to compile: single-word terms as a (category, term) table, phrases collected."""
-
-    single: DataFrame
-    phrases: dict[str, list[str]]
-    categories: tuple[str, ...] = ()
-
-
-def _entries(terms: DataFrame) -> DataFrame:
-    return (
-        terms.select(F.col("category"), F.lower(F.col("term")).alias("term"))
-        .where(F.col("category").isNotNull() & F.col("term").isNotNull() & (F.col("term") != ""))
-        .distinct()
-    )
-
-
-def _grouped(rows) -> dict[str, list[str]]:
-    out: dict[str, list[str]] = {}
-    for r in rows:
-        out.setdefault(r.category, []).append(r.term)
-    return {c: sorted(ts) for c, ts in sorted(out.items())}
-
-
-def load_lexicon(terms: DataFrame) -> dict[str, list[str]] | LexiconTable:
-    """category -> sorted distinct lower-cased terms; a ``LexiconTable`` beyond ``MAX_TERMS`` entries."""
-    entries = _entries(terms)
-    rows = entries.limit(MAX_TERMS + 1).collect()
+def load_lexicon(terms: DataFrame) -> dict[str, list[str]]:
+    """category -> sorted distinct lower-cased terms; the lexicon has to fit the memory of one machine."""
+    rows = terms.select("category", F.lower("term").alias("term")).where("category IS NOT NULL AND term != ''").distinct().collect()
     if not rows:
         raise ValueError("the domain lexicon is empty")
-    if len(rows) <= MAX_TERMS:
-        return _grouped(rows)
-    single = F.col("term").rlike("^[a-z0-9]+$")
-    phrases = entries.where(~single).limit(MAX_TERMS + 1).collect()
-    if len(phrases) > MAX_TERMS:
-        raise ValueError(f"more than {MAX_TERMS} lexicon entries are phrases")
-    return LexiconTable(single=entries.where(single), phrases=_grouped(phrases))
+    return {c: sorted(r.term for r in rows if r.category == c) for c in sorted({r.category for r in rows})}
 
 
 def cleaned_text(text_col: str = "text") -> Column:
@@ -69,95 +37,59 @@ def cleaned_text(text_col: str = "text") -> Column:
     return F.regexp_replace(t, f"[^a-z0-9{WS}-]", " ")
 
 
-def term_pattern(term: str) -> str:
-    return f"(?<!{_EDGE}){re.escape(term)}(?!{_EDGE})"
+def _bounded(pattern: str) -> str:
+    return f"(?<!{_EDGE}){pattern}(?!{_EDGE})"
+
+
+def _edge(term: str, at: int) -> bool:
+    """Whether a term goes on with a word character at a place."""
+    return at < len(term) and re.match(_EDGE, term[at]) is not None
+
+
+def _meets_itself(term: str) -> bool:
+    """Whether two places of a term can overlap, as in 'a b a b a'; only the first of them counts."""
+    return any(term.endswith(term[:n]) and not _edge(term, n) and not _edge(term, len(term) - n - 1) for n in range(1, len(term)))
+
+
+def _categories_found(lexicon: dict[str, list[str]], clean: Column) -> Column:
+    """The number of a category for each hit that it has in a cleaned text, as strings."""
+    listed: dict[str, list[int]] = {}
+    for number, terms in enumerate(lexicon.values()):
+        for term in terms:
+            listed.setdefault(term, []).append(number)
+    # Cleaned texts hold no other characters, so other terms are never found.
+    listed = {t: c for t, c in listed.items() if re.fullmatch(f"[a-z0-9{BLANKS}-]+", t)}
+    alone = {t for t in listed if _meets_itself(t)}
+    found = [F.flatten(F.array_repeat(F.array(*(F.lit(str(c)) for c in listed[t])), F.regexp_count(clean, F.lit(_bounded(re.escape(t)))))) for t in sorted(alone)]
+    shared = listed.keys() - alone
+    if shared:
+        tables: list[list[str]] = [[] for _ in range(len(shared) // PER_TABLE + 1)]
+        for term in sorted(shared):
+            begun = [term[:n] for n in range(1, len(term) + 1) if term[:n] in shared and not _edge(term, n)]
+            tables[crc32(term.encode()) % len(tables)].append(f"{term}:{' '.join(str(c) for t in begun for c in listed[t])}")
+        lookup = F.array(*(F.str_to_map(F.lit(",".join(t)), F.lit(","), F.lit(":")) for t in tables))
+        places = F.regexp_extract_all(clean, F.lit(f"(?<!{_EDGE})(?=({any_of(shared)})(?!{_EDGE}))"), 1)
+        found.append(F.flatten(F.transform(places, lambda t: F.split(F.element_at(F.get(lookup, (F.crc32(t.cast("binary")) % len(tables)).cast("int")), t), " "))))
+    return F.concat(*found) if found else F.when(clean.isNotNull(), F.array().cast("array<string>"))
 
 
 def lexicon_signals(df: DataFrame, lexicon: dict[str, list[str]], text_col: str = "text", applies: Column | None = None) -> DataFrame:
     """Per-category hits, ``word_count``, ``total_medical_terms``, ``category_score`` and ``medical_density``.
 
-    Single-word terms are matched by cutting the cleaned text once into runs
-    of [a-z0-9] (the only word characters left after cleaning, so a run equal
-    to a term is exactly a bounded occurrence) and keeping the runs found in
-    a literal term map.  Terms with a space or a hyphen are counted with their
-    own bounded regex.  Rows where ``applies`` is false get nulls and cost no
-    work.
+    Rows where ``applies`` is false get nulls and cost no work.
     """
     cleaned = cleaned_text(text_col)
     if applies is not None:
         cleaned = F.when(applies, cleaned)
-    out = df.withColumn("_clean", cleaned)
-    if isinstance(lexicon, LexiconTable):
-        return _signals_from_table(out, lexicon)
-    single = sorted({t for ts in lexicon.values() for t in ts if re.fullmatch("[a-z0-9]+", t)})
-    multi = sorted({t for ts in lexicon.values() for t in ts} - set(single))
-    term_map = F.create_map(*[x for t in single for x in (F.lit(t), F.lit(True))]) if single else None
-    if term_map is not None:
-        tokens = F.regexp_extract_all(F.col("_clean"), F.lit("[a-z0-9]+"), 0)
-        out = out.withColumn("_hits", F.filter(tokens, lambda t: F.coalesce(F.element_at(term_map, t), F.lit(False))))
-    multi_cols = {t: f"_m{i}" for i, t in enumerate(multi)}
-    for t, c in multi_cols.items():
-        out = out.withColumn(c, F.regexp_count(F.col("_clean"), F.lit(term_pattern(t))).cast("bigint"))
-    cats = []
-    for cat, ts in lexicon.items():
-        mine = [t for t in ts if t in single]
-        hits = F.lit(0).cast("bigint")
-        if mine:
-            arr = F.array(*[F.lit(t) for t in mine])
-            hits = hits + F.size(F.filter("_hits", lambda x: F.array_contains(arr, x))).cast("bigint")
-        for t in ts:
-            if t in multi_cols:
-                hits = hits + F.col(multi_cols[t])
-        cats.append(F.struct(F.lit(cat).alias("category"), hits.alias("hits")))
-    out = out.withColumn("category_hits", F.when(F.col("_clean").isNotNull(), F.array(*cats)))
-    drop = ["_clean", *multi_cols.values()] + (["_hits"] if term_map is not None else [])
-    return _totals(out).drop(*drop)
-
-
-def _totals(out: DataFrame) -> DataFrame:
-    """Word count, total hits, categories hit and density from ``_clean`` and ``category_hits``."""
+    out = df.withColumn("_clean", cleaned).withColumn("_found", _categories_found(lexicon, F.col("_clean")))
+    hits = lambda number: F.size(F.filter("_found", lambda c: c == str(number))).cast("bigint")
+    categories = F.array(*(F.struct(F.lit(c).alias("category"), hits(k).alias("hits")) for k, c in enumerate(lexicon)))
+    out = out.withColumn("category_hits", F.when(F.col("_clean").isNotNull(), categories))
     out = out.withColumn("word_count", F.regexp_count(F.col("_clean"), F.lit(f"[^{WS}]+")).cast("bigint"))
     out = out.withColumn("total_medical_terms", F.aggregate("category_hits", F.lit(0).cast("bigint"), lambda a, x: a + x["hits"]))
     out = out.withColumn("category_score", F.size(F.filter("category_hits", lambda x: x["hits"] > 0)).cast("bigint"))
-    out = out.withColumn(
-        "medical_density",
-        F.when(F.col("word_count") > 0, F.col("total_medical_terms").cast("double") / F.col("word_count").cast("double")),
-    )
-    return out
-
-
-def _signals_from_table(out: DataFrame, lexicon: LexiconTable) -> DataFrame:
-    """Per-category hits of a large lexicon; ``category_hits`` lists only the categories hit.
-
-    Hits depend only on the cleaned text, so they are computed once per
-    distinct cleaned text (an aggregation by its hash that combines
-    map-side, so a text repeated by a third of the rows is not funnelled
-    through one task) and joined back by that hash.
-    """
-    key = "_lex_key"
-    out = out.withColumn(key, F.sha2(F.col("_clean"), 256))
-    texts = out.where(F.col(key).isNotNull()).groupBy(key).agg(F.first("_clean").alias("_t"))
-    runs = texts.select(key, explode_values(F.regexp_extract_all(F.col("_t"), F.lit("[a-z0-9]+"), 0)).alias("term"))
-    runs = runs.where(F.col("term").isNotNull()).groupBy(key, "term").agg(F.count(F.lit(1)).alias("hits"))
-    per_cat = runs.join(lexicon.single, "term", "inner").select(key, "category", "hits")
-    phrase_hits = [
-        F.struct(F.lit(cat).alias("category"), sum(
-            (F.regexp_count(F.col("_t"), F.lit(term_pattern(t))).cast("bigint") for t in ts), F.lit(0).cast("bigint")
-        ).alias("hits"))
-        for cat, ts in lexicon.phrases.items()
-    ]
-    if phrase_hits:
-        phrases = texts.select(key, explode_values(F.array(*phrase_hits)).alias("c")).select(key, "c.category", "c.hits")
-        per_cat = per_cat.unionByName(phrases)
-    per_cat = per_cat.groupBy(key, "category").agg(F.sum("hits").cast("bigint").alias("hits")).where(F.col("hits") > 0)
-    per_text = per_cat.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct("category", "hits"))).alias("_cats")
-    )
-    out = out.join(per_text, key, "left").withColumn(
-        "category_hits",
-        F.when(F.col("_clean").isNotNull(), F.coalesce(F.col("_cats"), F.array().cast("array<struct<category:string,hits:bigint>>"))),
-    )
-    return _totals(out).drop(key, "_cats", "_clean")
+    density = F.col("total_medical_terms").cast("double") / F.col("word_count").cast("double")
+    return out.withColumn("medical_density", F.when(F.col("word_count") > 0, density)).drop("_clean", "_found")
 
 
 def domain_lexicon_verdict(min_hits: int = 3, min_density: float = 0.05, min_categories: int = 2) -> Column:

@@ -52,26 +52,16 @@ def pii_hits_by_pattern(raw: DataFrame, threshold: float = 0.01) -> DataFrame:
 def blocked_word_hits(raw: DataFrame, words) -> DataFrame:
     """Per (dataset, word): whole-word occurrences and documents holding the word.
 
-    The matches of the pattern entries are extracted with one regex pass per
-    text, then exploded and counted; only words that occur produce rows.  The
-    word table of a large blocklist is joined to the lower-cased word runs
-    that no pattern entry covers, after counting runs per document.
+    One pass per text finds all matches, which are counted within the text
+    first; only words that occur produce rows.
     """
-    pat = gates.blocklist_pattern(words)
-    plain = words.plain if isinstance(words, gates.Blocklist) else None
-    if pat is None and plain is None:
+    pattern = gates.blocklist_pattern(words)
+    if pattern is None:
         return raw.sparkSession.createDataFrame([], "dataset string, word string, hits bigint, docs bigint")
-    docs = raw.select("dataset", F.monotonically_increasing_id().alias("_doc"), "text")
-    parts = []
-    if pat is not None:
-        hits = docs.select("dataset", "_doc", F.regexp_extract_all(F.coalesce(F.col("text"), F.lit("")), F.lit(pat), 0).alias("m"))
-        found = hits.select("dataset", "_doc", explode_values("m").alias("word")).where(F.col("word").isNotNull())
-        parts.append(found.withColumn("word", F.lower("word")).groupBy("dataset", "_doc", "word").agg(F.count(F.lit(1)).alias("n")))
-    if plain is not None:
-        runs = docs.select("dataset", "_doc", explode_values(gates.plain_word_runs(words)).alias("word")).where(F.col("word").isNotNull())
-        per_doc = runs.groupBy("dataset", "_doc", "word").agg(F.count(F.lit(1)).alias("n"))
-        parts.append(per_doc.join(plain, "word", "inner").select("dataset", "_doc", "word", "n"))
-    per_doc = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    found = F.transform(F.regexp_extract_all(F.coalesce(F.col("text"), F.lit("")), F.lit(pattern), 0), lambda w: F.lower(w))
+    docs = raw.select("dataset", F.monotonically_increasing_id().alias("_doc"), found.alias("_found"))
+    rows = docs.select("dataset", "_doc", explode_values("_found").alias("word")).where(F.col("word").isNotNull())
+    per_doc = rows.groupBy("dataset", "_doc", "word").agg(F.count(F.lit(1)).alias("n"))
     return per_doc.groupBy("dataset", "word").agg(F.sum("n").cast("bigint").alias("hits"), F.count(F.lit(1)).alias("docs"))
 
 

@@ -208,84 +208,51 @@ def test_language_gate_policies(spark):
     assert strict == [None, "wrong_language", "wrong_language", "wrong_language", "unknown_language"]
 
 
+def made_up_words(n):
+    """Words that occur in no text: they only make a list long."""
+    return [f"zq{k:x}{tail}" for k in range(n) for tail in ("", "-x", " y")]
+
+
 @pytest.mark.parametrize("scale", SCALES)
-def test_large_blocklist_joins_word_table(spark, scale, monkeypatch):
-    # Lower the pattern limit so the given blocklist takes the word-table path.
-    monkeypatch.setattr(gates, "MAX_BLOCKLIST", 3)
-    d = data_dir(scale)
-    rx = brute.blocklist_regex([r["word"] for r in brute.table(d, "blocked_words")])
-    want, hits, docs = Counter(), Counter(), Counter()
-    for r in brute.table(d, "raw_docs"):
-        found = rx.findall(r["text"] or "")
-        dens = len(found) / max(brute.words(r["text"]), 1)
-        want[(r["record_id"], len(found), round(dens, 12), dens <= 0.01)] += 1
-        for w, n in Counter(m.lower() for m in found).items():
-            hits[(r["dataset"], w)] += n
-            docs[(r["dataset"], w)] += 1
-    words = gates.load_blocklist(spark.read.parquet(f"{d}/blocked_words.parquet"))
-    assert words.plain is not None and words.words == ()
-    got = Counter((r.record_id, r.prof_hits, round(r.prof_density, 12), r.passed) for r in ig.gate_profanity_density(spark, d).collect())
-    assert got == want
-    got_words = {(r.dataset, r.word): (r.hits, r.docs) for r in ig.blocked_word_hits(spark, d).collect()}
-    assert got_words == {k: (hits[k], docs[k]) for k in hits}
+def test_long_blocklist_counts_as_a_short_one(spark, scale):
+    docs = ig.raw_docs(spark, data_dir(scale))
+    given = [r["word"] for r in brute.table(data_dir(scale), "blocked_words")]
+    rx = brute.blocklist_regex(given)
+    long = gates.load_blocklist(spark.createDataFrame([(w,) for w in given + made_up_words(3000)], "word string"))
+    got = Counter((r.record_id, r.hits) for r in docs.select("record_id", gates.profanity_hits(long).alias("hits")).collect())
+    assert got == Counter((r["record_id"], len(rx.findall(r["text"] or ""))) for r in brute.table(data_dir(scale), "raw_docs"))
 
 
-def test_large_blocklist_entries_with_non_word_characters(spark, monkeypatch):
-    monkeypatch.setattr(gates, "MAX_BLOCKLIST", 3)
-    entries = ["foo", "bar", "baz", "foo-bar", "x y", "Qux", "ÉTÉ"]
+def test_blocked_words_ignore_case_in_lists_of_any_length(spark):
+    entries = ["foo", "bar", "baz", "foo-bar", "x y", "Qux", "ÉTÉ", "sas", "ſa-x", "µm", "οδος", "a+b", "+"]
     texts = [
         "foo-bar foo bar", "FOO-BAR-baz", "x y foo", "x  y", None, "", "qux_foo qux", "été Été foo-barbaz",
-        "foo-bar foo bar",  # a repeated text
-    ]
-    table = spark.createDataFrame([(w,) for w in entries], "word string")
-    words = gates.load_blocklist(table)
-    assert words.words == ("foo-bar", "x y") and words.plain is not None
+        "foo-bar foo bar", "ſaſ SAS sa-x ſA-X sa", "μm µM ΜM", "ΟΔΟΣ οδοσ", "a+b + A+B ++"]
     df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
-    got = {r.id: r.prof_hits for r in gates.with_profanity_hits(df, words).collect()}
+    want = {i: n for i, n in enumerate([3, 2, 2, 0, 0, 0, 1, 3, 3, 4, 3, 2, 5])}
     rx = brute.blocklist_regex(entries)
-    assert got == {i: len(rx.findall(t or "")) for i, t in enumerate(texts)}
-
-
-@pytest.mark.parametrize("scale", SCALES)
-def test_large_lexicon_joins_term_table(spark, scale, monkeypatch):
-    from corpusmill.operators import lexicon
-
-    # Lower the compile limit so the given lexicon takes the term-table path.
-    monkeypatch.setattr(lexicon, "MAX_TERMS", 10)
-    table = spark.read.parquet(f"{data_dir(scale)}/domain_terms.parquet")
-    assert isinstance(lexicon.load_lexicon(table), lexicon.LexiconTable)
-    test_lexicon_scores_and_gate(spark, scale)
-
-
-def test_large_lexicon_term_rules(spark):
-    from corpusmill.operators import lexicon
-
-    lex = lexicon.LexiconTable(
-        single=spark.createDataFrame([("a", "analysis"), ("b", "analysis")], "category string, term string"),
-        phrases={"a": ["blood pressure", "meta-analysis"]},
-    )
-    # Made-up sentences for the test; the second repeats the first, the third has no hit.
-    df = spark.createDataFrame(
-        [
-            (1, "A meta-analysis of Blood  pressure and blood pressure; analysis_x analysis."),
-            (2, "A meta-analysis of Blood  pressure and blood pressure; analysis_x analysis."),
-            (3, "Nothing here."),
-            (4, None),
-        ],
-        "record_id long, text string",
-    )
-    got = Counter((r.record_id, r.category, r.hits) for r in lexicon.lexicon_scores(df, lex).collect())
-    assert got == Counter({(1, "a", 5): 1, (1, "b", 3): 1, (2, "a", 5): 1, (2, "b", 3): 1})
-    sig = {r.record_id: (r.word_count, r.total_medical_terms, r.category_score) for r in lexicon.lexicon_signals(df, lex).collect()}
-    assert sig == {1: (11, 8, 2), 2: (11, 8, 2), 3: (2, 0, 0), 4: (0, 0, 0)}
+    assert all(len(rx.findall(texts[i] or "")) == want[i] for i in range(9))
+    for more in (0, 3000):
+        words = gates.load_blocklist(spark.createDataFrame([(w,) for w in entries + made_up_words(more)], "word string"))
+        assert {r.id: r.hits for r in df.select("id", gates.profanity_hits(words).alias("hits")).collect()} == want
 
 
-def test_verdict_same_with_large_list_paths(spark, monkeypatch):
+def test_terms_of_long_lexicons(spark):
     from corpusmill.operators import lexicon
 
-    d = data_dir("odd")
-    want = Counter(tuple(r) for r in ig.quality_verdict(spark, d).collect())
-    monkeypatch.setattr(gates, "MAX_BLOCKLIST", 3)
-    monkeypatch.setattr(lexicon, "MAX_TERMS", 10)
-    got = Counter(tuple(r) for r in ig.quality_verdict(spark, d).collect())
-    assert got == want
+    terms = [
+        ("a", "analysis"), ("b", "analysis"), ("a", "blood pressure"), ("a", "meta-analysis"), ("b", "blood"), ("c", "pressure drop"),
+        ("c", "a b a"), ("b", "a"), ("c", "x,y"), ("a", "blood press"), ("b", "-x")]
+    # Made-up sentences for the test.
+    texts = [
+        "A meta-analysis of Blood  pressure and blood pressure; analysis_x analysis.", "A meta-analysis of Blood  pressure and blood pressure; analysis_x analysis.",
+        "Nothing here.", None, "blood pressure drop, a b a b a b a", "x,y -x --x a-x"]
+    df = spark.createDataFrame(list(enumerate(texts)), "record_id int, text string")
+    want = Counter((i, c, n) for i, t in enumerate(texts) for c, n in brute.lexicon_hits(t, terms).items())
+    assert want[0, "a", 5] and want[4, "c", 3]
+    for more in ([], [("d", w) for w in made_up_words(1000)]):
+        listed = lexicon.load_lexicon(spark.createDataFrame(terms + more, "category string, term string"))
+        got = Counter((r.record_id, r.category, r.hits) for r in lexicon.lexicon_scores(df, listed).collect())
+        assert got == want
+    signals = {r.record_id: (r.word_count, r.total_medical_terms, r.category_score) for r in lexicon.lexicon_signals(df, listed).collect()}
+    assert signals[0] == signals[1] == (11, 11, 2) and signals[2] == (2, 0, 0) and signals[3] == (0, 0, 0)
