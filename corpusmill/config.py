@@ -7,7 +7,7 @@ sources.  ``validate_sources`` checks settings before any data is read.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 MEDICAL = "medical"
 CODE = "code"
@@ -46,6 +46,14 @@ DEFAULT_SOURCES: tuple[SourceSpec, ...] = (
 )
 
 
+# Licenses under which code may be used for training.
+ALLOWED_LICENSES = ("MIT", "Apache-2.0", "BSD-3-Clause")
+
+# The same sources with what the default settings leave open: licensed code only, and prose surely in its language.
+STRICT_SOURCES = tuple(
+    replace(s, check_license=s.domain == CODE, allowed_licenses=ALLOWED_LICENSES, language_policy="strict") for s in DEFAULT_SOURCES)
+
+
 @dataclass(frozen=True)
 class ExportSpec:
     """Layout of the training export."""

@@ -8,13 +8,12 @@ Python worker.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.config import SourceSpec
+from corpusmill.config import ALLOWED_LICENSES
 from corpusmill.functions.patterns import COPYRIGHT, PII_PATTERNS, WORD_CHAR
 from corpusmill.functions.text import char_length, word_count
 from corpusmill.functions.wordlist import any_of, folded
@@ -165,7 +164,7 @@ def required_metadata(df: DataFrame, keys=("url", "license"), col: str = "metada
     return df.withColumn("passed", ok).withColumn("reason", F.when(~ok, F.lit("missing_metadata")))
 
 
-def license_gate(df: DataFrame, allowed=("MIT", "Apache-2.0", "BSD-3-Clause"), col: str = "metadata") -> DataFrame:
+def license_gate(df: DataFrame, allowed=ALLOWED_LICENSES, col: str = "metadata") -> DataFrame:
     """Accept a license that equals an allow-list entry exactly; the empty string never passes."""
     lic = F.col(col).getItem("license")
     eff = F.coalesce(lic, F.lit(""))

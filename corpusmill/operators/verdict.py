@@ -46,6 +46,55 @@ def _domain_col(sources) -> Column:
     return gates.per_source(sources, "domain")
 
 
+def _for_source(sources, reason) -> Column:
+    """Each row's ``reason(source)``, a column or None, by its source."""
+    found = F.lit(None).cast("string")
+    for s in sources:
+        own = reason(s)
+        if own is not None:
+            found = F.when(F.col("dataset") == s.name, own).otherwise(found)
+    return found
+
+
+def _failure(check: str, reason: Column) -> Column:
+    return F.when(reason.isNotNull(), F.struct(F.lit(check).alias("c"), reason.alias("r")))
+
+
+def early_failure(types: dict[str, str], sources) -> Column:
+    """The first failed check before the content gate, as (c, r), else null; ``types`` are those of the record's columns."""
+
+    def missing_field(s) -> Column | None:
+        bad = [
+            F.lit(True) if f not in types else F.coalesce((F.size(f) if types[f] in ("map", "array") else F.length(F.col(f).cast("string"))) <= 0, F.lit(True))
+            for f in s.required_fields]
+        return F.when(F.greatest(*bad, F.lit(False)), "missing_field") if bad else None
+
+    def metadata(s) -> Column | None:
+        value = lambda key: F.coalesce(F.col("metadata").getItem(key), F.lit(""))
+        reasons = [F.when(value(k) == "", "missing_metadata") for k in s.required_metadata]
+        reasons += [F.when((value("license") == "") | ~value("license").isin(list(s.allowed_licenses)), "license")] if s.check_license else []
+        return F.coalesce(*reasons) if reasons else None
+
+    return F.coalesce(
+        _failure("duplicates", F.when(F.col("is_duplicate"), "duplicate")),
+        _failure("schema", _for_source(sources, missing_field)),
+        _failure("schema", F.when(~F.coalesce(F.col("length") >= gates.per_source(sources, "min_chars"), F.lit(False)), "too_short")),
+        _failure("metadata", _for_source(sources, metadata)))
+
+
+def first_failure(types: dict[str, str], sources) -> Column:
+    """The first failed check of a judged row under the settings of ``sources``, as (c, r); accepted rows have failed none."""
+    is_med, is_code = (_in(sources, lambda s, d=d: s.domain == d) for d in (MEDICAL, CODE))
+    language = _for_source(sources, lambda s: gates.language_verdict(
+        F.col("language"), F.col("probability"), s.expected_language, s.language_policy) if s.is_language_domain else None)
+    domain = F.when(is_med, lex_ops.domain_lexicon_verdict()).when(is_code, code_ops.code_verdict()).otherwise(language)
+    return F.coalesce(early_failure(types, sources), _failure("content", F.col("content_reason")), _failure("language_domain", domain), _failure("accepted", F.lit("accepted")))
+
+
+def column_types(df: DataFrame) -> dict[str, str]:
+    return {f.name: f.dataType.typeName() for f in df.schema.fields}
+
+
 def judge(raw: DataFrame, sources, inputs: GateInputs, prior_seen: DataFrame | None = None) -> DataFrame:
     """Subset-filter ``raw`` and label each remaining row with ``failed_check`` and ``reason``.
 
@@ -70,49 +119,15 @@ def judge(raw: DataFrame, sources, inputs: GateInputs, prior_seen: DataFrame | N
         ).drop("_seen")
     rows = rows.withColumn("domain", _domain_col(sources)).withColumn("length", char_length("text"))
 
-    # Schema: required fields (configured per source), then minimum length.
-    field_reason = F.lit(None).cast("string")
-    types = {f.name: f.dataType.typeName() for f in rows.schema.fields}
-    for s in sources:
-        if s.required_fields:
-            miss = F.lit(None).cast("string")
-            for f in reversed(s.required_fields):
-                if f not in types:
-                    bad = F.lit(True)
-                elif types[f] in ("map", "array"):
-                    bad = F.col(f).isNull() | (F.size(F.col(f)) == 0)
-                else:
-                    bad = F.col(f).isNull() | (F.length(F.col(f).cast("string")) == 0)
-                miss = F.when(bad, F.lit("missing_field")).otherwise(miss)
-            field_reason = F.when(F.col("dataset") == s.name, miss).otherwise(field_reason)
-    rows = rows.withColumn("_field_reason", field_reason)
-    rows = rows.withColumn("_len_ok", F.col("length") >= gates.per_source(sources, "min_chars"))
-
-    # Metadata and license checks, off unless configured.
-    meta_reason = F.lit(None).cast("string")
-    for s in sources:
-        r = F.lit(None).cast("string")
-        if s.check_license:
-            lic = F.coalesce(F.col("metadata").getItem("license"), F.lit(""))
-            r = F.when(~((lic != "") & lic.isin(list(s.allowed_licenses))), F.lit("license")).otherwise(r)
-        if s.required_metadata:
-            ok = F.col("metadata").isNotNull()
-            for k in s.required_metadata:
-                v = F.col("metadata").getItem(k)
-                ok = ok & F.coalesce(v.isNotNull() & (v != ""), F.lit(False))
-            r = F.when(~F.coalesce(ok, F.lit(False)), F.lit("missing_metadata")).otherwise(r)
-        if s.check_license or s.required_metadata:
-            meta_reason = F.when(F.col("dataset") == s.name, r).otherwise(meta_reason)
-    rows = rows.withColumn("_meta_reason", meta_reason)
+    types = column_types(rows)
+    rows = rows.withColumn("_early", early_failure(types, sources))
 
     # Language candidates are taken before the content gate: their predicate is
     # cheap, so this branch of the plan needs none of the content regexes.  Rows
     # the content gate rejects get a score that the verdict never reads.
     before_content = rows
     rows = gates.content_signals(rows, inputs.blocklist, check_copyright=gates.per_source(sources, "check_copyright"))
-    reaches_domain = (
-        ~F.col("is_duplicate") & F.col("_field_reason").isNull() & F.col("_len_ok") & F.col("_meta_reason").isNull() & F.col("content_reason").isNull()
-    )
+    reaches_domain = F.col("_early").isNull() & F.col("content_reason").isNull()
     is_med = _in(sources, lambda s: s.domain == MEDICAL)
     is_code = _in(sources, lambda s: s.domain == CODE)
     is_lang = _in(sources, lambda s: s.is_language_domain)
@@ -120,8 +135,7 @@ def judge(raw: DataFrame, sources, inputs: GateInputs, prior_seen: DataFrame | N
     rows = code_ops.code_features(rows, applies=is_code & reaches_domain)
 
     if inputs.language is not None and any(s.is_language_domain for s in sources):
-        passes_schema = ~F.col("is_duplicate") & F.col("_field_reason").isNull() & F.col("_len_ok") & F.col("_meta_reason").isNull()
-        candidates = before_content.where(is_lang & passes_schema)
+        candidates = before_content.where(is_lang & F.col("_early").isNull())
         # Candidates are first copies, one per (dataset, hash); keying the scores by
         # (dataset, hash, record_id) matches how dedup already partitioned the rows, so
         # only the score table is shuffled and a hot text does not gather in one task.
@@ -132,33 +146,27 @@ def judge(raw: DataFrame, sources, inputs: GateInputs, prior_seen: DataFrame | N
         rows = rows.withColumn("language", F.lit(None).cast("string")).withColumn("probability", F.lit(None).cast("double"))
     rows = rows.withColumn("language", F.when(is_lang, F.col("language"))).withColumn("probability", F.when(is_lang, F.col("probability")))
 
-    lang_reason = F.lit(None).cast("string")
-    for s in sources:
-        if s.is_language_domain:
-            lang_reason = F.when(
-                F.col("dataset") == s.name,
-                gates.language_verdict(F.col("language"), F.col("probability"), s.expected_language, s.language_policy),
-            ).otherwise(lang_reason)
-    domain_reason = F.when(is_med, lex_ops.domain_lexicon_verdict()).when(is_code, code_ops.code_verdict()).otherwise(lang_reason)
-
-    check = (
-        F.when(F.col("is_duplicate"), F.struct(F.lit("duplicates").alias("c"), F.lit("duplicate").alias("r")))
-        .when(F.col("_field_reason").isNotNull(), F.struct(F.lit("schema").alias("c"), F.col("_field_reason").alias("r")))
-        .when(~F.col("_len_ok"), F.struct(F.lit("schema").alias("c"), F.lit("too_short").alias("r")))
-        .when(F.col("_meta_reason").isNotNull(), F.struct(F.lit("metadata").alias("c"), F.col("_meta_reason").alias("r")))
-        .when(F.col("content_reason").isNotNull(), F.struct(F.lit("content").alias("c"), F.col("content_reason").alias("r")))
-        .when(domain_reason.isNotNull(), F.struct(F.lit("language_domain").alias("c"), domain_reason.alias("r")))
-        .otherwise(F.struct(F.lit("accepted").alias("c"), F.lit("accepted").alias("r")))
-    )
     return (
-        rows.withColumn("_check", check)
+        rows.withColumn("_check", first_failure(types, sources))
         .withColumn("failed_check", F.col("_check.c"))
         .withColumn("reason", F.col("_check.r"))
         .withColumn("subset", F.col("meta.pile_set_name"))
-        .drop("_check")
+        .drop("_check", "_early")
     )
 
 
+def compare_settings(raw: DataFrame, current, other, inputs: GateInputs) -> DataFrame:
+    """Every subset-filtered row with its reason under two settings of the same sources, judged in one pass.
+
+    ``other`` may change what a check before the content gate demands, as long
+    as it accepts no row that ``current`` rejects there, and how languages are
+    judged; signals are worked out under ``current``.
+    """
+    rows = judge(raw, current, inputs)
+    rows = rows.withColumn("current_reason", F.col("reason")).withColumn("strict_reason", first_failure(column_types(raw), tuple(other))["r"])
+    return rows.withColumn("changed", F.col("current_reason") != F.col("strict_reason"))
+
+
 def domain_gate(rows: DataFrame, sources, inputs: GateInputs) -> DataFrame:
     """Each row routed to its source's domain gate alone: (record_id, dataset, passed, reason)."""
     sources = tuple(sources)
@@ -173,14 +181,9 @@ def domain_gate(rows: DataFrame, sources, inputs: GateInputs) -> DataFrame:
     keys = ["dataset", "record_id"]
     langs = score_texts(rows.where(is_lang), inputs.language, key_col=keys)
     rows = rows.join(langs, keys, "left")
-    lang_reason = F.lit(None).cast("string")
-    for s in sources:
-        if s.is_language_domain:
-            lang_reason = F.when(
-                F.col("dataset") == s.name,
-                gates.language_verdict(F.col("language"), F.col("probability"), s.expected_language, s.language_policy),
-            ).otherwise(lang_reason)
-    reason = F.when(is_med, lex_ops.domain_lexicon_verdict()).when(is_code, code_ops.code_verdict()).otherwise(lang_reason)
+    language = _for_source(sources, lambda s: gates.language_verdict(
+        F.col("language"), F.col("probability"), s.expected_language, s.language_policy) if s.is_language_domain else None)
+    reason = F.when(is_med, lex_ops.domain_lexicon_verdict()).when(is_code, code_ops.code_verdict()).otherwise(language)
     return rows.select("record_id", "dataset", reason.isNull().alias("passed"), reason.alias("reason"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corpusmill.config import CODE, DEFAULT_EXPORT, DEFAULT_SOURCES, validate_sources
+from corpusmill.config import CODE, DEFAULT_EXPORT, DEFAULT_SOURCES, LANGUAGE_POLICIES, STRICT_SOURCES, validate_sources
 from corpusmill.functions import text as tx
 from corpusmill.functions.text import char_length, sha256_hex, utf8_bytes
 from corpusmill.operators import code as code_ops
@@ -26,10 +26,11 @@ from corpusmill.operators import gates
 from corpusmill.operators import lexicon as lex_ops
 from corpusmill.operators import reports
 from corpusmill.operators.dedup import duplicate_clusters as _clusters
-from corpusmill.operators.dedup import hot_texts, mark_duplicates
+from corpusmill.operators.dedup import hot_texts, mark_duplicates, shared_texts
+from corpusmill.operators.dedup import license_conflicts as _conflicts
 from corpusmill.operators.language import LanguageModel, detect_language as _detect, fit_language_model
 from corpusmill.operators.ordering import limit_by_size as _limit
-from corpusmill.operators.verdict import METADATA_COLUMNS, GateInputs, domain_gate, judge, with_metadata
+from corpusmill.operators.verdict import METADATA_COLUMNS, GateInputs, compare_settings, domain_gate, judge, with_metadata
 from corpusmill.session import materialize, new_work_dir
 from corpusmill.sources import sinks
 from corpusmill.sources.jsonl import LONG_STRINGS
@@ -211,13 +212,9 @@ def gate_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language verdicts of the prose sources under the lenient and the strict policy."""
     model = fit_language(spark, tables_dir)
     rows = raw_docs(spark, tables_dir).where(F.col("dataset").isin("web_crawl", "encyclopedia"))
-    det = _detect(rows, model, key_cols=RECORD).cache()
-    out = None
-    for policy in ("lenient", "strict"):
-        reason = gates.language_verdict(F.col("language"), F.col("probability"), "en", policy)
-        part = det.select("record_id", "dataset", F.lit(policy).alias("policy"), reason.isNull().alias("passed"), reason.alias("reason"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    verdict = lambda policy: gates.language_verdict(F.col("language"), F.col("probability"), "en", policy)
+    policies = F.array(*(F.struct(F.lit(p).alias("policy"), verdict(p).isNull().alias("passed"), verdict(p).alias("reason")) for p in LANGUAGE_POLICIES))
+    return _detect(rows, model, key_cols=RECORD).select("record_id", "dataset", F.inline(policies))
 
 
 def _medical_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,6 +279,16 @@ def duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _clusters(raw_docs(spark, tables_dir), scope=["dataset"])
 
 
+def cross_source_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts that each two sources share; copies are only removed within a source, so training sees them repeatedly."""
+    return shared_texts(raw_docs(spark, tables_dir))
+
+
+def license_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts delivered under different licenses, of which deduplication keeps only the first one."""
+    return _conflicts(raw_docs(spark, tables_dir))
+
+
 def hot_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten texts delivered most often across all sources, to find boilerplate."""
     return hot_texts(raw_docs(spark, tables_dir), top=10)
@@ -339,6 +346,16 @@ def quality_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge(raw_docs(spark, tables_dir), DEFAULT_SOURCES, inputs).select("record_id", "dataset", "failed_check", "reason")
 
 
+def compare_quality_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each subset-filtered record's reason under the default and the strict settings, with a written summary of both."""
+    compared = compare_settings(raw_docs(spark, tables_dir), DEFAULT_SOURCES, LANGUAGE_POLICIES, STRICT_SOURCES, gate_inputs(spark, tables_dir))
+    out = new_work_dir(spark, "settings")
+    rows = materialize(compared.select("record_id", "dataset", "current_reason", "strict_reason", "changed", "length"), os.path.join(out, "rows"))
+    summary = rows.groupBy("dataset", "current_reason", "strict_reason").agg(F.count("*").alias("records"), F.sum("length").alias("chars"))
+    summary.write.parquet(os.path.join(out, "summary"))
+    return rows.drop("length")
+
+
 def quality_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The domain and every gate signal of each accepted record."""
     inputs = gate_inputs(spark, tables_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusmill.config import DEFAULT_EXPORT, ExportSpec
@@ -55,6 +55,36 @@ def merge_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged.select("source", "text_sha256", "text", "copies", "files", "first_file", "last_file", _string_member("meta_json", "domain").alias("domain"))
 
 
+# ---------------------------------------------------------------- changes between snapshots
+
+def changed_texts(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every text of a run or of the one before it, once: whether it was 'added', 'kept' or 'dropped'.
+
+    ``runs`` has ``file_name``, ``source`` and ``run``, the place of the file in
+    its source.  A text is sent to its own run and to the next one, where the
+    two meet under one key; there is no join between whole snapshots.
+    """
+    found = jsonl.scan_tolerant(lines).join(runs, "file_name").groupBy("source", "run", sha256_hex("text").alias("text_sha256")).agg(F.first("text").alias("text"))
+    seen = F.array(*(F.struct((F.col("run") + later).alias("run"), F.lit(later == 0).alias("now")) for later in (0, 1)))
+    met = found.select("source", "text_sha256", "text", F.inline(seen)).groupBy("source", "run", "text_sha256").agg(
+        F.max("now").alias("now"), F.count("*").alias("times"), F.first("text").alias("text"))
+    change = F.when(F.col("times") == 2, "kept").when(F.col("now"), "added").otherwise("dropped")
+    return met.join(runs, ["source", "run"]).select("source", "file_name", change.alias("change"), "text_sha256", F.when(F.col("times") == 1, F.col("text")).alias("text"))
+
+
+def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each curated run added, dropped and kept against its source's previous one; the texts themselves are written."""
+    lines, out = ex.export_lines(spark, tables_dir), new_work_dir(spark, "changes")
+    # One row per file.
+    order = Window.partitionBy("source").orderBy("last_written", "file_name")
+    runs = _data_files(lines).withColumn("run", F.row_number().over(order)).withColumn("previous_file", F.lag("file_name").over(order))
+    runs = materialize(runs.drop("last_written"), os.path.join(out, "runs"))
+    changes = materialize(changed_texts(lines, runs.drop("previous_file")), os.path.join(out, "texts"))
+    counts = changes.groupBy("file_name").agg(*(F.count_if(F.col("change") == c).alias(c) for c in ("added", "kept", "dropped")))
+    found = runs.join(counts, "file_name", "left").fillna(0, ["added", "kept", "dropped"])
+    return found.select("source", "file_name", "previous_file", (F.col("added") + F.col("kept")).alias("texts"), "added", "kept", "dropped")
+
+
 # ---------------------------------------------------------------- restarting an ingest
 
 def resume_decisions(lines: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import brute
+from compare import data_dir
 from corpusmill.config import DEFAULT_SOURCES
 from corpusmill.plans import ingest as ig
 from corpusmill.session import new_work_dir
@@ -67,3 +68,21 @@ def test_verdict_treats_texts_seen_earlier_as_duplicates(spark, sf001):
     )
     assert Counter((r.record_id, r.dataset, r.failed_check) for r in got.collect()) == want
     alone.unpersist()
+
+
+def test_strict_settings_only_reject_more(spark):
+    d = data_dir("odd")
+    got = ig.compare_quality_settings(spark, d).collect()
+    judged = Counter((r.record_id, r.dataset, r.reason) for r in ig.quality_verdict(spark, d).collect())
+    assert Counter((r.record_id, r.dataset, r.current_reason) for r in got) == judged
+    allowed = {r.record_id for r in ig.gate_license(spark, d).where("passed").collect()}
+    for r in got:
+        assert r.changed == (r.current_reason != r.strict_reason)
+        early = r.current_reason in ("duplicate", "too_short")
+        if r.dataset == "code_repos" and not early:
+            assert r.strict_reason == (r.current_reason if r.record_id in allowed else "license")
+        elif early or r.dataset == "med_abstracts":
+            assert not r.changed
+        elif r.changed:
+            assert (r.current_reason, r.strict_reason) == ("accepted", "wrong_language")
+    assert {r.strict_reason for r in got if r.changed} == {"license", "wrong_language"}
