@@ -34,12 +34,32 @@ notice, this list of conditions and the following disclaimer. <<optional>>2.<<en
 reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or
 other materials provided with the distribution. <<optional>><<optional>>3.<<end>> Neither the name of <<var 1-20>> may
 be used to endorse or promote products derived from this software without specific prior written permission.<<end>>
-THIS SOFTWARE IS PROVIDED BY <<var 1-20>> "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES
+THIS SOFTWARE IS PROVIDED BY <<var 1-20>> "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO,
+THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL
+<<var 1-20>> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT
+NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)
+HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
+OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
-APACHE_NOTICE = """
-Licensed under the Apache License, Version 2.0 <<optional>>(the "License"); you may not use this file except in
-compliance with the License.<<end>>
+APACHE_HEADER = """
+Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
+License. You may obtain a copy of the License at <<optional>>http://www.apache.org/licenses/LICENSE-2.0<<end>>
+<<optional>>https://www.apache.org/licenses/LICENSE-2.0<<end>> Unless required by applicable law or agreed to in writing,
+software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,
+either express or implied. See the License for the specific language governing permissions and limitations under the
+License.
+"""
+
+APACHE_NOTICE = "licensed under the Apache License, Version 2.0"
+
+GPL_HEADER = """
+is free software: you can redistribute it and/or modify it under the terms of
+the GNU <<optional>>Lesser<<end>> <<optional>>Affero<<end>> General Public License as published by the Free Software
+Foundation<<optional>>, either<<end>> version <<var 1-2>> of the License<<optional>>, or (at your option) any later
+version<<end>>. <<var 1-3>> is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU <<optional>>Lesser<<end>>
+<<optional>>Affero<<end>> General Public License for more details.
 """
 
 GPL_NOTICE = """
@@ -51,7 +71,13 @@ MIT_NOTICE = "released under the <<optional>>terms of the<<end>> MIT License"
 
 CC_BY_NC_NOTICE = "licensed under <<optional>>a<<end>> CC BY NC <<var 1-1>> 0"
 
+CC_BY_HEADER = """
+work is licensed under <<optional>>a<<end>> <<optional>>the<<end>> Creative Commons Attribution
+<<optional>>NonCommercial<<end>> <<optional>>ShareAlike<<end>> <<optional>>NoDerivatives<<end>> <<var 1-1>>.0
+<<optional>>International<<end>> <<optional>>Unported<<end>> License
+"""
+
 TEMPLATES = {
-    "apache-2.0": APACHE_NOTICE, "bsd": BSD, "cc-by-nc": CC_BY_NC_NOTICE, "gpl-notice": GPL_NOTICE, "isc": ISC,
-    "mit-notice": MIT_NOTICE, "mit-text": MIT,
+    "apache-2.0": APACHE_NOTICE, "apache-header": APACHE_HEADER, "bsd": BSD, "cc-by-header": CC_BY_HEADER, "cc-by-nc": CC_BY_NC_NOTICE,
+    "gpl-header": GPL_HEADER, "gpl-notice": GPL_NOTICE, "isc": ISC, "mit-notice": MIT_NOTICE, "mit-text": MIT,
 }

@@ -3,7 +3,7 @@ import re
 from texts import ODD, documents, made_up
 
 from corpusmill.llm import licenses
-from corpusmill.llm.license_templates import MIT
+from corpusmill.llm.license_templates import MIT, TEMPLATES
 
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
@@ -42,3 +42,32 @@ def test_nested_and_adjacent_regions():
     accepted = lambda text: a.accepts(iter(text.encode().split()))
     assert all(map(accepted, ["go far", "go very far", "go very very far", "go very very a b far", "go very a b far away"]))
     assert not any(map(accepted, ["go", "go a far", "go very a b c far", "very far"]))
+
+
+GPL_3 = """This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details."""
+
+
+def test_usual_headers_are_accepted(spark):
+    lesser = GPL_3.replace("GNU General", "GNU Lesser General").replace("This program is d", "This library is d").replace(", or\n# (at your option) any later version", "")
+    texts = [GPL_3, lesser, "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", GPL_3.replace("more details", "all details")]
+    got = [r.labels for r in licenses.with_licenses(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert got == ["gpl,gpl-header", "gpl-header", "cc-by-header", "gpl"]
+
+
+def test_every_word_of_every_wording_counts():
+    for label, template in TEMPLATES.items():
+        automaton = licenses.Automaton(template)
+        plain = re.sub(r"<<var.*?>>", "anyone", re.sub(r"<<optional>>(?:(?!<<optional>>).)*?<<end>>", "", re.sub(r"<<optional>>(?:(?!<<optional>>).)*?<<end>>", "", template, flags=re.S), flags=re.S))
+        words = licenses.words_of(plain).split()
+        assert automaton.accepts(iter(words)), label
+        for k, word in enumerate(words):
+            assert word == b"anyone" or not automaton.accepts(iter([*words[:k], b"changed", *words[k + 1:]])), (label, k, word)
+        assert not automaton.accepts(iter(words[:-1])), label
