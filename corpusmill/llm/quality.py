@@ -2,9 +2,10 @@
 
 Tokens (words, and runs of signs) get vectors by random indexing: each token
 has a fixed sparse random vector, and a token's meaning is the sum of those of
-its neighbours in the training texts.  A document is the mean and the spread
-of its tokens' vectors; two numpy layers turn that into a probability, which a
-temperature calibrates on documents kept out of the fit.
+its neighbours in all texts.  A document is the mean and the spread of its
+tokens' vectors; two numpy layers, fitted on a sample of labelled documents,
+turn that into a probability, which a temperature calibrates on documents kept
+out of the fit.
 """
 
 from __future__ import annotations
@@ -57,14 +58,59 @@ def index_vectors() -> np.ndarray:
 
 
 def context_sums(texts: Iterator[str | None]) -> np.ndarray:
-    """Sum of the index vectors next to each token, over the texts."""
-    random, sums, known = index_vectors(), np.zeros((TOKENS, SIZE), np.float32), _Numbers()
+    """Sum of the index vectors next to each token, over the texts; whole numbers, so their order doesn't matter."""
+    random = np.vstack([index_vectors(), np.zeros((1, SIZE), np.float32)])  # the last one stands between texts
+    sums, known, gap = np.zeros((TOKENS + 1, SIZE), np.int64), _Numbers(), np.full(NEAR, TOKENS)
+    waiting, size = [gap], 0
+
+    def add() -> None:
+        ids = np.concatenate(waiting)
+        near = np.zeros((len(ids), SIZE), np.float32)
+        vectors = random[ids]
+        for step in range(1, NEAR + 1):
+            near[step:] += vectors[:-step]
+            near[:-step] += vectors[step:]
+        for column, values in enumerate(near.T):
+            sums[:, column] += np.bincount(ids, values, TOKENS + 1).astype(np.int64)
+
     for text in texts:
         for ids in token_numbers(text, known):
-            for step in range(1, NEAR + 1):
-                np.add.at(sums, ids[step:], random[ids[:-step]])
-                np.add.at(sums, ids[:-step], random[ids[step:]])
-    return sums
+            waiting += [ids, gap]
+            size += len(ids)
+            if size >= 200_000:
+                add()
+                waiting, size = [gap], 0
+    add()
+    return sums[:TOKENS]
+
+
+def word_vectors(docs: DataFrame) -> np.ndarray:
+    """A vector of length 1 per token number, from the neighbours in every text of ``docs``.
+
+    Each task returns one table of sums.  Tables are added up in Spark, sixteen
+    by sixteen, until one task's worth is left for the driver.
+    """
+    ship_package(docs.sparkSession)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _table(context_sums(t.as_py() for b in batches for t in b.column(0)))
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((TOKENS, SIZE), np.int64)
+        for batch in batches:
+            for value in batch.column(0):
+                total += np.frombuffer(value.as_buffer(), np.int64).reshape(TOKENS, SIZE)
+        yield _table(total)
+
+    parts = saved(docs.select("text").mapInArrow(sums, "sums binary"), "word-vectors")
+    while (count := parts.count()) > 1:
+        parts = saved(parts.repartition(-(-count // 16)).mapInArrow(added, "sums binary"), "word-vectors")
+    total = sum((np.frombuffer(r.sums, np.int64).reshape(TOKENS, SIZE) for r in parts.collect()), np.zeros((TOKENS, SIZE)))
+    return (total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-6)).astype(np.float32)
+
+
+def _table(sums: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], ["sums"])
 
 
 def pooled(text: str | None, vectors: np.ndarray, known: _Numbers) -> np.ndarray:
@@ -116,24 +162,14 @@ def fit_layers(x: np.ndarray, y: np.ndarray, rounds: int = 30) -> list[np.ndarra
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
-    """Train on about ``rows`` labelled documents (``labels``: doc_id, label 0 or 1).
+    """Train on about ``rows`` labelled documents (``labels``: doc_id, label 0 or 1), with word vectors from all ``docs``.
 
-    Texts stay on the executors: each task of the sample returns one table of
-    context sums, then one short vector per document.  Without any label, every
-    text scores one half.
+    Texts stay on the executors; the sample's tasks return one short vector per
+    document.  Without any label, every text scores one half.
     """
-    ship_package(docs.sparkSession)
     sample = saved(training_sample(docs, labels.where("label IN (0, 1)"), rows).repartition(8, "doc_id"), "quality-sample")
 
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = context_sums(t.as_py() for b in batches for t in b.column(0))
-        yield pa.RecordBatch.from_arrays([pa.array([found.tobytes()], pa.binary())], ["sums"])
-
-    total = np.zeros((TOKENS, SIZE), np.float32)
-    for row in sample.select("text").coalesce(8).mapInArrow(sums, "sums binary").toLocalIterator():
-        total += np.frombuffer(row.sums, np.float32).reshape(TOKENS, SIZE)
-    vectors = total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-6)
-
+    vectors = word_vectors(docs)
     shared = docs.sparkSession.sparkContext.broadcast(vectors)
 
     def start():

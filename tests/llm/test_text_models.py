@@ -2,6 +2,7 @@ import os
 import random
 import sys
 
+import numpy as np
 from pyspark.sql import functions as F
 from texts import ODD, documents, made_up
 
@@ -89,3 +90,17 @@ def test_rarity_is_counted_over_all_texts(spark):
     seen, texts = language_id.document_frequencies(documents(spark, ["ab ab", "b", "", None, "7"]))
     b = language_id.term_frequencies("b")[0]
     assert texts == 2 and 2 in seen[b] and seen.max() == 2
+
+
+def test_word_vectors_come_from_every_text(spark):
+    texts = ["one two three four", None, "", "two two two one", "x", " ".join(f"word{k % 97} ; word{k % 89}" for k in range(3000))] * 3
+    random, known = quality.index_vectors(), quality._Numbers()
+    want = np.zeros((quality.TOKENS, quality.SIZE))
+    for text in texts:
+        ids = [int(n) for block in quality.token_numbers(text, known) for n in block]
+        for k, token in enumerate(ids):
+            for near in (*range(max(0, k - quality.NEAR), k), *range(k + 1, min(len(ids), k + quality.NEAR + 1))):
+                want[token] += random[ids[near]]
+    docs = documents(spark, texts).repartition(18)
+    got = quality.word_vectors(docs)
+    assert np.allclose(got, want / np.maximum(np.linalg.norm(want, axis=1, keepdims=True), 1e-6), atol=1e-6)
