@@ -348,7 +348,7 @@ def quality_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_quality_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each subset-filtered record's reason under the default and the strict settings, with a written summary of both."""
-    compared = compare_settings(raw_docs(spark, tables_dir), DEFAULT_SOURCES, LANGUAGE_POLICIES, STRICT_SOURCES, gate_inputs(spark, tables_dir))
+    compared = compare_settings(raw_docs(spark, tables_dir), DEFAULT_SOURCES, STRICT_SOURCES, gate_inputs(spark, tables_dir))
     out = new_work_dir(spark, "settings")
     rows = materialize(compared.select("record_id", "dataset", "current_reason", "strict_reason", "changed", "length"), os.path.join(out, "rows"))
     summary = rows.groupBy("dataset", "current_reason", "strict_reason").agg(F.count("*").alias("records"), F.sum("length").alias("chars"))
