@@ -60,6 +60,14 @@ def test_links_of_dense_families_connect_all_close_pairs(spark):
     assert len({next(iter(s)) for s in sizes.values()}) == len(sizes)
 
 
+def test_multiplied_rows_are_never_broadcast(spark, tmp_path):
+    spark.range(500).selectExpr("xxhash64(id) AS fingerprint").write.parquet(str(tmp_path / "prints"))
+    prints = spark.read.parquet(str(tmp_path / "prints"))
+    for joined in (simhash._shared_keys(prints, 2), simhash._stars(prints)):
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_document_of_each_group_stays(spark):
     texts = made_up(20) + made_up(5) + [None, ""]
     docs = documents(spark, texts)
