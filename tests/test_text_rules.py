@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpusmill.functions import text as tx
+from corpusmill.functions.patterns import WS
+from corpusmill.operators import gates
 
 WHITESPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 ALPHABET = (
@@ -92,3 +94,12 @@ def test_long_runs_of_white_space_are_passed_once(spark):
     df = spark.range(1).selectExpr(f"concat('a', repeat(' ', {run}), 'b') AS text")
     got = df.select(F.length(tx.space_punctuation(F.col("text"))), F.length(tx.clean_code_text(F.col("text")))).first()
     assert tuple(got) == (run + 2, run + 2)
+
+
+def test_words_are_counted_as_split_and_once_per_text(spark, samples):
+    df, by_id = samples
+    got = {r.id: r.n for r in df.select("id", tx.word_count("text").alias("n")).collect()}
+    assert got == {i: len((t or "").split()) for i, t in by_id.items()}
+    signals = gates.content_signals(df.select("text"), ["bad"]).select("pii_density_raw", "prof_density_raw")
+    plan = signals._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(f"[^{WS}]") == 1
