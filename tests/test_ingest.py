@@ -86,3 +86,9 @@ def test_strict_settings_only_reject_more(spark):
         elif r.changed:
             assert (r.current_reason, r.strict_reason) == ("accepted", "wrong_language")
     assert {r.strict_reason for r in got if r.changed} == {"license", "wrong_language"}
+
+
+def test_accepted_records_are_picked_from_written_verdicts(spark, sf0001):
+    """Picking accepted records does not run the checks again."""
+    plan = ig.quality_metadata(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp" not in plan.lower() and "rlike" not in plan.lower()
