@@ -104,3 +104,10 @@ def test_word_vectors_come_from_every_text(spark):
     docs = documents(spark, texts).repartition(18)
     got = quality.word_vectors(docs)
     assert np.allclose(got, want / np.maximum(np.linalg.norm(want, axis=1, keepdims=True), 1e-6), atol=1e-6)
+
+
+def test_only_so_many_token_numbers_are_remembered():
+    known = quality._Numbers()
+    numbers = [known[b"%d" % k] for k in range(250_000)]
+    assert len(known) <= quality.KNOWN == 100_000
+    assert numbers[:100] == [known[b"%d" % k] for k in range(100)]
