@@ -1,4 +1,5 @@
 import random
+import re
 from collections import defaultdict
 
 import xxhash
@@ -68,6 +69,11 @@ def test_multiplied_rows_are_never_broadcast(spark, tmp_path):
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_tables_with_a_row_per_text_are_never_broadcast(spark):
+    plan = simhash.near_duplicates(documents(spark, made_up(50)))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and not re.search(r"BroadcastHashJoin \[[^]]*\], \[fingerprint", plan)
+
+
 def test_one_document_of_each_group_stays(spark):
     texts = made_up(20) + made_up(5) + [None, ""]
     docs = documents(spark, texts)
