@@ -189,3 +189,14 @@ def test_merging_in_partitions_learns_the_same_merges(spark):
     assert len(alone) > 50
     for pieces in (0, 150):
         assert sorted(map(tuple, bpe.train_bpe(counts, sizes, single_task_pieces=pieces).collect())) == alone
+
+
+def test_merges_of_any_words_equal_naive_reference():
+    rng = random.Random(7)
+    symbol = {b: 5 + k for k, b in enumerate(bpe.byte_order())}
+    for _ in range(150):
+        letters = "abcd"[:rng.randint(1, 4)]
+        words = {"".join(rng.choices(letters, k=rng.randint(1, 12))).encode(): rng.randint(1, 9) for _ in range(rng.randint(1, 40))}
+        merges = bpe.Merges(300)
+        bpe.learn_merges(["".join(bpe._char(symbol[b]) for b in w) for w in words], list(words.values()), merges)
+        assert [(merges.symbols[a], merges.symbols[b]) for a, b, _ in merges.learned] == naive_merges(words, 300)
