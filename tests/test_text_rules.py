@@ -103,3 +103,10 @@ def test_words_are_counted_as_split_and_once_per_text(spark, samples):
     signals = gates.content_signals(df.select("text"), ["bad"]).select("pii_density_raw", "prof_density_raw")
     plan = signals._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count(f"[^{WS}]") == 1
+
+
+def test_normalization_equals_its_rules_one_by_one(samples):
+    steps = F.col("text")
+    for rule in (tx.normalize_unicode, tx.collapse_whitespace, tx.strip_control_chars, tx.fold_typography, tx.space_punctuation):
+        steps = rule(steps)
+    assert samples[0].where(~tx.normalize_text("text").eqNullSafe(steps)).count() == 0
