@@ -256,3 +256,18 @@ def test_terms_of_long_lexicons(spark):
         assert got == want
     signals = {r.record_id: (r.word_count, r.total_medical_terms, r.category_score) for r in lexicon.lexicon_signals(df, listed).collect()}
     assert signals[0] == signals[1] == (11, 11, 2) and signals[2] == (2, 0, 0) and signals[3] == (0, 0, 0)
+
+
+def test_content_gate_tries_its_patterns_on_few_texts_and_misses_none(spark):
+    # Made-up numbers, addresses and words.
+    texts = ["call 555-123-4567 now", "id 123-45-6789", "id 123\u00a045\u00a06789", "٣٣٣-٣٣٣-٣٣٣٣", "mail a@b.co", "badİng", "a BADING b", "xbading", "b\u0131d", "ſour", "All Rights Reserved", "plain", "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    words = ("bading", "bid", "sour")
+    wanted = F.struct(gates.has_copyright(), gates.pii_hits(), gates.profanity_hits(words), gates.density(gates.pii_hits()))
+    got = F.struct("copyright_hit", "pii_hits", "prof_hits", "pii_density_raw")
+    found = gates.content_signals(rows, words).select("text", got.alias("got"), wanted.alias("wanted")).collect()
+    assert len(found) == len(texts) and all(tuple(r.got) == tuple(r.wanted) for r in found)
+    looks = {r.text: r.look for r in rows.select("text", gates.first_look(F.coalesce("text", F.lit("")), words).alias("look")).collect()}
+    assert not any((looks["plain"].copyright, looks["plain"].pii, looks["plain"].blocked)) and looks["a BADING b"].blocked
+    skipped = gates.content_signals(rows, words, applies=F.col("n") < 0)
+    assert skipped.where("copyright_hit OR pii_hits + prof_hits > 0 OR content_reason IS NOT NULL").count() == 0
